@@ -47,7 +47,7 @@ def change_periods(df: DataFrame, keys: Sequence[str], ts: str, attrs: Sequence[
     starts = (df.withColumn("_first", F.row_number().over(w) == 1)
               .withColumn("_changed", changed)
               .filter(F.col("_first") | F.col("_changed")))
-    w2 = Window.partitionBy(*keys).orderBy(F.col(ts))
+    w2 = Window.partitionBy(*keys).orderBy(F.col(valid_from))
     return (starts.select(*keys, *attrs, F.col(ts).alias(valid_from))
             .withColumn(valid_to, F.date_sub(F.lead(valid_from).over(w2), 1))
             .withColumn("is_current", F.col(valid_to).isNull()))
