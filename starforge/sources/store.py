@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ class _Fs:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def rename(self, src: str, dst: str) -> None:
+        fs, p = self._path(src)
+        if not fs.rename(p, self._jvm.org.apache.hadoop.fs.Path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
     def committed_children(self, path: str, prefix: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -82,21 +88,29 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     # -- full refresh -------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str) -> WriteResult:
+    def write(self, df: DataFrame, layer: str, name: str,
+              check: Callable[[int], None] | None = None) -> WriteResult:
         """Replace a table by writing a new committed version.
 
         Rows are counted by an observation during the write itself, so the
-        data is scanned once. On failure the previous version stays current.
+        data is scanned once. With ``check``, the rows go to a hidden pending
+        folder first and are moved into place only if ``check(rows)`` returns
+        without raising. On any failure the previous version stays current.
         """
         started = time.monotonic()
-        target = f"{self.table_path(layer, name)}/{VERSION_PREFIX}{_new_id()}"
+        version = f"{VERSION_PREFIX}{_new_id()}"
+        final = f"{self.table_path(layer, name)}/{version}"
+        target = f"{self.table_path(layer, name)}/_pending-{version}" if check else final
         observation = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").parquet(target)
         rows = int(observation.get["rows"])
+        if check is not None:
+            check(rows)
+            self._fs.rename(target, final)
         if self.register:
-            self._register(layer, name, target)
-        return WriteResult(layer, name, target, rows, int(time.monotonic() - started))
+            self._register(layer, name, final)
+        return WriteResult(layer, name, final, rows, int(time.monotonic() - started))
 
     def current_path(self, layer: str, name: str) -> str | None:
         versions = self._fs.committed_children(self.table_path(layer, name), VERSION_PREFIX)
