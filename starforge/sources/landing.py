@@ -144,3 +144,28 @@ def delivery_report(lines: DataFrame) -> DataFrame:
         repeat.cast("int").alias("delivery_number"),
         F.col("data_lines").cast("long").alias("data_lines"),
         F.col("blank_lines").cast("long").alias("blank_lines"))
+
+
+# DuckDB twin of ``delivery_report`` over the raw landing lines.
+DELTA_DELIVERY_REPORT_SQL = f"""
+SELECT file_name, delivered_at, kind, business_date,
+       CAST(floor(date_diff('second', CAST(business_date AS TIMESTAMP), delivered_at) / 3600.0)
+            AS BIGINT) AS lag_hours,
+       CAST(rank() OVER (PARTITION BY file_name ORDER BY delivered_at) AS INTEGER)
+         AS delivery_number,
+       data_lines, blank_lines
+FROM (
+  SELECT file_name, delivered_at,
+         CASE WHEN starts_with(file_name, '{SALES_PREFIX}') THEN 'sales'
+              WHEN starts_with(file_name, '{CUSTOMER_PREFIX}') THEN 'customers' END AS kind,
+         CAST(try_strptime(
+           CASE WHEN starts_with(file_name, '{SALES_PREFIX}')
+                  THEN substr(file_name, {len(SALES_PREFIX) + 1}, 8)
+                WHEN starts_with(file_name, '{CUSTOMER_PREFIX}')
+                  THEN substr(file_name, {len(CUSTOMER_PREFIX) + 1}, 8) END,
+           '%Y%m%d') AS DATE) AS business_date,
+         count(*) FILTER (WHERE line_no <> 1) AS data_lines,
+         count(*) FILTER (WHERE line_no <> 1 AND (CASE WHEN suffix(line, chr(13))
+              THEN left(line, length(line) - 1) ELSE line END) = '') AS blank_lines
+  FROM landing_lines GROUP BY file_name, delivered_at) d
+"""
