@@ -113,21 +113,35 @@ def untrimmed(c: str | Column) -> Column:
     return col != F.trim(col)
 
 
-def parse_yyyymmdd(c: str | Column, lenient: bool = False) -> Column:
-    """Parse an integer yyyymmdd date.
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month.isin(1, 3, 5, 7, 8, 10, 12), F.lit(31))
+            .when(month.isin(4, 6, 9, 11), F.lit(30))
+            .when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .otherwise(F.lit(0)))
+
+
+def parse_yyyymmdd(c: str, lenient: bool = False) -> Column:
+    """Parse an integer yyyymmdd date held in column ``c``.
 
     NULL, 0 and values whose decimal text is not eight characters give NULL.
     An eight-character value that is no calendar date fails the job, or
-    gives NULL when ``lenient``.
+    gives NULL when ``lenient``. The digits are split with integer
+    arithmetic and checked against the calendar: a small, flat expression
+    that stays fast in generated code, with no text formatting per row.
     """
-    col = _col(c)
-    text = col.cast("string")
-    plausible = col.isNotNull() & (col != 0) & (F.length(text) == 8)
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    n = f"`{c}`"
+    year, month, day = (F.expr(f"{n} DIV 10000"), F.expr(f"({n} DIV 100) % 100"),
+                        F.expr(f"{n} % 100"))
+    is_date = (F.col(c).between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
+               & (day <= _days_in_month(year, month)))
+    parsed = F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
     if lenient:
-        return F.when(plausible, parsed)
-    failed = F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), text))
-    return F.when(plausible, F.when(parsed.isNull(), failed).otherwise(parsed))
+        return F.when(is_date, parsed)
+    eight_chars = (F.col(c).between(10_000_000, 99_999_999)
+                   | F.col(c).between(-9_999_999, -1_000_000))
+    failed = F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), F.col(c).cast("string")))
+    return F.when(is_date, parsed).when(eight_chars, failed)
 
 
 def repair_sales(sales: str, quantity: str, price: str) -> Column:
