@@ -82,54 +82,66 @@ def assign_dense_key(df: DataFrame, order_cols: Iterable[str], key: str,
     if sorted(order_cols) != sorted(df.columns):
         raise ValueError("order_cols must list every column of the frame")
     positions = ordered_counts(df, [(c, "asc") for c in order_cols], buckets)
+    return _expand_copies(positions).select(
+        (F.col("_before") + F.col("_i") + 1).cast("long").alias(key), *df.columns)
+
+
+def _expand_copies(positions: DataFrame) -> DataFrame:
+    """Repeat each distinct row ``_copies`` times, with ``_i`` = 0.._copies-1.
+
+    Copies are generated in chunks so no single array holds more than
+    ``_COPY_CHUNK`` entries, however many times a row repeats.
+    """
     chunks = positions.withColumn(
         "_chunk", F.explode(F.sequence(
             F.lit(0).cast("long"),
             F.floor((F.col("_copies") - 1) / F.lit(_COPY_CHUNK)).cast("long"))))
-    copies = chunks.withColumn(
+    return chunks.withColumn(
         "_i", F.explode(F.sequence(
             F.col("_chunk") * _COPY_CHUNK,
             F.least(F.col("_copies"), (F.col("_chunk") + 1) * _COPY_CHUNK) - 1)))
-    return copies.select((F.col("_before") + F.col("_i") + 1).cast("long").alias(key),
-                         *df.columns)
 
 
-def global_rank(df: DataFrame, order: OrderSpec, name: str,
-                buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1 + number of rows strictly earlier in ``order`` (SQL ``rank``)."""
-    cols = [c for c, _ in order]
-    positions = ordered_counts(df, order, buckets).select(
-        *[F.col(c).alias(f"_o_{c}") for c in cols], "_before")
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str):
     cond = None
     for c in cols:
-        term = df[c].eqNullSafe(positions[f"_o_{c}"])
+        term = left[c].eqNullSafe(right[prefix + c])
         cond = term if cond is None else cond & term
-    return (df.join(positions, cond, "left")
-            .withColumn(name, (F.col("_before") + 1).cast("int"))
-            .drop("_before", *[f"_o_{c}" for c in cols]))
+    return cond
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
                 buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` over ``PARTITION BY group ORDER BY order``, skew-safe.
 
-    A group's rank is its global position minus the position where the group
-    starts, so one very large group is still spread over many buckets.
+    All columns take part in the ordering (the extra ones only break ties),
+    so the checkpointed buckets hold whole rows and the input is computed
+    once. A row's rank is one plus the rows of its group ordered strictly
+    before its tie group: the position where its tie group starts minus the
+    position where its group starts. Both starts are small aggregates over
+    the checkpoint, and one very large group still spreads over many
+    buckets.
     """
-    full = [(g, "asc") for g in group] + list(order)
-    cols = [c for c, _ in full]
+    group, keyed = list(group), [c for c, _ in order]
+    rest = [c for c in df.columns if c not in group and c not in keyed]
+    full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
     positions = ordered_counts(df, full, buckets)
-    starts = (positions.groupBy(*group).agg(F.min("_before").alias("_start"))
-              .select(*[F.col(g).alias(f"_s_{g}") for g in group], "_start"))
-    cond_g = None
-    for g in group:
-        term = positions[g].eqNullSafe(starts[f"_s_{g}"])
-        cond_g = term if cond_g is None else cond_g & term
-    ranked = (positions.join(starts, cond_g, "inner")
-              .select(*[F.col(c).alias(f"_o_{c}") for c in cols],
-                      (F.col("_before") - F.col("_start") + 1).cast("int").alias(name)))
-    cond = None
-    for c in cols:
-        term = df[c].eqNullSafe(ranked[f"_o_{c}"])
-        cond = term if cond is None else cond & term
-    return df.join(ranked, cond, "left").drop(*[f"_o_{c}" for c in cols])
+    tie_cols = group + keyed
+    ties = (positions.groupBy(*tie_cols).agg(F.min("_before").alias("_tie_start"))
+            .select(*[F.col(c).alias(f"_t_{c}") for c in tie_cols], "_tie_start"))
+    ranked = positions.join(ties, _null_safe_on(positions, ties, tie_cols, "_t_"))
+    if group:
+        starts = (positions.groupBy(*group).agg(F.min("_before").alias("_group_start"))
+                  .select(*[F.col(g).alias(f"_g_{g}") for g in group], "_group_start"))
+        ranked = ranked.join(starts, _null_safe_on(ranked, starts, group, "_g_"))
+        rank = F.col("_tie_start") - F.col("_group_start") + 1
+    else:
+        rank = F.col("_tie_start") + 1
+    return (_expand_copies(ranked.withColumn(name, rank.cast("int")))
+            .select(*df.columns, name))
+
+
+def global_rank(df: DataFrame, order: OrderSpec, name: str,
+                buckets: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + number of rows strictly earlier in ``order`` (SQL ``rank``)."""
+    return rank_within(df, [], order, name, buckets)
