@@ -7,7 +7,10 @@ one task. These operators get the same numbers with distributed work:
    copy count (a partial aggregate, so a hot value never lands whole on one
    task);
 2. range-partition the distinct tuples into order-preserving buckets and
-   checkpoint them, so bucket ids survive executor loss and recomputation;
+   checkpoint them with their bucket id, so bucket ids survive executor
+   loss and recomputation. The range sampling, the checkpoint count and the
+   checkpoint write all reuse the aggregation's shuffle files, so the input
+   is computed once;
 3. number rows inside each bucket with a windowed running sum, and add the
    bucket's offset, a running sum over the per-bucket totals. That table
    has one row per bucket, so broadcasting it has a known bound.
