@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import cleansing as C
 from starforge.operators.history import change_feed, change_periods
-from starforge.plans.silver import CUSTOMER_ATTRS, SILVER_CTES, clean_sales_columns
+from starforge.plans.silver import CUSTOMER_ATTRS, SILVER_CTES, clean_sales
 from starforge.sources.landing import (
     CUSTOMER_TEXT,
     parse_customer_lines,
@@ -36,8 +36,8 @@ INITIAL_MARK = "00000000T000000000000"
 
 def clean_delta_sales(valid: DataFrame) -> DataFrame:
     """Valid sales delta rows cleaned by the silver rules, dates parsed leniently."""
-    return valid.select(*clean_sales_columns(lenient_dates=True),
-                        "file_name", "delivered_at", "line_no")
+    return clean_sales(valid, lenient_dates=True).select(
+        *SALES_COLUMNS, "file_name", "delivered_at", "line_no")
 
 
 def clean_customer_columns() -> list:

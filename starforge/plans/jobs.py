@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge import schemas
 from starforge.plans.warehouse import Warehouse
+from starforge.sources.conform import conform_schema
 
 
 def _silver_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    wh.store.write(wh.silver(name), "silver", name)
+    wh.store.write(conform_schema(wh.silver(name), schemas.SILVER[name]), "silver", name)
     return wh.store.read("silver", name)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from starforge import schemas
 from starforge.plans import checks, gold, silver
 from starforge.plans.silver import as_of_timestamp
+from starforge.sources.conform import conform_schema
 from starforge.sources.store import TableStore, WriteResult
 
 CORRUPT = "_corrupt_record"
@@ -116,7 +117,8 @@ def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
                         "quarantine", f"bronze_{name}")
 
     _timed_write(run, store,
-                 lambda: counted.filter(F.col(CORRUPT).isNull()).drop(CORRUPT),
+                 lambda: conform_schema(counted.filter(F.col(CORRUPT).isNull()).drop(CORRUPT),
+                                        schemas.BRONZE[name]),
                  "bronze", name, check)
 
 
@@ -142,7 +144,9 @@ def load_silver(store: TableStore, bronze: dict[str, DataFrame], as_of: dt.datet
     run = run or LoadRun()
     for name in schemas.BRONZE_ORDER:
         build = silver.SILVER_BUILDS[name]
-        _timed_write(run, store, lambda b=build, n=name: b(bronze[n], as_of), "silver", name)
+        _timed_write(run, store,
+                     lambda b=build, n=name: conform_schema(b(bronze[n], as_of), schemas.SILVER[n]),
+                     "silver", name)
     run.log(f"silver load: {run.total_seconds('silver')} s in total")
     return run
 

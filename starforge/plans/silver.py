@@ -1,7 +1,8 @@
 """Silver builds: one clean table per raw extract.
 
-Each build is a single ``select`` over its bronze table; only the customer
-and product builds shuffle (for the newest-row and validity windows). The
+Each build is a chain of column operators that Catalyst collapses into one
+projection per stage; only the customer and product builds shuffle (for the
+newest-row and validity windows). The
 ``*_SQL`` constants state the same rules in DuckDB SQL over tables named like
 the raw extracts, for the tests.
 """
@@ -14,6 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import cleansing as C
+from starforge.operators.columns import (
+    derive_category_id,
+    derive_product_number,
+    drop_null_keys,
+    fill_missing,
+    map_codes,
+    null_future_dates,
+    parse_int_dates,
+    repair_measures,
+    strip_key_prefix,
+    strip_key_separators,
+    strip_line_breaks,
+    trim_text,
+    truncate_to_date,
+)
 from starforge.operators.history import close_validity_intervals, dedup_latest
 
 CUSTOMER_ATTRS = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
@@ -35,17 +51,16 @@ def silver_customers(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     smallest raw attribute tuple, so the result never depends on partitioning.
     """
     newest = dedup_latest(
-        bronze.filter(F.col("cst_id").isNotNull()), ["cst_id"],
+        drop_null_keys(bronze, ["cst_id"]), ["cst_id"],
         [F.col("cst_create_date").desc_nulls_last(),
          *[F.col(a).asc_nulls_first() for a in CUSTOMER_ATTRS]])
-    return newest.select(
-        F.col("cst_id").cast("long").alias("cst_id"),
-        "cst_key",
-        C.trim_spaces("cst_firstname").alias("cst_firstname"),
-        C.trim_spaces("cst_lastname").alias("cst_lastname"),
-        C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
-        C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
-        F.col("cst_create_date").cast("date").alias("cst_create_date"),
+    clean = trim_text(newest, ["cst_firstname", "cst_lastname"])
+    clean = map_codes(clean, "cst_marital_status", C.MARITAL_STATUS_CODES)
+    clean = map_codes(clean, "cst_gndr", C.CRM_GENDER_CODES)
+    clean = truncate_to_date(clean, ["cst_create_date"])
+    return clean.select(
+        F.col("cst_id").cast("long").alias("cst_id"), "cst_key", "cst_firstname",
+        "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date",
         as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
@@ -55,68 +70,61 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     The validity window runs on the full raw key, before the key is split,
     so the same product number under two categories stays two histories.
     """
-    dated = bronze.withColumn("_start", F.col("prd_start_dt").cast("date"))
+    dated = truncate_to_date(bronze, ["prd_start_dt"])
     closed = close_validity_intervals(
-        dated, ["prd_key"], "_start", [F.col("prd_id").asc_nulls_first()], "_end")
-    return closed.select(
-        F.col("prd_id").cast("long").alias("prd_id"),
-        C.category_id("prd_key").alias("cat_id"),
-        C.product_number("prd_key").alias("prd_key"),
-        "prd_nm",
-        C.fill_missing("prd_cost", 0).cast("int").alias("prd_cost"),
-        C.decode_product_line("prd_line").alias("prd_line"),
-        F.col("_start").alias("prd_start_dt"),
-        F.col("_end").alias("prd_end_dt"),
-        as_of_timestamp(as_of).alias("dwh_create_date"))
+        dated, ["prd_key"], "prd_start_dt", [F.col("prd_id").asc_nulls_first()], "prd_end_dt")
+    split = derive_product_number(derive_category_id(closed, "prd_key"), "prd_key", "prd_key")
+    clean = map_codes(fill_missing(split, {"prd_cost": 0}), "prd_line", C.PRODUCT_LINE_CODES)
+    return clean.select(
+        F.col("prd_id").cast("long").alias("prd_id"), "cat_id", "prd_key", "prd_nm",
+        F.col("prd_cost").cast("int").alias("prd_cost"), "prd_line", "prd_start_dt",
+        "prd_end_dt", as_of_timestamp(as_of).alias("dwh_create_date"))
+
 
+SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
 
-def clean_sales_columns(lenient_dates: bool = False) -> list:
-    """The silver sales projection over raw sales columns.
+
+def clean_sales(df: DataFrame, lenient_dates: bool = False) -> DataFrame:
+    """Silver sales rules over raw sales columns; other columns pass through.
 
     Both repairs read the raw sales, quantity and price, never each other's
     output. ``lenient_dates`` turns an impossible eight-digit date into NULL
     instead of failing, for delivered delta files.
     """
-    return [
-        "sls_ord_num", "sls_prd_key",
-        F.col("sls_cust_id").cast("long").alias("sls_cust_id"),
-        C.parse_yyyymmdd("sls_order_dt", lenient_dates).alias("sls_order_dt"),
-        C.parse_yyyymmdd("sls_ship_dt", lenient_dates).alias("sls_ship_dt"),
-        C.parse_yyyymmdd("sls_due_dt", lenient_dates).alias("sls_due_dt"),
-        C.repair_sales("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
-        "sls_quantity",
-        C.repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-    ]
+    parsed = parse_int_dates(df, SALES_DATES, "null" if lenient_dates else "fail")
+    return (repair_measures(parsed, "sls_sales", "sls_quantity", "sls_price")
+            .withColumn("sls_cust_id", F.col("sls_cust_id").cast("long")))
+
+
+SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", *SALES_DATES,
+                 "sls_sales", "sls_quantity", "sls_price"]
 
 
 def silver_sales(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every sales line with parsed dates and repaired amount and price (no shuffle)."""
-    return bronze.select(*clean_sales_columns(), as_of_timestamp(as_of).alias("dwh_create_date"))
+    return clean_sales(bronze).select(*SALES_COLUMNS,
+                                      as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 def silver_demographics(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """ERP demographics: 'NAS' prefix removed, future birthdates nulled, gender decoded."""
-    return bronze.select(
-        C.drop_prefix_any_case("cid", "NAS").alias("cid"),
-        F.when(F.col("bdate") <= as_of_date(as_of), F.col("bdate")).alias("bdate"),
-        C.decode_erp_gender("gen").alias("gen"),
-        as_of_timestamp(as_of).alias("dwh_create_date"))
+    clean = null_future_dates(strip_key_prefix(bronze, "cid", "NAS"), "bdate", as_of)
+    clean = map_codes(clean, "gen", C.ERP_GENDER_CODES,
+                      normalize=lambda c: F.upper(C.strip_line_breaks(c)))
+    return clean.select("cid", "bdate", "gen", as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 def silver_locations(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """ERP locations: '-' removed from the key, country names standardized."""
-    return bronze.select(
-        F.translate("cid", "-", "").alias("cid"),
-        C.standardize_country("cntry").alias("cntry"),
-        as_of_timestamp(as_of).alias("dwh_create_date"))
+    clean = strip_key_separators(bronze, "cid", "-").withColumn(
+        "cntry", C.standardize_country("cntry"))
+    return clean.select("cid", "cntry", as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 def silver_categories(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Category lookup: line breaks and padding stripped from the maintenance flag only."""
-    return bronze.select(
-        "id", "cat", "sub_cat",
-        C.strip_line_breaks("maintenance").alias("maintenance"),
-        as_of_timestamp(as_of).alias("dwh_create_date"))
+    return strip_line_breaks(bronze, ["maintenance"]).select(
+        "id", "cat", "sub_cat", "maintenance", as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 SILVER_BUILDS = {
