@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.ordering import OrderSpec, neighbor_values
+
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order``.
@@ -21,10 +23,17 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def close_validity_intervals(df: DataFrame, keys: Sequence[str], start: str,
-                             tie_break: Sequence[Column], end: str) -> DataFrame:
-    """Set ``end`` to the next version's start minus one day; NULL for the last version."""
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *tie_break)
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+                             tie_break: Sequence[str], end: str) -> DataFrame:
+    """Set ``end`` to the next version's start minus one day; NULL for the last version.
+
+    Versions are ordered by ``start`` (NULL first) then ``tie_break``. The
+    next version comes from the skew-safe neighbour join, not a window, so a
+    key with very many versions is still spread over many tasks.
+    """
+    order = [(start, "asc")] + [(c, "asc") for c in tie_break]
+    joined = neighbor_values(df, keys, order, [start], 1, "_next_", number="_vn")
+    return (joined.withColumn(end, F.date_sub(F.col(f"_next_{start}"), 1))
+            .drop(f"_next_{start}", "_vn"))
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -37,41 +46,38 @@ def change_periods(df: DataFrame, keys: Sequence[str], ts: str, attrs: Sequence[
 
     ``df`` must hold one row per (key, ts). A period starts at the first row
     and wherever an attribute differs from the previous row (NULL equals
-    NULL); it ends the day before the next period starts.
+    NULL); it ends the day before the next period starts. Previous and next
+    rows come from skew-safe neighbour joins.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))
-    changed = None
+    with_prev = neighbor_values(df, keys, [(ts, "asc")], attrs, -1, "_prev_", number="_pn")
+    changed = F.col("_pn") == 1
     for a in attrs:
-        term = ~_same(F.col(a), F.lag(a).over(w))
-        changed = term if changed is None else changed | term
-    starts = (df.withColumn("_first", F.row_number().over(w) == 1)
-              .withColumn("_changed", changed)
-              .filter(F.col("_first") | F.col("_changed")))
-    w2 = Window.partitionBy(*keys).orderBy(F.col(valid_from))
-    return (starts.select(*keys, *attrs, F.col(ts).alias(valid_from))
-            .withColumn(valid_to, F.date_sub(F.lead(valid_from).over(w2), 1))
-            .withColumn("is_current", F.col(valid_to).isNull()))
-
-
-def change_feed(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ts: str,
+        changed = changed | ~_same(F.col(a), F.col(f"_prev_{a}"))
+    starts = with_prev.filter(changed).select(*keys, *attrs, F.col(ts).alias(valid_from))
+    with_next = neighbor_values(starts, keys, [(valid_from, "asc")], [valid_from], 1, "_next_",
+                                number="_sn")
+    return (with_next.select(
+        *keys, *attrs, valid_from,
+        F.date_sub(F.col(f"_next_{valid_from}"), 1).alias(valid_to))
+        .withColumn("is_current", F.col(valid_to).isNull()))
+
+
+def change_feed(df: DataFrame, keys: Sequence[str], order: OrderSpec, ts: str,
                 attrs: Sequence[str]) -> DataFrame:
     """One row per changed attribute between consecutive versions of a key.
 
-    Columns: the keys, ``changed_at`` (the later version's ``ts``),
-    ``column_name``, ``old_value`` and ``new_value`` as text.
+    Versions are ordered by ``order`` (then the remaining columns). Columns:
+    the keys, ``changed_at`` (the later version's ``ts``), ``column_name``,
+    ``old_value`` and ``new_value`` as text.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    with_prev = df.select(*keys, F.col(ts).alias("changed_at"),
-                          F.row_number().over(w).alias("_pos"),
-                          *[F.col(a).cast("string").alias(a) for a in attrs],
-                          *[F.lag(F.col(a).cast("string")).over(w).alias(f"_prev_{a}")
-                            for a in attrs])
+    text = df.select(*keys, ts, *[F.col(a).cast("string").alias(a) for a in attrs])
+    with_prev = neighbor_values(text, keys, order, attrs, -1, "_prev_", number="_pos")
     diffs = F.array(*[
         F.struct(F.lit(a).alias("column_name"), F.col(f"_prev_{a}").alias("old_value"),
                  F.col(a).alias("new_value"),
                  (~_same(F.col(a), F.col(f"_prev_{a}"))).alias("_diff"))
         for a in attrs])
     return (with_prev.filter(F.col("_pos") > 1)
-            .select(*keys, "changed_at", F.inline(diffs))
+            .select(*keys, F.col(ts).alias("changed_at"), F.inline(diffs))
             .filter(F.col("_diff"))
             .drop("_diff"))

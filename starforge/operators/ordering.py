@@ -148,3 +148,50 @@ def global_rank(df: DataFrame, order: OrderSpec, name: str,
                 buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly earlier in ``order`` (SQL ``rank``)."""
     return rank_within(df, [], order, name, buckets)
+
+
+def number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
+                  buckets: int | None = None) -> DataFrame:
+    """SQL ``row_number()`` over ``PARTITION BY group ORDER BY order``, skew-safe.
+
+    The remaining columns break ties (ascending), so the numbering is
+    deterministic; rows identical in every column take consecutive numbers
+    in either order. Numbers come from the checkpointed buckets, so one very
+    large group is numbered by many tasks.
+    """
+    group, keyed = list(group), [c for c, _ in order]
+    rest = [c for c in df.columns if c not in group and c not in keyed]
+    full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
+    positions = ordered_counts(df, full, buckets)
+    if group:
+        starts = (positions.groupBy(*group).agg(F.min("_before").alias("_group_start"))
+                  .select(*[F.col(g).alias(f"_g_{g}") for g in group], "_group_start"))
+        positions = (positions.join(starts, _null_safe_on(positions, starts, group, "_g_"))
+                     .withColumn("_base", F.col("_before") - F.col("_group_start")))
+    else:
+        positions = positions.withColumn("_base", F.col("_before"))
+    return (_expand_copies(positions)
+            .select(*df.columns, (F.col("_base") + F.col("_i") + 1).cast("long").alias(name)))
+
+
+def neighbor_values(df: DataFrame, group: Sequence[str], order: OrderSpec,
+                    cols: Sequence[str], step: int, prefix: str, number: str = "_n",
+                    buckets: int | None = None) -> DataFrame:
+    """Attach the values of ``cols`` from the row ``step`` places later in its group.
+
+    ``step=1`` gives SQL ``lead``, ``step=-1`` gives ``lag``; rows without
+    such a neighbour get NULL. The row number is kept in ``number``. Rows
+    meet their neighbours through a join on (group, row number); hashing on
+    the row number as well spreads even one very large group over all tasks,
+    where a window would sort that group in a single task.
+    """
+    group = list(group)
+    numbered = number_within(df, group, order, number, buckets)
+    other = numbered.select(*[F.col(g).alias(f"_k_{g}") for g in group],
+                            (F.col(number) - step).alias("_k_n"),
+                            *[F.col(c).alias(prefix + c) for c in cols])
+    cond = numbered[number] == other["_k_n"]
+    if group:
+        cond = _null_safe_on(numbered, other, group, "_k_") & cond
+    return (numbered.join(other, cond, "left")
+            .drop("_k_n", *[f"_k_{g}" for g in group]))

@@ -160,8 +160,7 @@ def customer_changes(bronze_customers: DataFrame) -> DataFrame:
     versions = (bronze_customers
                 .filter(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
                 .select("cst_id", *CUSTOMER_ATTRS, "cst_create_date").distinct())
-    order = [F.col("cst_create_date").asc()] + [F.col(a).asc_nulls_first()
-                                                for a in CUSTOMER_ATTRS]
+    order = [("cst_create_date", "asc")] + [(a, "asc") for a in CUSTOMER_ATTRS]
     return change_feed(versions, ["cst_id"], order, "cst_create_date", CUSTOMER_ATTRS)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import global_rank, rank_within
+from starforge.operators.ordering import global_rank, neighbor_values, rank_within
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.silver import as_of_date
 
@@ -257,17 +257,21 @@ def order_summary(sales: DataFrame) -> DataFrame:
 
 
 def product_cost_changes(products: DataFrame) -> DataFrame:
-    """Cost of each product version against the version before it."""
+    """Cost of each product version against the version before it.
+
+    The previous version comes from the skew-safe neighbour join over each
+    full raw key (category id and product number), ordered by start date
+    (NULL first) and row id.
+    """
     versions = products.distinct()
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
-    return (versions.select("cat_id", "prd_key", "prd_id", "prd_start_dt",
-                            F.lag("prd_cost").over(w).alias("previous_cost"),
-                            F.col("prd_cost").alias("cost"),
-                            F.row_number().over(w).alias("_pos"))
-            .filter(F.col("_pos") > 1)
-            .select("cat_id", "prd_key", "prd_id", "prd_start_dt", "previous_cost", "cost",
-                    (F.col("cost") - F.col("previous_cost")).alias("cost_change")))
+    with_prev = neighbor_values(versions, ["cat_id", "prd_key"],
+                                [("prd_start_dt", "asc"), ("prd_id", "asc")], ["prd_cost"], -1,
+                                "_prev_", number="_pos")
+    return (with_prev.filter(F.col("_pos") > 1)
+            .select("cat_id", "prd_key", "prd_id", "prd_start_dt",
+                    F.col("_prev_prd_cost").alias("previous_cost"),
+                    F.col("prd_cost").alias("cost"),
+                    (F.col("prd_cost") - F.col("_prev_prd_cost")).alias("cost_change")))
 
 
 def flag_price_outliers(sales: DataFrame, fence: float = 1.5) -> DataFrame:

@@ -72,7 +72,7 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     dated = truncate_to_date(bronze, ["prd_start_dt"])
     closed = close_validity_intervals(
-        dated, ["prd_key"], "prd_start_dt", [F.col("prd_id").asc_nulls_first()], "prd_end_dt")
+        dated, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
     split = derive_product_number(derive_category_id(closed, "prd_key"), "prd_key", "prd_key")
     clean = map_codes(fill_missing(split, {"prd_cost": 0}), "prd_line", C.PRODUCT_LINE_CODES)
     return clean.select(

@@ -62,3 +62,30 @@ def test_rank_within_groups_is_sql_rank(spark):
 def test_empty_frame(spark):
     df = spark.createDataFrame([], "g string, x int")
     assert assign_dense_key(df, ["g", "x"], "k").count() == 0
+
+
+def test_number_within_and_neighbors_match_windows(spark):
+    from starforge.operators.ordering import neighbor_values, number_within
+
+    df = _frame(spark).dropDuplicates()
+    order = [("x", "asc"), ("y", "desc")]
+    w = Window.partitionBy("g").orderBy(F.col("x").asc_nulls_first(), F.col("y").desc_nulls_last())
+    numbered = number_within(df, ["g"], order, "n", buckets=4)
+    want = df.withColumn("n", F.row_number().over(w))
+    assert sorted(map(tuple, numbered.collect()), key=_key) == sorted(
+        map(tuple, want.collect()), key=_key)
+
+    got = neighbor_values(df, ["g"], order, ["x", "y"], -1, "p_", number="n", buckets=3)
+    want = df.select("g", "x", "y", F.row_number().over(w).alias("n"),
+                     F.lag("x").over(w).alias("p_x"), F.lag("y").over(w).alias("p_y"))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=_key) == sorted(
+        map(tuple, want.collect()), key=_key)
+
+    nxt = neighbor_values(df, [], [("g", "asc"), ("x", "asc"), ("y", "asc")], ["x"], 1, "n_",
+                          number="n", buckets=5)
+    w_all = Window.orderBy(F.col("g").asc_nulls_first(), F.col("x").asc_nulls_first(),
+                           F.col("y").asc_nulls_first())
+    want = df.select("g", "x", "y", F.row_number().over(w_all).alias("n"),
+                     F.lead("x").over(w_all).alias("n_x"))
+    assert sorted(map(tuple, nxt.select(*want.columns).collect()), key=_key) == sorted(
+        map(tuple, want.collect()), key=_key)
