@@ -22,6 +22,7 @@ from starforge import schemas
 from starforge.plans import checks, gold, silver
 from starforge.plans.silver import as_of_timestamp
 from starforge.sources.conform import conform_schema
+from starforge.sources.landing import lenient_date
 from starforge.sources.store import TableStore, WriteResult
 
 CORRUPT = "_corrupt_record"
@@ -95,6 +96,21 @@ def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             .csv(path))
 
 
+def staged_lenient_load(spark: SparkSession, path: str, schema: T.StructType,
+                        date_cols: list[str]) -> DataFrame:
+    """Load an extract whose ``date_cols`` arrive as text, reading them leniently.
+
+    The file is read with the date columns as strings; every CR and LF is
+    removed from them and they are parsed as yyyy-MM-dd, else yyyy.MM.dd. An
+    empty or impossible date gives NULL instead of failing the load.
+    """
+    staged = T.StructType([T.StructField(f.name, T.StringType(), True, f.metadata)
+                           if f.name in date_cols else f for f in schema.fields])
+    raw = csv_bulk_load(spark, path, staged).drop(CORRUPT)
+    return raw.withColumns({c: lenient_date(F.translate(F.col(c), "\r\n", "")).cast(
+        schema[c].dataType) for c in date_cols})
+
+
 def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
                       max_errors: int = DEFAULT_MAX_ERRORS) -> None:
     """Load one extract; more than ``max_errors`` unreadable rows fail the table.

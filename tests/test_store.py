@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,18 @@ def test_bronze_csv_load_counts_and_limits_bad_rows(spark, scratch_dir):
         loads.load_bronze_table(run, store, "crm_sales_details", sales, max_errors=10)
     assert run.results[-1].status == "failed" and run.results[-1].rows_written is None
     assert not store.exists("bronze", "crm_sales_details")
+
+
+def test_staged_lenient_load_reads_mixed_date_styles(spark, scratch_dir):
+    from starforge import schemas
+
+    path = f"{scratch_dir}/cust.csv"
+    with open(path, "w", newline="") as fh:
+        # made-up customer extract with dates as text in two styles, one impossible
+        fh.write("id,key,first,last,status,gender,created\n"
+                 "1,CU1,Ann,Lee,M,F,2026-01-05\r\n2,CU2,Bo,Wu,S,M,2026.01.06\n"
+                 "3,CU3,Cy,Li,S,M,2026-02-30\n4,CU4,Di,Xu,S,M,\n")
+    df = loads.staged_lenient_load(spark, path, schemas.BRONZE["crm_cust_info"],
+                                   ["cst_create_date"])
+    got = {r.cst_id: r.cst_create_date for r in df.collect()}
+    assert got == {1: dt.datetime(2026, 1, 5), 2: dt.datetime(2026, 1, 6), 3: None, 4: None}
