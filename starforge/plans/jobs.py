@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge import schemas
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.conform import conform_schema
+from starforge.sources.conform import conform_schema, width_guard
 
 
 def _silver_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    wh.store.write(conform_schema(wh.silver(name), schemas.SILVER[name]), "silver", name)
+    metrics, check = width_guard(schemas.SILVER[name])
+    wh.store.write(conform_schema(wh.silver(name), schemas.SILVER[name]), "silver", name,
+                   check=check, metrics=metrics)
     return wh.store.read("silver", name)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from starforge import schemas
 from starforge.plans import checks, gold, silver
 from starforge.plans.silver import as_of_timestamp
-from starforge.sources.conform import conform_schema
+from starforge.sources.conform import conform_schema, width_guard
 from starforge.sources.landing import lenient_date
 from starforge.sources.store import TableStore, WriteResult
 
@@ -65,10 +65,20 @@ class LoadRun:
 
 
 def _timed_write(run: LoadRun, store: TableStore, df_builder: Callable[[], DataFrame],
-                 layer: str, name: str, check: Callable[[int], None] | None = None) -> None:
+                 layer: str, name: str, schema: T.StructType,
+                 check: Callable[[dict], None] | None = None) -> None:
+    """Write one table conformed to ``schema``; over-wide text refuses the version."""
     started = time.monotonic()
+    metrics, width_check = width_guard(schema)
+
+    def checks(values: dict) -> None:
+        width_check(values)
+        if check is not None:
+            check(values)
+
     try:
-        result = store.write(df_builder(), layer, name, check=check)
+        result = store.write(conform_schema(df_builder(), schema), layer, name,
+                             check=checks, metrics=metrics)
     except Exception as exc:
         run.record(WriteResult(layer, name, store.table_path(layer, name), None,
                                int(time.monotonic() - started), "failed",
@@ -123,7 +133,7 @@ def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
     corrupt = Observation(f"corrupt_{name}_{time.time_ns()}")
     counted = parsed.observe(corrupt, F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"))
 
-    def check(_rows: int) -> None:
+    def check(_values: dict) -> None:
         bad = int(corrupt.get["bad"])
         if bad > max_errors:
             raise ValueError(f"{bad} unreadable rows in {path} (at most {max_errors} allowed)")
@@ -132,10 +142,8 @@ def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
                         .filter(F.col(CORRUPT).isNotNull()).select(CORRUPT),
                         "quarantine", f"bronze_{name}")
 
-    _timed_write(run, store,
-                 lambda: conform_schema(counted.filter(F.col(CORRUPT).isNull()).drop(CORRUPT),
-                                        schemas.BRONZE[name]),
-                 "bronze", name, check)
+    _timed_write(run, store, lambda: counted.filter(F.col(CORRUPT).isNull()).drop(CORRUPT),
+                 "bronze", name, schemas.BRONZE[name], check)
 
 
 def load_bronze(store: TableStore, sources: dict[str, str], run: LoadRun | None = None,
@@ -160,9 +168,8 @@ def load_silver(store: TableStore, bronze: dict[str, DataFrame], as_of: dt.datet
     run = run or LoadRun()
     for name in schemas.BRONZE_ORDER:
         build = silver.SILVER_BUILDS[name]
-        _timed_write(run, store,
-                     lambda b=build, n=name: conform_schema(b(bronze[n], as_of), schemas.SILVER[n]),
-                     "silver", name)
+        _timed_write(run, store, lambda b=build, n=name: b(bronze[n], as_of),
+                     "silver", name, schemas.SILVER[name])
     run.log(f"silver load: {run.total_seconds('silver')} s in total")
     return run
 

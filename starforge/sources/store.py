@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v-"
@@ -89,24 +89,30 @@ class TableStore:
 
     # -- full refresh -------------------------------------------------------
     def write(self, df: DataFrame, layer: str, name: str,
-              check: Callable[[int], None] | None = None) -> WriteResult:
+              check: Callable[[dict], None] | None = None,
+              metrics: dict[str, Column] | None = None) -> WriteResult:
         """Replace a table by writing a new committed version.
 
-        Rows are counted by an observation during the write itself, so the
-        data is scanned once. With ``check``, the rows go to a hidden pending
-        folder first and are moved into place only if ``check(rows)`` returns
-        without raising. On any failure the previous version stays current.
+        Rows (and any ``metrics``, aggregate columns) are computed by an
+        observation during the write itself, so the data is scanned once.
+        With ``check``, the rows go to a hidden pending folder first and are
+        moved into place only if ``check(values)`` returns without raising;
+        ``values`` maps "rows" and the metric names to their results. On any
+        failure the previous version stays current.
         """
         started = time.monotonic()
         version = f"{VERSION_PREFIX}{_new_id()}"
         final = f"{self.table_path(layer, name)}/{version}"
         target = f"{self.table_path(layer, name)}/_pending-{version}" if check else final
         observation = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        exprs = [F.count(F.lit(1)).alias("rows")] + [
+            expr.alias(key) for key, expr in (metrics or {}).items()]
+        observed = df.observe(observation, *exprs)
         observed.write.mode("errorifexists").parquet(target)
-        rows = int(observation.get["rows"])
+        values = dict(observation.get)
+        rows = int(values["rows"])
         if check is not None:
-            check(rows)
+            check(values)
             self._fs.rename(target, final)
         if self.register:
             self._register(layer, name, final)

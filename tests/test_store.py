@@ -25,13 +25,13 @@ def test_rejected_check_keeps_previous_version(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.write(spark.range(2), "bronze", "t")
 
-    def reject(rows):
-        raise ValueError(f"{rows} rows rejected")
+    def reject(values):
+        raise ValueError(f"{values['rows']} rows rejected")
 
     with pytest.raises(ValueError):
         store.write(spark.range(7), "bronze", "t", check=reject)
     assert store.read("bronze", "t").count() == 2
-    assert store.write(spark.range(7), "bronze", "t", check=lambda rows: None).rows_written == 7
+    assert store.write(spark.range(7), "bronze", "t", check=lambda values: None).rows_written == 7
     assert store.read("bronze", "t").count() == 7
 
 
