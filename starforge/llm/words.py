@@ -17,6 +17,7 @@ SLICE_BYTES = 1 << 18
 _U64 = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_PLAIN = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20260301)).integers(1, 1 << 63, 256, dtype=_U64)
 
 
@@ -107,11 +108,16 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return found[texts.offset:texts.offset + len(texts) + 1]
 
 
-def words_of(texts: pa.Array, begin: int, end: int) -> Words:
-    """Words of the rows from ``begin`` to ``end``; a null text has none."""
+def words_of(texts: pa.Array, begin: int, end: int, plain: bool = False) -> Words:
+    """Words of the rows from ``begin`` to ``end``; a null text has none.
+
+    With ``plain``, A-Z count as a-z and ASCII punctuation as white space.
+    """
     offsets = _offsets(texts)[begin:end + 1].astype(np.int64)
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    if plain:
+        data = _PLAIN[data]
     offsets = offsets - offsets[0]
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = ~_SPACE[data]
