@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 CACHED_WORDS = 1_000_000
 _TAIL = b"!#$%&*,./:;?|"
+_LAST_PLAIN = "\u00ff"  # up to here, letters have one lower-case form and need no composing
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -25,25 +27,27 @@ class WordIds(dict):
     """Ids of a word as little-endian 32-bit bytes, found on first use.
 
     For tokenizers that drop white space, ignore case and split off
-    punctuation, so a text's ids are those of its words in turn. Trailing
-    punctuation is looked up apart, and plain letters skip the normalizer.
+    punctuation, so a text's ids are those of its words in turn. Plain words
+    go straight to the vocabulary model, all others through the whole tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(_TAIL)
-        lower = word.lower()
-        if core != word and core[-1:].isalnum() and b"<|" not in word:
-            ids = self[core] + self[word[len(core):]]
-        elif not word.isalpha():
-            ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-        elif lower != word:
-            ids = self[lower]
+        text = core.decode()
+        if text.isalpha() and max(text) <= _LAST_PLAIN:
+            text = text.lower()
+            ids = self.get(text.encode()) or _packed([t.id for t in self.model.tokenize(
+                text if core.isascii() else self.as_bytes(text)[0][0])])
+            if core != word:
+                ids += self[word[len(core):]]
         else:
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(word.decode())])
+            ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -54,7 +58,7 @@ class WordIds(dict):
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=2)
