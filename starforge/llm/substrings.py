@@ -81,9 +81,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS, common_anc
                              F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("text_size"))
     same_text = ["text_key", "text_size"]
     anchors = stored(keyed.select(F.col("document.text").alias("text"), *same_text).mapInArrow(
-        lambda batches: _anchors(batches, window), "text_key long, text_size int, anchor long"))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select(
-        "anchor", (F.col("count") > common_anchor).alias("common"))
+        lambda batches: _anchors(batches, window), "text_key long, text_size int, anchor long, places long"))
+    repeated = stored(anchors.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select(
+        "anchor", (F.col("places") > common_anchor).alias("common")))
     wanted = anchors.join(repeated, "anchor").groupBy(*same_text).agg(
         F.collect_set(F.struct("anchor", "common")).alias("anchors"))
 
@@ -101,10 +101,11 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for begin, end in text_slices(batch["text"]):
             words = words_of(batch["text"], begin, end)
             at, anchor = anchor_places(words.hashes(), words.first, window)
-            text = pa.array(begin + words.text_of()[at])
+            rows, places = np.unique(np.stack([words.text_of()[at], anchor.view(np.int64)], 1), axis=0, return_counts=True)
+            text = pa.array(begin + rows[:, 0])
             yield pa.RecordBatch.from_arrays(
-                [batch["text_key"].take(text), batch["text_size"].take(text), pa.array(anchor.view(np.int64))],
-                ["text_key", "text_size", "anchor"])
+                [batch["text_key"].take(text), batch["text_size"].take(text), pa.array(rows[:, 1]), pa.array(places)],
+                ["text_key", "text_size", "anchor", "places"])
 
 
 class _Rows:
