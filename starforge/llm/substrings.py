@@ -242,6 +242,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], ["document", "n_words", "n_removed"])
 
 
+def with_unique_text(documents: DataFrame) -> DataFrame:
+    """The documents without their repeated passages; those with no words left go.
+
+    ``n_chars``, if there is one, is the length of the new text.
+    """
+    kept = without_repeats(documents).where("n_words > n_removed")
+    return kept.select(*[F.length("text").cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else c
+                         for c in documents.columns])
+
+
 def run_substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word counts and a digest of the kept words for the whole documents table."""
     kept = without_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"))

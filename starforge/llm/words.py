@@ -108,17 +108,26 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return found[texts.offset:texts.offset + len(texts) + 1]
 
 
+def _bytes(texts: pa.Array, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the rows from ``begin`` to ``end`` and where each row begins in them."""
+    offsets = _offsets(texts)[begin:end + 1].astype(np.int64)
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
+def plain_bytes(texts: pa.Array, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like the bytes of the rows, with A-Z as a-z and ASCII punctuation as spaces."""
+    data, offsets = _bytes(texts, begin, end)
+    return _PLAIN[data], offsets
+
+
 def words_of(texts: pa.Array, begin: int, end: int, plain: bool = False) -> Words:
     """Words of the rows from ``begin`` to ``end``; a null text has none.
 
     With ``plain``, A-Z count as a-z and ASCII punctuation as white space.
     """
-    offsets = _offsets(texts)[begin:end + 1].astype(np.int64)
-    buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.zeros(0, np.uint8)
-    if plain:
-        data = _PLAIN[data]
-    offsets = offsets - offsets[0]
+    data, offsets = (plain_bytes if plain else _bytes)(texts, begin, end)
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = ~_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
