@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import checks
-from starforge.plans.silver import as_of_timestamp
+from starforge.plans import checks, loads
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import BRONZE_ORDER
 
@@ -113,17 +112,6 @@ def run_exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.exact_duplicate_rows({name: wh.bronze(name) for name in BRONZE_ORDER})
 
 
-def store_scorecard(wh: Warehouse, card: DataFrame) -> DataFrame:
-    """Append the scorecard, stamped with the run's as_of, to the audit layer.
-
-    Returns the rows just stored, read back from the committed batch.
-    """
-    mark = wh.as_of.strftime("%Y%m%dT%H%M%S")
-    written = wh.store.append_batch(card.withColumn("as_of", as_of_timestamp(wh.as_of)),
-                                    "audit", "quality_scorecard", mark)
-    return wh.spark.read.parquet(written.path).select("check_name", "kind", "result_rows")
-
-
 def run_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return store_scorecard(wh, checks.quality_scorecard(wh, wh.as_of))
+    return loads.store_scorecard(wh.store, checks.quality_scorecard(wh, wh.as_of), wh.as_of)

@@ -26,7 +26,6 @@ from starforge.sources.landing import lenient_date
 from starforge.sources.store import TableStore, WriteResult
 
 CORRUPT = "_corrupt_record"
-DEFAULT_MAX_ERRORS = 10
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -82,7 +81,7 @@ def _timed_write(run: LoadRun, store: TableStore, df_builder: Callable[[], DataF
     except Exception as exc:
         run.record(WriteResult(layer, name, store.table_path(layer, name), None,
                                int(time.monotonic() - started), "failed",
-                               f"{type(exc).__name__}: {exc}"[:2000]))
+                               f"{type(exc).__name__}: {exc}"))
         raise LoadError(f"{layer}.{name} failed: {exc}") from exc
     run.record(result)
 
@@ -121,12 +120,12 @@ def staged_lenient_load(spark: SparkSession, path: str, schema: T.StructType,
         schema[c].dataType) for c in date_cols})
 
 
-def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
-                      max_errors: int = DEFAULT_MAX_ERRORS) -> None:
-    """Load one extract; more than ``max_errors`` unreadable rows fail the table.
+def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str) -> None:
+    """Load one extract; any unreadable row fails the table.
 
-    Unreadable rows are counted during the write and, when there are any,
-    kept in the quarantine layer with their raw text.
+    Unreadable rows are counted during the write. When there are any, they go
+    to the quarantine layer with their raw text and what could be read of
+    them, and the previous version of the table stays in force.
     """
     spark = store.spark
     parsed = csv_bulk_load(spark, path, schemas.BRONZE[name])
@@ -135,23 +134,19 @@ def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str,
 
     def check(_values: dict) -> None:
         bad = int(corrupt.get["bad"])
-        if bad > max_errors:
-            raise ValueError(f"{bad} unreadable rows in {path} (at most {max_errors} allowed)")
         if bad:
-            store.write(csv_bulk_load(spark, path, schemas.BRONZE[name])
-                        .filter(F.col(CORRUPT).isNotNull()).select(CORRUPT),
-                        "quarantine", f"bronze_{name}")
+            kept = store.write(parsed.filter(F.col(CORRUPT).isNotNull()), "quarantine", f"bronze_{name}")
+            raise ValueError(f"{bad} unreadable rows in {path}, kept in {kept.path}")
 
     _timed_write(run, store, lambda: counted.filter(F.col(CORRUPT).isNull()).drop(CORRUPT),
                  "bronze", name, schemas.BRONZE[name], check)
 
 
-def load_bronze(store: TableStore, sources: dict[str, str], run: LoadRun | None = None,
-                max_errors: int = DEFAULT_MAX_ERRORS) -> LoadRun:
+def load_bronze(store: TableStore, sources: dict[str, str], run: LoadRun | None = None) -> LoadRun:
     """Reload all six bronze tables from their CSV files, CRM tables first."""
     run = run or LoadRun()
     for name in schemas.BRONZE_ORDER:
-        load_bronze_table(run, store, name, sources[name], max_errors)
+        load_bronze_table(run, store, name, sources[name])
     run.log(f"bronze load: {run.total_seconds('bronze')} s in total")
     return run
 
@@ -191,6 +186,16 @@ def append_audit(store: TableStore, run: LoadRun, as_of: dt.datetime) -> DataFra
     return store.spark.read.parquet(written.path).select(*AUDIT_SCHEMA.fieldNames())
 
 
+def store_scorecard(store: TableStore, card: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Keep one scorecard for each run date: a rerun replaces its own. Returns the rows stored."""
+    mark = as_of_timestamp(as_of)
+    cards = card.withColumn("as_of", mark)
+    if store.exists("audit", "quality_scorecard"):
+        cards = cards.unionByName(store.read("audit", "quality_scorecard").where(F.col("as_of") != mark))
+    store.write(cards, "audit", "quality_scorecard")
+    return store.read("audit", "quality_scorecard").where(F.col("as_of") == mark).drop("as_of")
+
+
 # -- gold ---------------------------------------------------------------------
 def publish_gold(store: TableStore, silver_frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the dimensions, then the fact from the written dimensions; register views.
@@ -258,9 +263,7 @@ def refresh_warehouse(store: TableStore, sources: dict[str, str], as_of: dt.date
     gold_frames = publish_gold(store, silver_frames)
     card = checks.quality_scorecard(
         _StoredWarehouse(store, bronze, silver_frames, gold_frames), as_of)
-    mark = as_of.strftime("%Y%m%dT%H%M%S")
-    store.append_batch(card.withColumn("as_of", as_of_timestamp(as_of)),
-                       "audit", "quality_scorecard", mark)
+    store_scorecard(store, card, as_of)
     counts = [(name, store.spark.read.parquet(store.current_path("gold", name)).count())
               for name in ("dim_customers", "dim_products", "fact_sales")]
     return spark.createDataFrame(counts, "object_name string, row_count bigint")

@@ -21,13 +21,12 @@ from starforge.sources.tables import SourceTables
 
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str,
-                 as_of: dt.datetime = DEFAULT_AS_OF, root: str | None = None,
-                 register: bool = False):
+                 as_of: dt.datetime = DEFAULT_AS_OF, root: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.sources = SourceTables(spark, source_dir)
-        self.store = TableStore(spark, root or warehouse_root(spark, source_dir), register)
+        self.store = TableStore(spark, root or warehouse_root(spark, source_dir))
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, name: str, build) -> DataFrame:

@@ -78,10 +78,9 @@ class WriteResult:
 class TableStore:
     """Tables of one warehouse root, written as immutable committed folders."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register = register
         self._fs = _Fs(spark)
 
     def table_path(self, layer: str, name: str) -> str:
@@ -114,8 +113,7 @@ class TableStore:
         if check is not None:
             check(values)
             self._fs.rename(target, final)
-        if self.register:
-            self._register(layer, name, final)
+        self._register(layer, name, final)
         return WriteResult(layer, name, final, rows, int(time.monotonic() - started))
 
     def current_path(self, layer: str, name: str) -> str | None:

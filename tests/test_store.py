@@ -43,7 +43,7 @@ def test_batches_and_marks(spark, scratch_dir):
     assert store.read_batches("silver", "log").count() == 5
 
 
-def test_bronze_csv_load_counts_and_limits_bad_rows(spark, scratch_dir):
+def test_bronze_csv_load_counts_rows(spark, scratch_dir):
     path = f"{scratch_dir}/cat.csv"
     with open(path, "w", newline="") as fh:
         # made-up category extract: padded values and a CR inside a value survive
@@ -55,14 +55,34 @@ def test_bronze_csv_load_counts_and_limits_bad_rows(spark, scratch_dir):
     assert rows == [("AB_CD", " Bikes ", "Road", "No\r"), ("AB_EF", None, "Tour", "Yes")]
     assert run.results[0].rows_written == 2
 
-    sales = f"{scratch_dir}/sales.csv"
-    with open(sales, "w") as fh:
+
+@pytest.mark.parametrize("bad", [1, 12])
+def test_unreadable_rows_fail_the_table_and_are_kept(spark, scratch_dir, bad):
+    path, good = f"{scratch_dir}/sales.csv", "SO1,X,1,20250101,20250102,20250103,1,1,1\n"
+    store, run = TableStore(spark, scratch_dir + "/wh"), loads.LoadRun(log=lambda m: None)
+    with open(path, "w") as fh:
+        fh.write("h\n" + good)
+    loads.load_bronze_table(run, store, "crm_sales_details", path)
+    with open(path, "w") as fh:
         # made-up sales lines with unreadable numbers
-        fh.write("h\n" + "".join(f"SO{i},X,abc,1,1,1,1,1,1\n" for i in range(12)))
-    with pytest.raises(loads.LoadError):
-        loads.load_bronze_table(run, store, "crm_sales_details", sales, max_errors=10)
-    assert run.results[-1].status == "failed" and run.results[-1].rows_written is None
-    assert not store.exists("bronze", "crm_sales_details")
+        fh.write("h\n" + good * 2 + "".join(f"SO{i},X,abc,1,1,1,1,1,1\n" for i in range(bad)))
+    spark.catalog.refreshByPath(path)
+    with pytest.raises(loads.LoadError, match=f"{bad} unreadable rows"):
+        loads.load_bronze_table(run, store, "crm_sales_details", path)
+    assert [(r.status, r.rows_written) for r in run.results] == [("ok", 1), ("failed", None)]
+    assert store.read("bronze", "crm_sales_details").count() == 1
+    assert spark.table("bronze.crm_sales_details").count() == 1
+    kept = {r[loads.CORRUPT] for r in store.read("quarantine", "bronze_crm_sales_details").collect()}
+    assert kept == {f"SO{i},X,abc,1,1,1,1,1,1" for i in range(bad)}
+
+
+def test_one_scorecard_per_run_date(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir + "/wh")
+    card = lambda n: spark.createDataFrame([("c", "violation", n)], "check_name string, kind string, result_rows long")
+    for day, n in ((1, 5), (2, 6), (1, 7)):
+        stored = loads.store_scorecard(store, card(n), dt.datetime(2026, 3, day))
+        assert [r.result_rows for r in stored.collect()] == [n]
+    assert sorted(r.result_rows for r in store.read("audit", "quality_scorecard").collect()) == [6, 7]
 
 
 def test_staged_lenient_load_reads_mixed_date_styles(spark, scratch_dir):
