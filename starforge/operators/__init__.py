@@ -1,4 +1,4 @@
-"""Reusable DataFrame operators: history, ordering, joins and quality checks."""
+"""Reusable DataFrame operators: history, ordering and quality checks."""
 
 from starforge.operators.history import (
     change_feed,
@@ -6,7 +6,6 @@ from starforge.operators.history import (
     close_validity_intervals,
     dedup_latest,
 )
-from starforge.operators.joins import broadcast_if_small
 from starforge.operators.ordering import assign_dense_key, global_rank, ordered_counts, rank_within
 from starforge.operators.quality import (
     distinct_values,
@@ -16,7 +15,7 @@ from starforge.operators.quality import (
 )
 
 __all__ = [
-    "assign_dense_key", "broadcast_if_small", "change_feed", "change_periods",
+    "assign_dense_key", "change_feed", "change_periods",
     "close_validity_intervals", "dedup_latest", "distinct_values", "duplicate_keys",
     "find_orphans", "global_rank", "ordered_counts", "rank_within", "untrimmed_rows",
 ]

@@ -14,11 +14,6 @@ one task. These operators get the same numbers with distributed work:
 3. number rows inside each bucket with a windowed running sum, and add the
    bucket's offset, a running sum over the per-bucket totals. That table
    has one row per bucket, so broadcasting it has a known bound.
-
-Each operator first checks the largest group it would hand to one window
-task (one cheap aggregate). Up to ``WINDOW_ROW_LIMIT`` rows the plain window
-is used, since sorting that many rows in one task is cheap; above it the
-bucketed path takes over.
 """
 
 from __future__ import annotations
@@ -35,28 +30,6 @@ OrderSpec = Sequence[tuple[str, str]]
 
 _COPY_CHUNK = 1 << 20  # copies expanded per generated array, bounding memory
 
-# Largest group (rows) a single window task may sort; bigger groups use buckets.
-WINDOW_ROW_LIMIT = 1_000_000
-
-
-def fits_one_task(df: DataFrame, group: Sequence[str], limit: int | None) -> bool:
-    """True when no group of ``group`` values holds more than ``limit`` rows.
-
-    ``limit`` defaults to the session setting ``spark.starforge.window.rowLimit``
-    or ``WINDOW_ROW_LIMIT``. Without a group the whole frame is one group;
-    counting stops after ``limit + 1`` rows. With a group it is one grouped
-    count (partial aggregation, so hot keys are cheap to count).
-    """
-    if limit is None:
-        limit = int(df.sparkSession.conf.get("spark.starforge.window.rowLimit",
-                                             str(WINDOW_ROW_LIMIT)))
-    if limit <= 0:
-        return False
-    if not group:
-        return df.limit(limit + 1).count() <= limit
-    too_big = df.groupBy(*group).count().filter(F.col("count") > limit)
-    return too_big.limit(1).count() == 0
-
 
 def sort_exprs(order: OrderSpec) -> list[Column]:
     out = []
@@ -101,8 +74,7 @@ def ordered_counts(df: DataFrame, order: OrderSpec, buckets: int | None = None)
 
 
 def assign_dense_key(df: DataFrame, order_cols: Iterable[str], key: str,
-                     buckets: int | None = None,
-                     window_limit: int | None = None) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Number all rows 1..N by ``order_cols`` ascending, NULL first.
 
     ``order_cols`` must be every column of ``df``: rows identical in all of
@@ -112,11 +84,7 @@ def assign_dense_key(df: DataFrame, order_cols: Iterable[str], key: str,
     order_cols = list(order_cols)
     if sorted(order_cols) != sorted(df.columns):
         raise ValueError("order_cols must list every column of the frame")
-    order = [(c, "asc") for c in order_cols]
-    if fits_one_task(df, [], window_limit):
-        w = Window.orderBy(*sort_exprs(order))
-        return df.select(F.row_number().over(w).cast("long").alias(key), *df.columns)
-    positions = ordered_counts(df, order, buckets)
+    positions = ordered_counts(df, [(c, "asc") for c in order_cols], buckets)
     return _expand_copies(positions).select(
         (F.col("_before") + F.col("_i") + 1).cast("long").alias(key), *df.columns)
 
@@ -146,50 +114,35 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
-                buckets: int | None = None,
-                window_limit: int | None = None) -> DataFrame:
-    """SQL ``rank()`` over ``PARTITION BY group ORDER BY order``, skew-safe.
-
-    All columns take part in the ordering (the extra ones only break ties),
-    so the checkpointed buckets hold whole rows and the input is computed
-    once. A row's rank is one plus the rows of its group ordered strictly
-    before its tie group: the position where its tie group starts minus the
-    position where its group starts. Both starts are small aggregates over
-    the checkpoint, and one very large group still spreads over many
-    buckets.
+                buckets: int | None = None) -> DataFrame:
+    """SQL ``rank()`` over ``PARTITION BY group ORDER BY order``, skew-safe, as bigint.
+
+    Only the distinct values of the group and order columns are ordered: a
+    rank is one plus the rows before the value, less those before its group.
+    The ranks are joined back to the rows, so ``df`` is read twice; pass a
+    checkpointed frame if it is expensive.
     """
-    group, keyed = list(group), [c for c, _ in order]
-    if fits_one_task(df, group, window_limit):
-        w = Window.partitionBy(*group).orderBy(*sort_exprs(order))
-        return df.withColumn(name, F.rank().over(w).cast("int"))
-    rest = [c for c in df.columns if c not in group and c not in keyed]
-    full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
-    positions = ordered_counts(df, full, buckets)
-    tie_cols = group + keyed
-    ties = (positions.groupBy(*tie_cols).agg(F.min("_before").alias("_tie_start"))
-            .select(*[F.col(c).alias(f"_t_{c}") for c in tie_cols], "_tie_start"))
-    ranked = positions.join(ties, _null_safe_on(positions, ties, tie_cols, "_t_"))
+    group, keyed = list(group), list(dict.fromkeys([*group, *(c for c, _ in order)]))
+    positions = ordered_counts(df.select(*keyed), [(g, "asc") for g in group] + list(order), buckets)
+    start = F.lit(0)
     if group:
         starts = (positions.groupBy(*group).agg(F.min("_before").alias("_group_start"))
                   .select(*[F.col(g).alias(f"_g_{g}") for g in group], "_group_start"))
-        ranked = ranked.join(starts, _null_safe_on(ranked, starts, group, "_g_"))
-        rank = F.col("_tie_start") - F.col("_group_start") + 1
-    else:
-        rank = F.col("_tie_start") + 1
-    return (_expand_copies(ranked.withColumn(name, rank.cast("int")))
-            .select(*df.columns, name))
+        positions = positions.join(starts, _null_safe_on(positions, starts, group, "_g_"))
+        start = F.col("_group_start")
+    ranks = positions.select(*[F.col(c).alias(f"_t_{c}") for c in keyed],
+                             (F.col("_before") - start + 1).alias(name))
+    return df.join(ranks, _null_safe_on(df, ranks, keyed, "_t_")).select(*df.columns, name)
 
 
 def global_rank(df: DataFrame, order: OrderSpec, name: str,
-                buckets: int | None = None,
-                window_limit: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly earlier in ``order`` (SQL ``rank``)."""
-    return rank_within(df, [], order, name, buckets, window_limit)
+    return rank_within(df, [], order, name, buckets)
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
-                  buckets: int | None = None,
-                  window_limit: int | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """SQL ``row_number()`` over ``PARTITION BY group ORDER BY order``, skew-safe.
 
     The remaining columns break ties (ascending), so the numbering is
@@ -200,9 +153,6 @@ def number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: s
     group, keyed = list(group), [c for c, _ in order]
     rest = [c for c in df.columns if c not in group and c not in keyed]
     full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
-    if fits_one_task(df, group, window_limit):
-        w = Window.partitionBy(*group).orderBy(*sort_exprs(list(order) + [(c, "asc") for c in rest]))
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     positions = ordered_counts(df, full, buckets)
     if group:
         starts = (positions.groupBy(*group).agg(F.min("_before").alias("_group_start"))
@@ -217,8 +167,7 @@ def number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: s
 
 def neighbor_values(df: DataFrame, group: Sequence[str], order: OrderSpec,
                     cols: Sequence[str], step: int, prefix: str, number: str = "_n",
-                    buckets: int | None = None,
-                    window_limit: int | None = None) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Attach the values of ``cols`` from the row ``step`` places later in its group.
 
     ``step=1`` gives SQL ``lead``, ``step=-1`` gives ``lag``; rows without
@@ -228,15 +177,7 @@ def neighbor_values(df: DataFrame, group: Sequence[str], order: OrderSpec,
     where a window would sort that group in a single task.
     """
     group = list(group)
-    if fits_one_task(df, group, window_limit):
-        keyed = [c for c, _ in order]
-        rest = [c for c in df.columns if c not in group and c not in keyed]
-        w = Window.partitionBy(*group).orderBy(
-            *sort_exprs(list(order) + [(c, "asc") for c in rest]))
-        shifted = {prefix + c: (F.lead(c, step) if step > 0 else F.lag(c, -step)).over(w)
-                   for c in cols}
-        return df.withColumns({number: F.row_number().over(w).cast("long"), **shifted})
-    numbered = number_within(df, group, order, number, buckets, window_limit=0)
+    numbered = number_within(df, group, order, number, buckets)
     other = numbered.select(*[F.col(g).alias(f"_k_{g}") for g in group],
                             (F.col(number) - step).alias("_k_n"),
                             *[F.col(c).alias(prefix + c) for c in cols])

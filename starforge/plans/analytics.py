@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.reports import rfm_values
+from starforge.session import checkpointed
 
 
 def customer_segments(flat: DataFrame, as_of: dt.datetime, k: int = 4,
@@ -26,7 +27,7 @@ def customer_segments(flat: DataFrame, as_of: dt.datetime, k: int = 4,
     Segments are numbered 0..k-1 by ascending mean monetary value of their
     members, so the numbering does not depend on the random start.
     """
-    values = rfm_values(flat, as_of)
+    values = checkpointed(rfm_values(flat, as_of))
     features = values.select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("_r"),
@@ -72,14 +73,14 @@ def monthly_category_revenue(flat: DataFrame) -> DataFrame:
                     F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
 
 
-def forecast_monthly(history: DataFrame, horizon: int = 6, min_seasonal_months: int = 24,
+def forecast_monthly(history: DataFrame, horizon: int = 6,
                      group: str = "category") -> DataFrame:
     """Forecast ``horizon`` months per group: linear trend times a seasonal index.
 
     The trend is ordinary least squares of revenue on the month number. The
     seasonal index of a calendar month is the mean ratio of revenue to trend
-    in that month, normalized to average 1; groups with fewer than
-    ``min_seasonal_months`` months use no seasonality. Forecasts are not
+    in that month, normalized to average 1 and drawn towards 1 as long as the
+    history is short: after n months it counts n² / (n² + 12²). Forecasts are not
     negative.
     """
     sums = history.groupBy(group).agg(
@@ -102,8 +103,8 @@ def forecast_monthly(history: DataFrame, horizon: int = 6, min_seasonal_months:
     norm = ratios.groupBy(group).agg(F.avg("_ratio").alias("_mean_ratio"))
     seasonal = (_join_on(ratios, norm, [group])
                 .select(group, "moy",
-                        F.when((F.col("n") >= min_seasonal_months) & (F.col("_mean_ratio") > 0),
-                               F.col("_ratio") / F.col("_mean_ratio")).otherwise(F.lit(1.0))
+                        F.when(F.col("_mean_ratio") > 0, 1 + F.col("n") * F.col("n") / (F.col("n") * F.col("n") + 144)
+                               * (F.col("_ratio") / F.col("_mean_ratio") - 1)).otherwise(F.lit(1.0))
                         .alias("seasonal_index")))
     future = fit.select(
         group, "slope", "intercept", "n", "t_last", "last_month",

@@ -63,17 +63,22 @@ def run_incremental_append_sales(spark: SparkSession, source_dir: str) -> DataFr
     return deltas.incremental_append(wh.store, "silver", "sales_incremental", initial, changes)
 
 
+def _never_changed(time: str) -> list:
+    kinds = zip([time, *deltas.CHANGE_PLACE], ["timestamp_ntz", "int", "string"])
+    return [F.lit(None).cast(kind).alias(name) for name, kind in kinds]
+
+
 def run_upsert_sales_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge sales deltas into the upserted sales table and rewrite it as a new version."""
     wh = Warehouse(spark, source_dir)
     if not wh.store.exists("silver", "sales_upserted"):
         wh.store.write(wh.silver_sales.select(
-            *deltas.SALES_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_delivered_at")),
+            *deltas.SALES_COLUMNS, *_never_changed("last_delivered_at")),
             "silver", "sales_upserted")
     target = wh.store.read("silver", "sales_upserted")
     merged = deltas.upsert_sales(target, deltas.sales_deltas(wh.sources.landing_lines()))
     wh.store.write(merged, "silver", "sales_upserted")
-    return wh.store.read("silver", "sales_upserted")
+    return wh.store.read("silver", "sales_upserted").drop(*deltas.CHANGE_PLACE)
 
 
 def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,13 +86,13 @@ def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFram
     wh = Warehouse(spark, source_dir)
     if not wh.store.exists("silver", "customers_merged"):
         wh.store.write(wh.silver_customers.select(
-            *deltas.CUSTOMER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("updated_at")),
+            *deltas.CUSTOMER_COLUMNS, *_never_changed("updated_at")),
             "silver", "customers_merged")
     target = wh.store.read("silver", "customers_merged")
     valid, _ = deltas.customer_deltas(wh.sources.landing_lines())
     merged = deltas.merge_customers(target, valid)
     wh.store.write(merged, "silver", "customers_merged")
-    return wh.store.read("silver", "customers_merged")
+    return wh.store.read("silver", "customers_merged").drop(*deltas.CHANGE_PLACE)
 
 
 def run_customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

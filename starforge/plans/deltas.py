@@ -30,6 +30,9 @@ SALES_COLUMNS = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "s
 CUSTOMER_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
                     "cst_marital_status", "cst_gndr", "cst_create_date"]
 
+# Where in its delivery a merged row came from; NULL for rows never changed.
+CHANGE_PLACE = ["last_line_no", "last_file_name"]
+
 # Mark of the first batch of an incrementally built table (sorts before any time).
 INITIAL_MARK = "00000000T000000000000"
 
@@ -102,40 +105,44 @@ def latest_change_per_key(changes: DataFrame, keys: list[str], order: list[str],
             .select("_w.*"))
 
 
+def _merge_latest(target: DataFrame, changes: DataFrame, keys: list[str], columns: list[str], time: str) -> DataFrame:
+    """Target rows never changed, and the latest change of each other key.
+
+    Changed rows of the target keep their delivery time, line and file and
+    compete with the new changes, so the order in which deliveries are
+    applied does not matter.
+    """
+    place = [time, *CHANGE_PLACE]
+    arrived = changes.select(*columns, F.col("delivered_at").alias(time), F.col("line_no").alias("last_line_no"),
+                             F.col("file_name").alias("last_file_name"))
+    known = arrived.unionByName(target.where(F.col(time).isNotNull()).select(*columns, *place))
+    winners = latest_change_per_key(known, keys, place, columns + place)
+    untouched = target.where(F.col(time).isNull()).join(winners.select(*keys), keys, "left_anti")
+    return untouched.select(*columns, *place).unionByName(winners)
+
+
 def upsert_sales(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace target lines by the latest change per (order, product); others stay.
 
-    Target rows carry ``last_delivered_at`` (NULL for lines never changed).
-    Changes with a NULL key part are dropped; the winner is the latest
-    delivery, then the highest line number (file name breaks exact ties).
+    Target rows carry ``last_delivered_at`` and ``CHANGE_PLACE`` (NULL for
+    lines never changed). Changes with a NULL key part are dropped; the winner
+    is the latest delivery, then the highest line number (file name breaks
+    exact ties).
     """
-    keys = ["sls_ord_num", "sls_prd_key"]
     usable = changes.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    winners = latest_change_per_key(
-        usable, keys, ["delivered_at", "line_no", "file_name"],
-        SALES_COLUMNS + ["delivered_at"]).withColumnRenamed("delivered_at", "last_delivered_at")
-    changed_keys = winners.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    kept = target.join(changed_keys, (target["sls_ord_num"] == changed_keys["_sls_ord_num"])
-                       & (target["sls_prd_key"] == changed_keys["_sls_prd_key"]), "left_anti")
-    return kept.select(*SALES_COLUMNS, "last_delivered_at").unionByName(
-        winners.select(*SALES_COLUMNS, "last_delivered_at"))
+    return _merge_latest(target, usable, ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS, "last_delivered_at")
 
 
 def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite customers by their latest delivered change (no history kept).
 
-    ``target`` has the silver customer columns plus ``updated_at``; changes
-    are cleaned by the silver rules. One row per customer id of either side.
+    ``target`` has the silver customer columns plus ``updated_at`` and
+    ``CHANGE_PLACE``; changes are cleaned by the silver rules. One row per
+    customer id of either side.
     """
     usable = changes.filter(F.col("cst_id").isNotNull()).select(
         *clean_customer_columns(), "cst_create_date", "delivered_at", "line_no", "file_name")
-    winners = latest_change_per_key(
-        usable, ["cst_id"], ["delivered_at", "line_no", "file_name"],
-        CUSTOMER_COLUMNS + ["delivered_at"]).withColumnRenamed("delivered_at", "updated_at")
-    ids = winners.select(F.col("cst_id").alias("_id"))
-    kept = target.join(ids, target["cst_id"] == ids["_id"], "left_anti")
-    return kept.select(*CUSTOMER_COLUMNS, "updated_at").unionByName(
-        winners.select(*CUSTOMER_COLUMNS, "updated_at"))
+    return _merge_latest(target, usable, ["cst_id"], CUSTOMER_COLUMNS, "updated_at")
 
 
 # -- customer history ---------------------------------------------------------

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.cleansing import UNKNOWN
-from starforge.operators.joins import broadcast_if_small
 from starforge.operators.ordering import assign_dense_key
 from starforge.plans.silver import SILVER_CTES
 
@@ -59,7 +58,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     The category lookup is broadcast only after a bounded row-count check.
     """
     current = products.filter(F.col("prd_end_dt").isNull())
-    cats = broadcast_if_small(categories.select("id", "cat", "sub_cat", "maintenance"))
+    cats = categories.select("id", "cat", "sub_cat", "maintenance")
     joined = current.join(cats, current["cat_id"] == cats["id"], "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.operators.ordering import global_rank, neighbor_values, rank_within
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.silver import as_of_date
+from starforge.session import checkpointed
 
 
 def _sum0(c: str):
@@ -60,10 +61,10 @@ def agg_products(flat: DataFrame) -> DataFrame:
                 _sum0("sales_amount").alias("revenue"),
                 _sum0("quantity").alias("quantity"),
                 F.count_distinct("customer_key").cast("long").alias("buyer_count"),
-                F.sum(margin_line).cast("long").alias("margin")))
-    ranked = rank_within(per, ["category"], [("revenue", "desc")], "category_rank")
+                F.coalesce(F.sum(margin_line), F.lit(0)).cast("long").alias("margin")))
+    ranked = rank_within(checkpointed(per), ["category"], [("revenue", "desc")], "category_rank")
     return ranked.select("product_key", "product_number", "category", "revenue", "quantity",
-                         "buyer_count", "margin", "category_rank")
+                         "buyer_count", "margin", F.col("category_rank").cast("int").alias("category_rank"))
 
 
 def agg_sales_monthly(flat: DataFrame) -> DataFrame:
@@ -99,13 +100,11 @@ def customer_revenue(flat: DataFrame) -> DataFrame:
 def top_customers_by_revenue(flat: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue customers, ties at the boundary included.
 
-    The k-th revenue comes from a distributed top-k (per-partition heaps, then
-    a merge of k rows per partition); everything at or above it is ranked.
+    Each partition is cut to its own top ranks before the few rows left meet
+    in one window.
     """
-    per = customer_revenue(flat)
-    cutoff = per.orderBy(F.col("revenue").desc()).limit(k).agg(F.min("revenue").alias("_cut"))
-    top = per.join(F.broadcast(cutoff), F.col("revenue") >= F.col("_cut")).drop("_cut")
-    ranked = global_rank(top, [("revenue", "desc")], "revenue_rank")
+    rank = F.rank().over(Window.orderBy(F.desc("revenue")))
+    ranked = customer_revenue(flat).withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= k)
     return ranked.select("customer_key", "customer_number", "country", "revenue",
                          "revenue_rank")
 
@@ -129,14 +128,14 @@ def customer_rfm_scores(flat: DataFrame, as_of: dt.datetime) -> DataFrame:
     Counting strictly smaller (or, for recency, strictly larger) values is a
     rank over all customers, done with the distributed rank operator.
     """
-    values = rfm_values(flat, as_of)
+    values = checkpointed(rfm_values(flat, as_of))
     n = values.agg(F.count(F.lit(1)).alias("_n"))
     ranked = global_rank(values, [("frequency", "asc")], "_f")
     ranked = global_rank(ranked, [("monetary", "asc")], "_m")
     ranked = global_rank(ranked, [("recency_days", "desc")], "_r")
 
     def score(rank_col: str):
-        return (F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n")) + 1).cast("int")
+        return (F.floor(F.lit(5).cast("long") * (F.col(rank_col) - 1) / F.col("_n")) + 1).cast("int")
 
     # N is a single-row aggregate; it is attached to every customer by a
     # broadcast join on a constant key.
@@ -329,12 +328,12 @@ def product_pairs_in_orders(sales: DataFrame, min_orders: int = 3,
             .filter(F.col("order_count") >= min_orders))
 
 
-def approx_distinct_buyers_per_product(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per product (relative std. error ``rsd``)."""
+def approx_distinct_buyers_per_product(fact: DataFrame) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct buyers per product, exact for small groups."""
     return (fact.filter(F.col("product_key").isNotNull())
             .groupBy("product_key")
-            .agg(F.approx_count_distinct("customer_key", rsd).cast("double")
-                 .alias("buyers_estimate")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key")), F.lit(0))
+                 .cast("double").alias("buyers_estimate")))
 
 
 def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -70,9 +70,9 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     The validity window runs on the full raw key, before the key is split,
     so the same product number under two categories stays two histories.
     """
-    dated = truncate_to_date(bronze, ["prd_start_dt"])
-    closed = close_validity_intervals(
-        dated, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
+    ordered = close_validity_intervals(
+        bronze, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
+    closed = truncate_to_date(ordered, ["prd_start_dt"])
     split = derive_product_number(derive_category_id(closed, "prd_key"), "prd_key", "prd_key")
     clean = map_codes(fill_missing(split, {"prd_cost": 0}), "prd_line", C.PRODUCT_LINE_CODES)
     return clean.select(

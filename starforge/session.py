@@ -7,7 +7,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The run date the published jobs use unless a caller passes another one.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -57,17 +57,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Root folder of the warehouse tables.
 
     ``spark.starforge.warehouse.dir`` wins when set; otherwise the tables go
-    under the checkpoint folder. Each source folder gets its own warehouse so
+    under the folder in ``spark.checkpoint.dir`` itself, not in the session's
+    own part of it, so a later session finds them again. Each source folder gets its own warehouse so
     that stateful jobs (high-water marks, stream checkpoints) never mix
     deliveries from different sources.
     """
     base = spark.conf.get("spark.starforge.warehouse.dir", None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/warehouse"
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = shared.rstrip("/") + "/warehouse"
     if source_dir is None:
         return base
     norm = os.path.normpath(source_dir)

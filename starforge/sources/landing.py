@@ -20,12 +20,13 @@ SALES_NUMBERS = [("sls_cust_id", "bigint"), ("sls_order_dt", "int"), ("sls_ship_
                  ("sls_due_dt", "int"), ("sls_sales", "int"), ("sls_quantity", "int"),
                  ("sls_price", "int")]
 CUSTOMER_TEXT = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+MAX_INT = 2**31 - 1
 DELIVERY = ["file_name", "delivered_at", "line_no"]
 QUARANTINE_COLUMNS = ["file_name", "delivered_at", "line_no", "line", "reason"]
 
 
 def drop_one_trailing_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _empty_as_null(c: Column) -> Column:
@@ -38,7 +39,7 @@ def _integer_field(c: Column, sql_type: str, signed: bool = True) -> tuple[Colum
     The pattern forbids spaces and signs other than a leading minus; the
     try-cast rejects values outside the type's range.
     """
-    pattern = r"^-?[0-9]+$" if signed else r"^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if signed else r"^[0-9]+\z"
     value = c.try_cast(sql_type)
     ok = (c == "") | (c.rlike(pattern) & value.isNotNull())
     return F.when(c != "", value), ok
@@ -54,7 +55,7 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Blank lines (empty after dropping one trailing CR) are skipped. A valid
     line has exactly nine fields and fields 3-9 empty or integers that fit
-    (bigint for the customer id, int otherwise).
+    (bigint for the customer id, int otherwise), as does quantity times price.
     """
     text = drop_one_trailing_cr(F.col("line"))
     data = (delivery_lines(lines, SALES_PREFIX)
@@ -69,6 +70,8 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                                                  F.size("_f").cast("string")))
     for ok, label in checks:
         reason = reason.when(~ok, F.lit(label))
+    amount = F.col("_f")[7].try_cast("bigint") * F.abs(F.col("_f")[8].try_cast("bigint"))
+    reason = reason.when(F.abs(amount) > MAX_INT, F.lit("amount out of range"))
     staged = data.select(
         *DELIVERY, "line",
         _empty_as_null(F.col("_f")[0]).alias("sls_ord_num"),

@@ -27,10 +27,10 @@ def _frame(spark, n=400, seed=7):
     return spark.createDataFrame(rows, "g string, x int, y int")
 
 
-@pytest.mark.parametrize("buckets, limit", [(1, 0), (3, 0), (16, 0), (None, 10_000)])
-def test_dense_key_is_row_number(spark, buckets, limit):
+@pytest.mark.parametrize("buckets", [1, 3, 16, None])
+def test_dense_key_is_row_number(spark, buckets):
     df = _frame(spark)
-    keyed = assign_dense_key(df, ["g", "x", "y"], "k", buckets=buckets, window_limit=limit)
+    keyed = assign_dense_key(df, ["g", "x", "y"], "k", buckets=buckets)
     got = sorted(((r.k, r.g, r.x, r.y) for r in keyed.collect()), key=_key)
     assert [k for k, *_ in got] == list(range(1, df.count() + 1))
     w = Window.orderBy(F.col("g").asc_nulls_first(), F.col("x").asc_nulls_first(),
@@ -40,22 +40,20 @@ def test_dense_key_is_row_number(spark, buckets, limit):
     assert got == want
 
 
-@pytest.mark.parametrize("buckets, limit", [(1, 0), (5, 0), (None, 10_000)])
-def test_global_rank_is_sql_rank(spark, buckets, limit):
+@pytest.mark.parametrize("buckets", [1, 5, None])
+def test_global_rank_is_sql_rank(spark, buckets):
     df = _frame(spark)
     got = sorted((tuple(r) for r in global_rank(df, [("x", "desc"), ("y", "asc")], "r",
-                                                buckets=buckets, window_limit=limit).collect()),
+                                                buckets=buckets).collect()),
                  key=_key)
     w = Window.orderBy(F.col("x").desc_nulls_last(), F.col("y").asc_nulls_first())
     want = sorted((tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect()), key=_key)
     assert got == want
 
 
-@pytest.mark.parametrize("limit", [0, 100, 10_000])
-def test_rank_within_groups_is_sql_rank(spark, limit):
+def test_rank_within_groups_is_sql_rank(spark):
     df = _frame(spark)
-    got = sorted((tuple(r) for r in rank_within(df, ["g"], [("x", "desc")], "r", buckets=4,
-                                                window_limit=limit).collect()), key=_key)
+    got = sorted((tuple(r) for r in rank_within(df, ["g"], [("x", "desc")], "r", buckets=4).collect()), key=_key)
     w = Window.partitionBy("g").orderBy(F.col("x").desc_nulls_last())
     want = sorted((tuple(r) for r in df.withColumn("r", F.rank().over(w)).collect()), key=_key)
     assert got == want
@@ -64,30 +62,27 @@ def test_rank_within_groups_is_sql_rank(spark, limit):
 def test_empty_frame(spark):
     df = spark.createDataFrame([], "g string, x int")
     assert assign_dense_key(df, ["g", "x"], "k").count() == 0
-    assert assign_dense_key(df, ["g", "x"], "k", window_limit=0).count() == 0
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_number_within_and_neighbors_match_windows(spark, limit):
+def test_number_within_and_neighbors_match_windows(spark):
     from starforge.operators.ordering import neighbor_values, number_within
 
     df = _frame(spark).dropDuplicates()
     order = [("x", "asc"), ("y", "desc")]
     w = Window.partitionBy("g").orderBy(F.col("x").asc_nulls_first(), F.col("y").desc_nulls_last())
-    numbered = number_within(df, ["g"], order, "n", buckets=4, window_limit=limit)
+    numbered = number_within(df, ["g"], order, "n", buckets=4)
     want = df.withColumn("n", F.row_number().over(w))
     assert sorted(map(tuple, numbered.collect()), key=_key) == sorted(
         map(tuple, want.collect()), key=_key)
 
-    got = neighbor_values(df, ["g"], order, ["x", "y"], -1, "p_", number="n", buckets=3,
-                          window_limit=limit)
+    got = neighbor_values(df, ["g"], order, ["x", "y"], -1, "p_", number="n", buckets=3)
     want = df.select("g", "x", "y", F.row_number().over(w).alias("n"),
                      F.lag("x").over(w).alias("p_x"), F.lag("y").over(w).alias("p_y"))
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=_key) == sorted(
         map(tuple, want.collect()), key=_key)
 
     nxt = neighbor_values(df, [], [("g", "asc"), ("x", "asc"), ("y", "asc")], ["x"], 1, "n_",
-                          number="n", buckets=5, window_limit=limit)
+                          number="n", buckets=5)
     w_all = Window.orderBy(F.col("g").asc_nulls_first(), F.col("x").asc_nulls_first(),
                            F.col("y").asc_nulls_first())
     want = df.select("g", "x", "y", F.row_number().over(w_all).alias("n"),

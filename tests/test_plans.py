@@ -41,21 +41,11 @@ def test_fact_plan_stays_in_the_jvm(spark, data_root):
         assert python_node not in plan
 
 
-def test_size_check_picks_buckets_for_large_groups(spark):
-    from starforge.operators.ordering import fits_one_task
-
-    hot = spark.range(50).selectExpr("id % 2 AS g", "id AS x")
-    assert fits_one_task(hot, ["g"], 25)
-    assert not fits_one_task(hot, ["g"], 24)
-    assert not fits_one_task(hot, [], 49)
-    assert fits_one_task(hot, [], 50)
-
-
 def test_bucketed_keys_use_no_full_single_partition_window(spark):
     from starforge.operators.ordering import assign_dense_key
 
     df = spark.range(200).selectExpr("id % 7 AS g", "id AS x")
-    plan = _plan(assign_dense_key(df, ["g", "x"], "k", buckets=4, window_limit=0))
+    plan = _plan(assign_dense_key(df, ["g", "x"], "k", buckets=4))
     # the only single-partition exchange carries the per-bucket totals
     assert plan.count("SinglePartition") == 1
     assert "hashpartitioning(_bucket" in plan
