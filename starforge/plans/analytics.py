@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from starforge.plans.reports import rfm_values
 from starforge.session import checkpointed
 
+# Two years show each calendar month twice.
+SEASONAL_MONTHS = 24
+
 
 def customer_segments(flat: DataFrame, as_of: dt.datetime, k: int = 4,
                       seed: int = 42) -> DataFrame:
@@ -79,9 +82,8 @@ def forecast_monthly(history: DataFrame, horizon: int = 6,
 
     The trend is ordinary least squares of revenue on the month number. The
     seasonal index of a calendar month is the mean ratio of revenue to trend
-    in that month, normalized to average 1 and drawn towards 1 as long as the
-    history is short: after n months it counts n² / (n² + 12²). Forecasts are not
-    negative.
+    in that month, normalized to average 1. It counts in proportion to the
+    months seen, fully from ``SEASONAL_MONTHS`` on. Forecasts are not negative.
     """
     sums = history.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("revenue").alias("sy"),
@@ -103,7 +105,7 @@ def forecast_monthly(history: DataFrame, horizon: int = 6,
     norm = ratios.groupBy(group).agg(F.avg("_ratio").alias("_mean_ratio"))
     seasonal = (_join_on(ratios, norm, [group])
                 .select(group, "moy",
-                        F.when(F.col("_mean_ratio") > 0, 1 + F.col("n") * F.col("n") / (F.col("n") * F.col("n") + 144)
+                        F.when(F.col("_mean_ratio") > 0, 1 + F.least(F.lit(1.0), F.col("n") / SEASONAL_MONTHS)
                                * (F.col("_ratio") / F.col("_mean_ratio") - 1)).otherwise(F.lit(1.0))
                         .alias("seasonal_index")))
     future = fit.select(

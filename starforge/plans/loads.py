@@ -281,9 +281,9 @@ def init_warehouse(store: TableStore) -> DataFrame:
         store.ensure_namespace(layer)
     for layer, layout in (("bronze", schemas.BRONZE), ("silver", schemas.SILVER)):
         for name in schemas.BRONZE_ORDER:
-            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
             empty = spark.createDataFrame([], layout[name])
-            result = TableStore(spark, store.root).write(empty, layer, name)
+            result = store.write(empty, layer, name)
+            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
             spark.sql(f"CREATE TABLE `{layer}`.`{name}` ({schemas.ddl(layout[name])}) "
                       f"USING parquet LOCATION '{result.path}'")
             created.append((layer, name, len(layout[name].fields)))
