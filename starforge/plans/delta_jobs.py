@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.plans import deltas
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.landing import CUSTOMER_TEXT, delivery_report, text_too_wide
+from starforge.sources.conform import retype_column
+from starforge.sources.landing import CUSTOMER_TEXT, delivery_report, late_delivery_alerts, text_too_wide
+from starforge.sources.tables import read_table
 
 
 def delivery_counts(valid: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -52,6 +54,11 @@ def run_delta_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame
     return delivery_report(Warehouse(spark, source_dir).sources.landing_lines())
 
 
+def run_late_delivery_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delta files that arrived too late, per file kind and day of arrival."""
+    return late_delivery_alerts(run_delta_delivery_report(spark, source_dir))
+
+
 def run_incremental_append_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append newly delivered sales past the stored mark to the incremental sales table."""
     wh = Warehouse(spark, source_dir)
@@ -101,3 +108,21 @@ def run_customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_customer_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return deltas.customer_changes(Warehouse(spark, source_dir).bronze("crm_cust_info"))
+
+
+def run_product_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a product stayed listed with unchanged attributes."""
+    return deltas.product_history(read_table(spark, source_dir, "crm_prd_extracts"))
+
+
+def run_retype_customer_create_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw customers, then turn the create date of the stored table into a date.
+
+    The new type comes with a new version of the table: until it is complete,
+    readers keep the old one.
+    """
+    wh = Warehouse(spark, source_dir)
+    wh.store.write(wh.bronze("crm_cust_info"), "bronze", "crm_cust_info")
+    wh.store.write(retype_column(wh.store.read("bronze", "crm_cust_info"), "cst_create_date", "date"),
+                   "bronze", "crm_cust_info")
+    return spark.table("bronze.crm_cust_info")

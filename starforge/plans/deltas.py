@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import cleansing as C
 from starforge.operators.history import change_feed, change_periods
-from starforge.plans.silver import CUSTOMER_ATTRS, SILVER_CTES, clean_sales
+from starforge.plans.silver import CUSTOMER_ATTRS, SILVER_CTES, clean_products, clean_sales
 from starforge.sources.landing import (
     CUSTOMER_TEXT,
     parse_customer_lines,
@@ -145,6 +145,31 @@ def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:
     return _merge_latest(target, usable, ["cst_id"], CUSTOMER_COLUMNS, "updated_at")
 
 
+# -- product history ----------------------------------------------------------
+def product_history(extracts: DataFrame) -> DataFrame:
+    """Type 2 history over repeated complete extracts of the product table.
+
+    One row per run of consecutive extracts that list a product with equal
+    attributes, so a product that is missing from an extract ends its period. Of several rows in
+    one extract the latest start counts, then the highest row id. A product has at most one row per
+    extract by then, so its window is as short as the list of extracts.
+    """
+    attributes = ["prd_nm", "prd_cost", "prd_line", "prd_start_dt"]
+    in_time = Window.orderBy("extracted_at")
+    times = extracts.select("extracted_at").distinct().select(
+        "extracted_at", F.row_number().over(in_time).alias("n"), F.lead("extracted_at").over(in_time).alias("next_at"))
+    rows = clean_products(extracts.where("prd_key IS NOT NULL").withColumn("started", F.col("prd_start_dt")))
+    listed = rows.groupBy("extracted_at", "cat_id", "prd_key").agg(F.max_by(
+        F.struct(*attributes), F.struct("started", "prd_id", "prd_nm", "prd_cost", "prd_line")).alias("row"))
+    product = Window.partitionBy("cat_id", "prd_key").orderBy("n")
+    goes_on = (F.lag("n").over(product) == F.col("n") - 1) & F.lag("row").over(product).eqNullSafe(F.col("row"))
+    runs = listed.join(times, "extracted_at").withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int")) \
+        .withColumn("run", F.sum("begins").over(product))
+    return runs.groupBy("cat_id", "prd_key", "run").agg(
+        F.first("row").alias("row"), F.min("extracted_at").alias("valid_from"), F.max_by("next_at", "n").alias("valid_to")) \
+        .select("cat_id", "prd_key", "row.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 # -- customer history ---------------------------------------------------------
 def customer_history(bronze_customers: DataFrame) -> DataFrame:
     """Type 2 history of cleaned customer attributes, one row per unchanged period.

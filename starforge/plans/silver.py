@@ -64,6 +64,13 @@ def silver_customers(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
         as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
+def clean_products(bronze: DataFrame) -> DataFrame:
+    """Product rows with the key split, the cost defaulted, the line decoded and the start as a date."""
+    dated = truncate_to_date(bronze, ["prd_start_dt"])
+    split = derive_product_number(derive_category_id(dated, "prd_key"), "prd_key", "prd_key")
+    return map_codes(fill_missing(split, {"prd_cost": 0}), "prd_line", C.PRODUCT_LINE_CODES)
+
+
 def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every product version, key split, cost defaulted, line decoded, end date recomputed.
 
@@ -72,9 +79,7 @@ def silver_products(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     ordered = close_validity_intervals(
         bronze, ["prd_key"], "prd_start_dt", ["prd_id"], "prd_end_dt")
-    closed = truncate_to_date(ordered, ["prd_start_dt"])
-    split = derive_product_number(derive_category_id(closed, "prd_key"), "prd_key", "prd_key")
-    clean = map_codes(fill_missing(split, {"prd_cost": 0}), "prd_line", C.PRODUCT_LINE_CODES)
+    clean = clean_products(ordered)
     return clean.select(
         F.col("prd_id").cast("long").alias("prd_id"), "cat_id", "prd_key", "prd_nm",
         F.col("prd_cost").cast("int").alias("prd_cost"), "prd_line", "prd_start_dt",

@@ -149,6 +149,27 @@ def delivery_report(lines: DataFrame) -> DataFrame:
         F.col("blank_lines").cast("long").alias("blank_lines"))
 
 
+# Hours after its business date that a delivery may arrive: sales files come
+# daily, customer files weekly and named by the first day of their week.
+ALLOWED_LAG_HOURS = {"sales": 72, "customers": 176}
+
+
+def late_delivery_alerts(report: DataFrame, allowed: dict[str, int] | None = None) -> DataFrame:
+    """Kinds and days of arrival with deliveries later than their kind allows.
+
+    ``report`` comes from ``delivery_report``. Repeat deliveries count like
+    first ones; a lag equal to the limit is not late.
+    """
+    limit = F.lit(None).cast("long")
+    for kind, hours in (allowed or ALLOWED_LAG_HOURS).items():
+        limit = F.when(F.col("kind") == kind, hours).otherwise(limit)
+    late = F.coalesce(F.col("lag_hours") > limit, F.lit(False))
+    return report.groupBy("kind", F.to_date("delivered_at").alias("delivery_date")).agg(
+        F.count("*").alias("deliveries"), F.count_if(late).alias("late_deliveries"),
+        F.count_distinct(F.when(late, F.col("file_name"))).alias("late_files"),
+        F.max("lag_hours").alias("max_lag_hours")).where("late_deliveries > 0")
+
+
 # DuckDB twin of ``delivery_report`` over the raw landing lines.
 DELTA_DELIVERY_REPORT_SQL = f"""
 SELECT file_name, delivered_at, kind, business_date,

@@ -168,7 +168,11 @@ class TableStore:
 
     def _register(self, layer: str, name: str, path: str) -> None:
         self.ensure_namespace(layer)
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+        known = self.spark.catalog.tableExists(f"{layer}.{name}")
+        if known and self.spark.table(f"{layer}.{name}").dtypes != self.spark.read.parquet(path).dtypes:
+            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")  # the entry only: its files lie at a location of their own
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE `{layer}`.`{name}`")
         else:
