@@ -113,7 +113,7 @@ class TableStore:
         if check is not None:
             check(values)
             self._fs.rename(target, final)
-        self._register(layer, name, final)
+        self._register(layer, name, final, df.dtypes)
         return WriteResult(layer, name, final, rows, int(time.monotonic() - started))
 
     def current_path(self, layer: str, name: str) -> str | None:
@@ -166,10 +166,10 @@ class TableStore:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
 
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def _register(self, layer: str, name: str, path: str, dtypes: list[tuple[str, str]]) -> None:
         self.ensure_namespace(layer)
         known = self.spark.catalog.tableExists(f"{layer}.{name}")
-        if known and self.spark.table(f"{layer}.{name}").dtypes != self.spark.read.parquet(path).dtypes:
+        if known and self.spark.table(f"{layer}.{name}").dtypes != dtypes:
             self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")  # the entry only: its files lie at a location of their own
             known = False
         if known:
