@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Every window of words belongs to the rarest-hashed short run of words in it,
-its anchor. Equal windows have equal anchors, so anchors deal the corpus into
+Every window of words belongs to the short run of words in it with the least
+hash, its anchor. Equal windows have equal anchors, so anchors deal the corpus into
 shards that can be searched apart: only passages around a repeated anchor
 travel, and each shard's suffix automaton tells which spans of them recur.
 """
