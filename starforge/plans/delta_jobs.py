@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans import deltas
+from starforge.plans.gold import FACT_SALES_SQL
+from starforge.plans.publication import publish_gold
+from starforge.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_SALES_SQL
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.conform import retype_column
 from starforge.sources.landing import CUSTOMER_TEXT, delivery_report, late_delivery_alerts, text_too_wide
@@ -75,9 +78,8 @@ def _never_changed(time: str) -> list:
     return [F.lit(None).cast(kind).alias(name) for name, kind in kinds]
 
 
-def run_upsert_sales_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge sales deltas into the upserted sales table and rewrite it as a new version."""
-    wh = Warehouse(spark, source_dir)
+def _upserted_sales(wh: Warehouse) -> DataFrame:
+    """Merge all delivered sales into the stored sales table; returns the new version."""
     if not wh.store.exists("silver", "sales_upserted"):
         wh.store.write(wh.silver_sales.select(
             *deltas.SALES_COLUMNS, *_never_changed("last_delivered_at")),
@@ -85,12 +87,11 @@ def run_upsert_sales_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     target = wh.store.read("silver", "sales_upserted")
     merged = deltas.upsert_sales(target, deltas.sales_deltas(wh.sources.landing_lines()))
     wh.store.write(merged, "silver", "sales_upserted")
-    return wh.store.read("silver", "sales_upserted").drop(*deltas.CHANGE_PLACE)
+    return wh.store.read("silver", "sales_upserted")
 
 
-def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite customers with their latest delivered change and rewrite the table."""
-    wh = Warehouse(spark, source_dir)
+def _merged_customers(wh: Warehouse) -> DataFrame:
+    """Merge all delivered customers into the stored customer table; returns the new version."""
     if not wh.store.exists("silver", "customers_merged"):
         wh.store.write(wh.silver_customers.select(
             *deltas.CUSTOMER_COLUMNS, *_never_changed("updated_at")),
@@ -99,7 +100,42 @@ def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFram
     valid, _ = deltas.customer_deltas(wh.sources.landing_lines())
     merged = deltas.merge_customers(target, valid)
     wh.store.write(merged, "silver", "customers_merged")
-    return wh.store.read("silver", "customers_merged").drop(*deltas.CHANGE_PLACE)
+    return wh.store.read("silver", "customers_merged")
+
+
+def run_upsert_sales_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge sales deltas into the upserted sales table and rewrite it as a new version."""
+    return _upserted_sales(Warehouse(spark, source_dir)).drop(*deltas.CHANGE_PLACE)
+
+
+def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite customers with their latest delivered change and rewrite the table."""
+    return _merged_customers(Warehouse(spark, source_dir)).drop(*deltas.CHANGE_PLACE)
+
+
+def run_update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly run: carry delivered sales and customers through to the published star schema.
+
+    Unreadable lines are kept in quarantine with their reason. Merging the same
+    deliveries again changes nothing, so a run that stopped is simply repeated;
+    until it ends, readers keep the star schema of the night before.
+    """
+    wh = Warehouse(spark, source_dir)
+    lines = wh.sources.landing_lines()
+    wh.store.write(deltas.parse_sales_lines(lines)[1], "quarantine", "sales_deltas")
+    wh.store.write(deltas.customer_deltas(lines)[1], "quarantine", "customer_deltas")
+    changed = {"crm_sales_details": _upserted_sales(wh), "crm_cust_info": _merged_customers(wh)}
+    silver = {name: changed[name] if name in changed else wh.silver(name) for name in schemas.BRONZE_ORDER}
+    return publish_gold(wh.store, silver)["fact_sales"]
+
+
+def run_reload_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the clean sales table from the first extract, later ones and all deliveries."""
+    wh = Warehouse(spark, source_dir)
+    wh.store.write(deltas.reloaded_sales(
+        wh.bronze("crm_sales_details"), read_table(spark, source_dir, "crm_sales_extracts"),
+        deltas.sales_deltas(wh.sources.landing_lines())), "silver", "sales_reloaded")
+    return wh.store.read("silver", "sales_reloaded")
 
 
 def run_customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,3 +162,8 @@ def run_retype_customer_create_date(spark: SparkSession, source_dir: str) -> Dat
     wh.store.write(retype_column(wh.store.read("bronze", "crm_cust_info"), "cst_create_date", "date"),
                    "bronze", "crm_cust_info")
     return spark.table("bronze.crm_cust_info")
+
+
+# The sales fact over silver sales and customers that hold all deliveries.
+UPDATE_WAREHOUSE_SQL = FACT_SALES_SQL.replace(SILVER_SALES_SQL, deltas.UPSERT_SALES_DELTAS_SQL).replace(
+    f"silver_customers AS ({SILVER_CUSTOMERS_SQL})", f"silver_customers AS ({deltas.MERGE_CUSTOMER_CHANGES_SQL})")

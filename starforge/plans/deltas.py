@@ -133,6 +133,29 @@ def upsert_sales(target: DataFrame, changes: DataFrame) -> DataFrame:
     return _merge_latest(target, usable, ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS, "last_delivered_at")
 
 
+def reloaded_sales(base: DataFrame, extracts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Clean sales after later extracts have re-exported recent orders.
+
+    ``base`` and ``extracts`` hold raw sales lines, ``changes`` cleaned ones.
+    An order found in later extracts takes exactly its lines from the latest of
+    them, so lines cancelled since then disappear. Changes then win by order and
+    product as in ``upsert_sales``, except those delivered before the extract
+    that an order was taken from, which already knew them. ``extracted_at`` and
+    ``last_delivered_at`` tell where a line came from.
+    """
+    listed = extracts.where("sls_ord_num IS NOT NULL")
+    latest = listed.groupBy("sls_ord_num").agg(F.max("extracted_at").alias("extracted_at"))
+    first = base.join(latest, "sls_ord_num", "left_anti").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    taken = listed.join(latest, ["sls_ord_num", "extracted_at"], "left_semi")
+    columns = [*SALES_COLUMNS, "extracted_at"]
+    target = clean_sales(first.select(*columns).unionByName(taken.select(*columns)), lenient_dates=True).withColumns({
+        "last_delivered_at": F.lit(None).cast("timestamp_ntz"), "last_line_no": F.lit(None).cast("int"),
+        "last_file_name": F.lit(None).cast("string")})
+    newer = changes.where("sls_prd_key IS NOT NULL AND sls_ord_num IS NOT NULL").join(latest, "sls_ord_num", "left").where(
+        "extracted_at IS NULL OR delivered_at > extracted_at").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    return _merge_latest(target, newer, ["sls_ord_num", "sls_prd_key"], columns, "last_delivered_at").drop(*CHANGE_PLACE)
+
+
 def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite customers by their latest delivered change (no history kept).
 
@@ -368,3 +391,32 @@ p AS (
                {", ".join(f"{a} ASC NULLS FIRST" for a in CUSTOMER_ATTRS)}))
 {" UNION ALL ".join(f"SELECT cst_id, cst_create_date AS changed_at, '{a}' AS column_name, prev_{a} AS old_value, {a} AS new_value FROM p WHERE pos > 1 AND {a} IS DISTINCT FROM prev_{a}" for a in CUSTOMER_ATTRS)}
 """
+
+RELOAD_SALES_EXTRACTS_SQL = f"""
+WITH latest AS (
+  SELECT sls_ord_num AS o, max(extracted_at) AS taken_at FROM crm_sales_extracts WHERE sls_ord_num IS NOT NULL GROUP BY 1),
+raw_lines AS (
+  SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS extracted_at
+  FROM crm_sales_details s WHERE NOT EXISTS (SELECT 1 FROM latest WHERE o = s.sls_ord_num)
+  UNION ALL
+  SELECT {", ".join(SALES_COLUMNS)}, extracted_at
+  FROM crm_sales_extracts JOIN latest ON o = sls_ord_num AND taken_at = extracted_at),
+{DELTA_SALES_CTES},
+target AS (
+  SELECT sls_ord_num, sls_prd_key, sls_cust_id, {_lenient_date_sql('sls_order_dt')} AS sls_order_dt,
+         {_lenient_date_sql('sls_ship_dt')} AS sls_ship_dt, {_lenient_date_sql('sls_due_dt')} AS sls_due_dt,
+         CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
+              THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales, sls_quantity,
+         CASE WHEN sls_price IS NULL OR sls_price <= 0
+              THEN CAST(sls_sales // NULLIF(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price, extracted_at
+  FROM raw_lines),
+winners AS (
+  SELECT * FROM sales_clean LEFT JOIN latest ON o = sls_ord_num
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL AND (taken_at IS NULL OR delivered_at > taken_at)
+  QUALIFY row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key
+                             ORDER BY delivered_at DESC, line_no DESC, file_name DESC) = 1)
+SELECT *, CAST(NULL AS TIMESTAMP) AS last_delivered_at FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.sls_ord_num = t.sls_ord_num AND w.sls_prd_key = t.sls_prd_key)
+UNION ALL
+SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS TIMESTAMP), delivered_at FROM winners
+"""

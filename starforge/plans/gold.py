@@ -53,10 +53,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame,
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions with category names (before keys).
-
-    The category lookup is broadcast only after a bounded row-count check.
-    """
+    """Current product versions with category names (before keys)."""
     current = products.filter(F.col("prd_end_dt").isNull())
     cats = categories.select("id", "cat", "sub_cat", "maintenance")
     joined = current.join(cats, current["cat_id"] == cats["id"], "left")

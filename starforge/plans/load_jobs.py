@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import loads
+from starforge.plans.publication import gold_catalogue, publish_gold
 from starforge.plans.warehouse import Warehouse
 from starforge.schemas import BRONZE_ORDER
 
@@ -18,6 +19,13 @@ def run_load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.silver_summary(spark, run)
 
 
+def run_load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both dimensions and the sales fact, then describe what a new session reads by name."""
+    wh = Warehouse(spark, source_dir)
+    publish_gold(wh.store, {name: wh.silver(name) for name in BRONZE_ORDER})
+    return gold_catalogue(spark)
+
+
 def run_init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the layer namespaces and empty typed bronze and silver tables."""
     wh = Warehouse(spark, source_dir)

@@ -1,4 +1,4 @@
-"""Layer loads: CSV extracts to bronze, bronze to silver, gold publication, audit.
+"""Layer loads: CSV extracts to bronze, bronze to silver, the whole refresh, audit.
 
 Each table is one independent Spark job that writes a new committed version
 (full refresh), so reruns give the same tables and a failed table keeps its
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import schemas
-from starforge.plans import checks, gold, silver
+from starforge.plans import checks, silver
+from starforge.plans.publication import publish_gold
 from starforge.plans.silver import as_of_timestamp
 from starforge.sources.conform import conform_schema, width_guard
 from starforge.sources.landing import lenient_date
@@ -196,33 +197,7 @@ def store_scorecard(store: TableStore, card: DataFrame, as_of: dt.datetime) -> D
     return store.read("audit", "quality_scorecard").where(F.col("as_of") == mark).drop("as_of")
 
 
-# -- gold ---------------------------------------------------------------------
-def publish_gold(store: TableStore, silver_frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the dimensions, then the fact from the written dimensions; register views.
-
-    Materializing gold once means the keys are computed once and every
-    reader of the fact and the dimensions sees the same snapshot.
-    """
-    dims = {
-        "dim_customers": gold.dim_customers(silver_frames["crm_cust_info"],
-                                            silver_frames["erp_cust_az12"],
-                                            silver_frames["erp_loc_a101"]),
-        "dim_products": gold.dim_products(silver_frames["crm_prd_info"],
-                                          silver_frames["erp_px_cat_g1v2"]),
-    }
-    out = {}
-    for name, frame in dims.items():
-        store.write(frame, "gold", name)
-        out[name] = store.read("gold", name)
-    fact = gold.fact_sales(silver_frames["crm_sales_details"], out["dim_products"],
-                           out["dim_customers"])
-    store.write(fact, "gold", "fact_sales")
-    out["fact_sales"] = store.read("gold", "fact_sales")
-    for name, frame in out.items():
-        frame.createOrReplaceTempView(name)
-    return out
-
-
+# -- whole warehouse ----------------------------------------------------------
 class _StoredWarehouse:
     """The frames the checks read, taken from stored silver and gold tables."""
 
@@ -264,8 +239,7 @@ def refresh_warehouse(store: TableStore, sources: dict[str, str], as_of: dt.date
     card = checks.quality_scorecard(
         _StoredWarehouse(store, bronze, silver_frames, gold_frames), as_of)
     store_scorecard(store, card, as_of)
-    counts = [(name, store.spark.read.parquet(store.current_path("gold", name)).count())
-              for name in ("dim_customers", "dim_products", "fact_sales")]
+    counts = [(name, frame.count()) for name, frame in gold_frames.items()]
     return spark.createDataFrame(counts, "object_name string, row_count bigint")
 
 

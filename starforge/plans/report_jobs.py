@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import reports
+from starforge.plans import deltas, order_reports, reports
 from starforge.plans.warehouse import Warehouse
 
 
@@ -82,3 +82,19 @@ def run_approx_distinct_customers_monthly(spark: SparkSession, source_dir: str)
 
 def run_approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_price_quantiles_by_category(Warehouse(spark, source_dir).flat_sales)
+
+
+def run_fact_sales_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return order_reports.fact_sales_as_ordered(
+        wh.silver_sales, wh.silver_products, deltas.customer_history(wh.bronze("crm_cust_info")))
+
+
+def run_revenue_reconciliation_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return order_reports.revenue_reconciliation_monthly(wh.bronze("crm_sales_details"), wh.fact_sales)
+
+
+def run_recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return order_reports.recommend_products(wh.silver_sales, wh.silver_products, wh.silver_customers)

@@ -166,6 +166,10 @@ class TableStore:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
 
+    def attach(self, layer: str, name: str) -> None:
+        """Name the newest committed version of a stored table in the session's catalog."""
+        self._register(layer, name, self.current_path(layer, name), self.read(layer, name).dtypes)
+
     def _register(self, layer: str, name: str, path: str, dtypes: list[tuple[str, str]]) -> None:
         self.ensure_namespace(layer)
         known = self.spark.catalog.tableExists(f"{layer}.{name}")
