@@ -21,9 +21,10 @@ from starforge.llm.words import text_slices
 
 ORDER = 4
 CHAR_BITS = 16
-TRUSTED_DOCUMENTS = 25_000
+FOLDS = 4
 KEPT_SHARE = 0.995
 BLOCK_IDS = 4096
+FILTER_BITS = 24
 
 _U64 = np.uint64
 _START, _OTHER = 2, 0xFFFF
@@ -67,57 +68,87 @@ def _context(gram: Column) -> Column:
 def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Log probability of the last character of each wanted n-gram, given the others.
 
-    ``counts`` has ``gram`` and ``n``; ``wanted`` has distinct values of ``gram``. Orders
+    ``counts`` has ``gram`` and ``n``; ``wanted`` has distinct values of ``gram``. If both
+    also have ``model``, each value of it is a model of its own. Orders
     below the highest count in how many contexts an n-gram appears. Each
     order takes a discount off its counts, which depends on whether a count is
     one, two or more, and passes it on to the next lower order.
     """
+    by = [c for c in counts.columns if c == "model"]
     by_order = {ORDER: counts}
     for k in range(ORDER - 1, 0, -1):
-        by_order[k] = stored(by_order[k + 1].groupBy(_last(F.col("gram"), k).alias("gram")).agg(F.count("*").alias("n")))
+        by_order[k] = stored(by_order[k + 1].groupBy(*by, _last(F.col("gram"), k).alias("gram")).agg(F.count("*").alias("n")))
     wants = {ORDER: wanted}
     for k in range(ORDER - 1, 0, -1):
-        wants[k] = wants[k + 1].select(_last(F.col("gram"), k).alias("gram")).distinct()
+        wants[k] = wants[k + 1].select(*by, _last(F.col("gram"), k).alias("gram")).distinct()
     lower = None
     for k in range(1, ORDER + 1):
         seen = by_order[k]
-        once, twice, thrice, often = (n or 1 for n in seen.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
-        y = once / (once + 2 * twice)
-        cuts = [min(max(d, 0.1), i - 0.1) for i, d in enumerate(
-            (1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * often / thrice), 1)]
-        cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-        contexts = seen.groupBy(_context(F.col("gram")).alias("context")).agg(
+        cut = _discount(seen, by)
+        contexts = seen.groupBy(*by, _context(F.col("gram")).alias("context")).agg(
             F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("passed_on"))
-        own = wants[k].join(seen.select("gram", (F.col("n") - cut).alias("left")), "gram", "left") \
-            .withColumn("context", _context(F.col("gram"))).join(contexts, "context", "left")
+        own = wants[k].join(seen.select(*by, "gram", (F.col("n") - cut).alias("left")), [*by, "gram"], "left") \
+            .withColumn("context", _context(F.col("gram"))).join(contexts, [*by, "context"], "left")
         if lower is None:
             below = F.lit(1.0 / (1 << CHAR_BITS))
         else:
             own = own.withColumn("shorter", _last(F.col("gram"), k - 1)).join(
-                lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
+                lower.select(*by, F.col("gram").alias("shorter"), F.col("p").alias("below")), [*by, "shorter"])
             below = F.col("below")
         p = F.coalesce(F.col("left") / F.col("total"), F.lit(0.0)) + F.coalesce("passed_on", F.lit(1.0)) * below
-        lower = own.select("gram", p.alias("p"))
-    return lower.select("gram", F.log("p").alias("log_p"))
+        lower = own.select(*by, "gram", p.alias("p"))
+    return lower.select(*by, "gram", F.log("p").alias("log_p"))
+
+
+def _discount(seen: DataFrame, by: list[str]) -> Column:
+    """What each count of one order gives up, by how many of its model's counts are one to four."""
+    discount = F.when(F.lit(False), F.lit(0.0))
+    for row in seen.groupBy(*by).agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).collect():
+        once, twice, thrice, often = (n or 1 for n in row[len(by):])
+        y = once / (once + 2 * twice)
+        cuts = [min(max(d, 0.1), i - 0.1) for i, d in enumerate(
+            (1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * often / thrice), 1)]
+        cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+        discount = discount.when(F.col("model") == row["model"] if by else F.lit(True), cut)
+    return discount
+
+
+def _fold(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FOLDS))
 
 
 def perplexities(documents: DataFrame, counts: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and the perplexity per character of every document, null without text."""
-    near = F.floor(F.col("doc_id") / BLOCK_IDS)
+    """``doc_id``, ``lang`` and two perplexities per character of every document, null without text.
+
+    ``counts`` has ``fold``, ``gram`` and ``n``. ``perplexity`` is by the model of all
+    counts, ``unseen`` by that of all folds but the document's own.
+    """
+    near = F.floor(F.col("doc_id") / (BLOCK_IDS * FOLDS)) * FOLDS + _fold(F.col("doc_id"))
     block = F.coalesce(near, -1 - F.pmod(F.xxhash64("text"), F.lit(1000))).alias("block")
     blocks = documents.select(block, "doc_id", "lang", "text")
     asked = stored(blocks.select("block", "text").mapInArrow(_asked, "block long, gram long").distinct())
-    answers = asked.join(stored(probabilities(counts, asked.select("gram").distinct())), "gram").select("block", "gram", "log_p")
+    fold = F.pmod("block", F.lit(FOLDS))
+    everything = F.lit(FOLDS).cast("long")
+    models = stored(counts.withColumn("model", F.explode(F.sequence(F.lit(0).cast("long"), everything))).where("model <> fold")
+                    .groupBy("model", "gram").agg(F.sum("n").alias("n")))
+    wanted = asked.select(F.explode(F.array(everything, fold)).alias("model"), "gram").distinct()
+    by_model = [F.max(F.when(F.col("model") == i, F.col("log_p"))) for i in range(FOLDS + 1)]
+    logs = stored(probabilities(models, wanted).groupBy("gram").agg(F.array(*by_model).alias("logs")))
+    answers = asked.join(logs, "gram").select(
+        "block", "gram", F.col("logs")[FOLDS].alias("log_p"), F.get("logs", fold).alias("log_unseen"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _perplexity, f"doc_id {id_type}, lang string, perplexity double")
+        _perplexity, f"doc_id {id_type}, lang string, perplexity double, unseen double")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [grams(batch["text"], *part)[0] for part in text_slices(batch["text"])]
-        found, n = np.unique(np.concatenate(parts or [np.zeros(0, _U64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            texts = batch["text"].filter(pa.array(folds == fold))
+            found, n = np.unique(np.concatenate([grams(texts, *part)[0] for part in text_slices(texts)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), fold)), pa.array(found.view(np.int64)), pa.array(n)],
+                                             ["fold", "gram", "n"])
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +165,10 @@ def _perplexity(documents: pa.Table, answers: pa.Table) -> pa.Table:
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
     keys = answers["gram"].to_numpy().view(_U64)
     order = np.argsort(keys)
-    keys, logs = keys[order], answers["log_p"].to_numpy()[order]
+    keys, logs = keys[order], [answers[c].to_numpy()[order] for c in ("log_p", "log_unseen")]
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
     slots[_slot(keys)] = np.arange(len(keys))
-    result = np.full(len(texts), np.nan)
+    results = np.full((2, len(texts)), np.nan)
     for begin, end in text_slices(texts):
         codes, text = grams(texts, begin, end)
         if len(codes):
@@ -145,41 +176,56 @@ def _perplexity(documents: pa.Table, answers: pa.Table) -> pa.Table:
             missed = np.flatnonzero(keys[at] != codes)
             at[missed] = np.searchsorted(keys, codes[missed])
             n = np.bincount(text, minlength=end - begin)
-            total = np.bincount(text, logs[at], minlength=end - begin)
-            result[begin:end][n > 0] = np.exp(-total[n > 0] / n[n > 0])
-    return pa.table([documents["doc_id"], documents["lang"], pa.array(result, from_pandas=True)], names=["doc_id", "lang", "perplexity"])
+            for result, log in zip(results, logs):
+                total = np.bincount(text, log[at], minlength=end - begin)
+                result[begin:end][n > 0] = np.exp(-total[n > 0] / n[n > 0])
+    return pa.table([documents["doc_id"], documents["lang"], *(pa.array(r, from_pandas=True) for r in results)],
+                    names=["doc_id", "lang", "perplexity", "unseen"])
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:
     return codes * _U64(0x9E3779B97F4A7C15) >> _U64(64 - _SLOT_BITS)
 
 
-def judged_quality(documents: DataFrame, labels: DataFrame, trusted_documents: int = TRUSTED_DOCUMENTS,
-                   kept_share: float = KEPT_SHARE) -> DataFrame:
+def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that have one of some ids.
+
+    A bitmap of fixed size, whatever the number of ids, drops most of the others
+    before texts are shuffled.
+    """
+    bucket = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 64 - FILTER_BITS).alias("bucket")
+    marks = ids.select(bucket).groupBy(F.shiftright("bucket", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bucket % 64 AS int)))").alias("bits"))
+    likely = documents.select("*", bucket).withColumn("at", F.shiftright("bucket", 6)).join(F.broadcast(marks), "at").where(
+        "(shiftrightunsigned(bits, cast(bucket % 64 AS int)) & 1L) = 1")
+    return likely.select(documents.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+def judged_quality(documents: DataFrame, labels: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Perplexity of every document and whether it reads like trusted text.
 
     Reads ``doc_id``, ``lang`` and ``text`` of the documents and ``doc_id`` and ``quality`` of
-    the labels. The model is trained on at most ``trusted_documents`` documents
-    of quality one, chosen by a hash of their ids; it scores all documents. Returns
+    the labels. The model is trained on all documents of quality one; it scores all documents. Returns
     ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``. A document is kept up to
     the perplexity that ``kept_share`` of the trusted documents in its language
-    stay below; a language without any uses that of all trusted documents. A document
+    stay below; a language without any uses that of all trusted documents. For this, trusted documents
+    are scored by models that have not seen them, since a text looks too good to
+    a model trained on it, the more so in a rare language. A document
     without text has a null perplexity and is not kept. Repeated rows are each returned.
     """
-    sample = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
-    trusted = stored(sample)
-    training = documents.join(F.broadcast(trusted), "doc_id", "left_semi").select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = stored(training.mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    trusted = stored(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct())
+    training = _with_ids(documents.select("doc_id", "text"), trusted).select(
+        _fold(F.col("doc_id")).alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = stored(training.mapInArrow(_counted, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n")))
     scored = stored(perplexities(documents, counts))
-    quantile = F.percentile_approx("perplexity", kept_share, 10_000)
-    known = scored.join(F.broadcast(trusted), "doc_id", "left_semi")
+    quantile = F.percentile_approx("unseen", kept_share, 10_000)
+    known = scored.join(trusted, "doc_id", "left_semi")
     limits = {r.lang: r.threshold for r in known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("threshold")).collect()}
     overall = known.agg(quantile).first()[0]
     threshold = F.lit(overall).cast("double")
     for lang, limit in limits.items():
         threshold = F.when(F.col("lang") == lang, F.lit(limit).cast("double")).otherwise(threshold)
-    return scored.withColumn("threshold", threshold).withColumn(
+    return scored.drop("unseen").withColumn("threshold", threshold).withColumn(
         "kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 

@@ -73,6 +73,20 @@ def test_held_out_accuracy(spark, data_root):
     assert kept[1] >= 0.97 and kept[0] <= 0.5
 
 
+def test_rare_language_is_judged_by_unseen_texts(spark):
+    """Made-up languages of random words: clean texts of a rare one stay, though few trusted texts are in it."""
+    rng = random.Random(3)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(300)]
+             for lang, letters in (("aa", "abcdefgh"), ("zz", "qrstuvwxyz"))}
+    langs = ["aa"] * 300 + ["zz"] * 60
+    rows = [(i, lang, " ".join(rng.choices(words[lang], k=60))) for i, lang in enumerate(langs)]
+    labels = [(i, 1) for i in range(len(rows)) if i < 250 or i >= 340]
+    found = judged_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"),
+                           spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert sum(r.kept for r in found if 300 <= r.doc_id < 340) >= 36
+    assert {r.threshold for r in found if r.lang == "zz"} != {r.threshold for r in found if r.lang == "aa"}
+
+
 def test_odd_rows(spark):
     rows = [(i, "en", "plain words in a plain text", "x") for i in range(20)]
     rows += [(50, "en", "", "x"), (51, "en", None, "x"), (52, None, "plain words", "x"), (None, "en", "plain words", "x"),
