@@ -75,13 +75,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate component: the one with the smallest id.
+    """One row of each near-duplicate component: one with the smallest id, or any if none has an id.
 
-    Rows without an id can't be told apart and all stay.
+    Rows are told apart by a number of their own, so repeated rows and rows without an id count like others.
     """
-    found = near_duplicates(documents, shingle_words, max_bits)
-    return documents.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti") \
-        .select(documents.columns)
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*documents.columns).alias("document")))
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    first = found.select(F.col("doc_id").alias("row"), "component_id").join(rows, "row").groupBy("component_id").agg(
+        F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

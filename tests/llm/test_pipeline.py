@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from starforge.llm.tables import stored
 
 
 def test_stages_take_effect(spark, scratch_dir):
@@ -31,3 +32,14 @@ def test_stages_take_effect(spark, scratch_dir):
     assert all(shared not in of[i].text and of[i].n_chars == len(of[i].text) for i in (22, 23))
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r.doc_id for r in packed} == left[-1]
+
+
+def test_documents_delivered_twice_stay_once(spark, scratch_dir):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(400)], k=80)) for _ in range(12)]
+    rows = [(i if i < 8 else None, t, "en", "src", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[5:], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, "some other words")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, scratch_dir))
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)

@@ -91,7 +91,13 @@ def test_one_document_of_each_group_stays(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = keep_first(documents)
     assert kept.columns == documents.columns
-    assert {(r.doc_id, r.source) for r in kept.collect()} == {(1, "y"), (2, None), (None, "z")}
+    assert sorted((r.doc_id, r.source) for r in kept.collect()) == [(1, "y"), (2, None)]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "words without an id"), (None, "words without an id")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d", "words without an id"]
 
 
 def test_empty_table(spark):
