@@ -7,6 +7,7 @@ text of its own is read like its neighbours.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +22,12 @@ CONTENT_SHARE = 0.8
 
 
 def best_container(blocks: list[Block]) -> tuple[str | None, int]:
-    """Path and score of the innermost container with most of the page's text outside links."""
+    """Path and score of the container that holds the whole article.
+
+    The search starts at the innermost container with most of the page's text outside
+    links, and goes up as long as a container adds article text, such as a title or a
+    lead. Inside an article element all text is; elsewhere, text that is mostly links is not.
+    """
     scores: dict[tuple[int, str], int] = defaultdict(int)
     for block in blocks:
         for container in block.containers:
@@ -29,8 +35,16 @@ def best_container(blocks: list[Block]) -> tuple[str | None, int]:
     total = max(scores.values(), default=0)
     if not total:
         return None, 0
-    (_, path), score = max(((c, s) for c, s in scores.items() if s >= CONTENT_SHARE * total), key=lambda x: x[0][0])
-    return path, score
+    best = max(c for c, s in scores.items() if s >= CONTENT_SHARE * total)
+    around = next(b.containers[:b.containers.index(best)] for b in blocks if best in b.containers)
+    paths = ["", *(path for _, path in around)]
+    articles = [i for i, (above, path) in enumerate(zip(paths, paths[1:])) if re.match(r"/article(\.|$)", path[len(above):])]
+    for i in range(len(around) - 1, -1, -1):
+        added = [b for b in blocks if around[i] in b.containers and best not in b.containers]
+        if not (articles and i >= articles[0]) and 2 * sum(b.link_chars for b in added) > sum(len(b.text) for b in added):
+            break
+        best = around[i]
+    return best[1], scores[best]
 
 
 def text_at(blocks: list[Block], path: str | None) -> str:

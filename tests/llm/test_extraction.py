@@ -35,6 +35,18 @@ def test_short_page_follows_its_host(spark):
     assert {r.page_id: r.text for r in main_text(frame).collect()}[9] == "Short story."
 
 
+def test_title_and_lead_outside_the_body_container(spark):
+    text = "Long story text. " * 20
+    story = f"<h1>Title</h1><p>Lead</p><div class=body><p>{text}</p></div><p><a href=/t>A topic with a long name</a></p>"
+    links = "<div class=box>" + "<a href=/x>Another page to read</a> " * 5 + "</div>"
+    rows = [(1, "http://a.example/", f"<body>{links}<article>{story}</article></body>"),
+            (2, "http://b.example/", f"<body>{links}<div class=page>{story}</div></body>"),
+            (3, "http://c.example/", f"<body><div class=head><h1>Title</h1></div><div class=body><p>{text}</p></div></body>")]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == f"Title\nLead\n{text.strip()}\nA topic with a long name"
+    assert found[3] == f"Title\n{text.strip()}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, "http://b.example/", "plain &amp; text only"), (3, "http://b.example/", "plain &amp; text only"),
             (None, "not a url", "<p>one<p>two</div></p>"), (5, "http://c.example", "<script>never closed <p>x"),
