@@ -25,6 +25,8 @@ INDEPENDENT_TRIGRAMS = 100
 SMOOTHING = 20.0
 DECLARED_SMOOTHING = 5.0
 LEAST_PROBABILITY = 0.5
+# Share of texts expected to be in none of the languages, or in no language at all.
+UNKNOWN_SHARE = 0.001
 
 _CODE = r"^\s*([a-zA-Z]{2})(?:[-_].*)?\s*$"
 
@@ -37,7 +39,9 @@ def identify(texts: DataFrame) -> DataFrame:
     ``probability`` and ``accepted`` in place of columns of those names.
     The languages are the two-letter codes that the texts declare; with none declared,
     no text is accepted. A text without letters or digits, or whose best language
-    stays below a probability of one half, is not accepted.
+    stays below a probability of one half, is not accepted. One of the possibilities is an
+    unknown language, in which all trigrams are equally frequent: it explains foreign and
+    garbled texts better than a language whose texts hardly ever have their trigrams.
 
     The trigram model is trained on all texts by their declared language. Its size is
     bounded by the number of codes and trigram buckets, whatever the corpus.
@@ -85,7 +89,9 @@ def identify(texts: DataFrame) -> DataFrame:
         said = F.when(F.col("declared") == tag, F.array(*map(F.lit, logs))).otherwise(said)
     evidence = F.zip_with(F.zip_with("scores", prior, lambda s, p: s + F.log(p)), said, lambda a, b: a + b)
     best = F.array_max("evidence")
-    probability = 1 / F.aggregate("evidence", F.lit(0.0), lambda a, x: a + F.exp(x - best))
+    unknown = F.least("trigrams", F.lit(INDEPENDENT_TRIGRAMS)) * -float(np.log(1 << BUCKET_BITS)) + float(np.log(UNKNOWN_SHARE)) \
+        - F.when(F.col("declared").isNotNull(), float(np.log(max(1, len(tags))))).otherwise(0.0)
+    probability = 1 / F.aggregate("evidence", F.exp(unknown - best), lambda a, x: a + F.exp(x - best))
     language = F.element_at(F.array(*map(F.lit, names)), F.array_position("evidence", best).cast("int"))
     return found.withColumn("evidence", evidence).select(
         *[F.col("row")[c].alias(c) for c in kept], language.alias("language"), probability.alias("probability"),

@@ -35,6 +35,18 @@ def test_host_and_declaration_decide_unclear_texts(spark):
     assert [found[i] for i in range(200, 205)] == ["en", "de", "de", "de", "en"]
 
 
+def test_foreign_and_garbled_texts_are_rejected(spark, data_root):
+    """The garbled texts are made up for the test."""
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
+    odd = ["Η γρήγορη καφέ αλεπού πηδάει πάνω από το τεμπέλικο σκυλί και τρέχει στο δάσος",
+           "Wczoraj wieczorem poszliśmy do sklepu, żeby kupić chleb, mleko i trochę świeżych warzyw na obiad",
+           "9bFlIkpYt5HfavHYMD5hzcS7hsPRxCcQPDRMQYnrZk0uWm3VxjT8qLgNe2Ba6oKd", "qwrt zxcv bnmp lkjh gfds qwpz xxcv"]
+    rows = [(-1 - i, text, lang, None) for i, (text, lang) in enumerate(zip(odd, (None, None, None, "en")))]
+    found = document_languages(documents.union(spark.createDataFrame(rows, documents.schema))).collect()
+    assert not any(r.accepted for r in found if r.doc_id < 0)
+    assert sum(r.accepted for r in found if r.doc_id >= 0) >= 0.99 * (len(found) - len(odd))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en", "com", "a"), (2, "", None, None, None), (3, "!!! ???", "en", None, None), (4, "words in a text", "en", None, "a"),
             (4, "words in a text", "en", None, "a"), (None, "more words in a text", "not a tag", None, None), (7, "text " * 50_000, "en", None, None)]
