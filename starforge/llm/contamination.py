@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from starforge.llm.tables import read_table
 from starforge.llm.words import Words, mixed, text_slices, words_of
 
-# Words that each mask compares (1) and ignores (0). Any 13 words with at most
-# two replaced ones keep a seed of at least one of these masks.
-MASKS = ("111011001", "110001111", "1111010001")
+# Words that each mask compares (1) and ignores (0). Any 13 words or more of which
+# at most a fifth is replaced keep a seed of at least one of these masks.
+MASKS = ("111011001", "110001111", "1111010001", "10000110111")
 MIN_WORDS = 13
 SIMILARITY = 0.8
 FILTER_BITS = 24

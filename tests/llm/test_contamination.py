@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
 import numpy as np
 
-from starforge.llm.contamination import MIN_WORDS, SIMILARITY, contaminated, longest_overlap, without_leaks
+from starforge.llm.contamination import MASKS, MIN_WORDS, SIMILARITY, contaminated, longest_overlap, without_leaks
 
 
 def plain_leaks(documents, items) -> set:
@@ -59,6 +60,16 @@ def test_leaks_equal_brute_force(spark):
     assert clean == {d for d, _ in documents} - {d for d, _ in expected}
 
 
+def test_every_way_to_replace_words_leaves_a_seed():
+    """Longer passages hold one of 13 to 25 words with at most the same share replaced."""
+    for size in range(MIN_WORDS, 2 * MIN_WORDS):
+        seeds = [sum(1 << at + i for i, used in enumerate(mask) if used == "1")
+                 for mask in MASKS for at in range(size - len(mask) + 1)]
+        for replaced in itertools.combinations(range(size), size // 5):
+            gone = sum(1 << i for i in replaced)
+            assert any(not seed & gone for seed in seeds), (size, replaced)
+
+
 def test_longest_overlap_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(300):
