@@ -47,7 +47,7 @@ def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     Reads ``page_id``, ``url`` and ``fetched_at`` and ignores other columns;
     for ``changes`` see ``validity``. Returns these three with ``blocked``, ``entry`` and ``valid_from``;
     the last two are null for allowed captures. Without an address or a time
-    nothing is listed. Captures equal in all three columns are one capture.
+    nothing is listed. Every row returns, repeated ones too.
 
     The as-of join meets on entry and month. Intervals are repeated for each
     month they touch up to the last capture, so the captures of a large host spread over
@@ -58,12 +58,12 @@ def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     intervals = validity(changes).crossJoin(F.broadcast(last)).where("valid_from <= last_capture").select(
         "entry", "valid_from", "valid_to", F.explode(F.sequence(
             month("valid_from"), month(F.least("valid_to", "last_capture")), F.expr("interval 1 month"))).alias("month"))
-    asked = captures.select("page_id", "url", "fetched_at").distinct().select(
-        "*", month("fetched_at").alias("month"), F.explode_outer(_entries_for(F.col("url"))).alias("entry"))
+    asked = captures.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at").distinct().select(
+        "*", month("fetched_at").alias("month"), F.explode(_entries_for(F.col("url"))).alias("entry"))
     valid = (asked["fetched_at"] >= intervals["valid_from"]) & (
         intervals["valid_to"].isNull() | (asked["fetched_at"] < intervals["valid_to"]))
-    met = asked.join(intervals, (asked["entry"] == intervals["entry"]) & (asked["month"] == intervals["month"]) & valid, "left")
-    best = F.max(F.when(intervals["entry"].isNotNull(), F.struct(
-        F.length(intervals["entry"]).alias("size"), intervals["entry"].alias("entry"), "valid_from"))).alias("best")
-    return met.groupBy("page_id", "url", "fetched_at").agg(best).select(
+    met = asked.join(intervals, (asked["entry"] == intervals["entry"]) & (asked["month"] == intervals["month"]) & valid)
+    best = F.max(F.struct(F.length(intervals["entry"]).alias("size"), intervals["entry"].alias("entry"), "valid_from")).alias("best")
+    listed = met.groupBy("url", "fetched_at").agg(best)
+    return captures.select("page_id", "url", "fetched_at").join(listed, ["url", "fetched_at"], "left").select(
         "page_id", "url", "fetched_at", F.col("best").isNotNull().alias("blocked"), "best.entry", "best.valid_from")

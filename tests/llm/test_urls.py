@@ -46,9 +46,9 @@ def test_captures_equal_a_replay_of_the_list(spark):
 def test_odd_captures(spark):
     changes = spark.createDataFrame([("a.example", START, True)], "entry string, changed_at timestamp, listed boolean")
     rows = [(1, None, START), (2, "http://a.example", None), (3, "", START), (4, "http://a.example", START), (4, "http://a.example", START),
-            (None, "http://A.EXAMPLE:80/x", START)]
+            (None, "http://A.EXAMPLE:80/x", START), (None, None, START), (None, None, START)]
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
     found = sorted((r.page_id or 0, r.blocked) for r in judged_captures(captures, changes).collect())
-    assert found == [(0, True), (1, False), (2, False), (3, False), (4, True)]
+    assert found == [(0, False), (0, False), (0, True), (1, False), (2, False), (3, False), (4, True), (4, True)]
     assert judged_captures(captures.limit(0), changes).count() == 0
     assert not any(r.blocked for r in judged_captures(captures, changes.limit(0)).collect())
