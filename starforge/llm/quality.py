@@ -23,7 +23,7 @@ ORDER = 4
 CHAR_BITS = 16
 FOLDS = 4
 KEPT_SHARE = 0.995
-BLOCK_IDS = 4096
+BLOCK_BYTES = 1 << 22
 FILTER_BITS = 24
 
 _U64 = np.uint64
@@ -113,20 +113,23 @@ def _discount(seen: DataFrame, by: list[str]) -> Column:
     return discount
 
 
-def _fold(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id), F.lit(FOLDS))
+def _fold(text: Column) -> Column:
+    """The part of the corpus that a text belongs to; copies of a text share it."""
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS))
 
 
 def perplexities(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id``, ``lang`` and two perplexities per character of every document, null without text.
 
     ``counts`` has ``fold``, ``gram`` and ``n``. ``perplexity`` is by the model of all
-    counts, ``unseen`` by that of all folds but the document's own.
+    counts, ``unseen`` by that of all folds but the document's own. Texts are scored in blocks of about
+    ``BLOCK_BYTES``, each text once however often it is repeated.
     """
-    near = F.floor(F.col("doc_id") / (BLOCK_IDS * FOLDS)) * FOLDS + _fold(F.col("doc_id"))
-    block = F.coalesce(near, -1 - F.pmod(F.xxhash64("text"), F.lit(1000))).alias("block")
-    blocks = documents.select(block, "doc_id", "lang", "text")
-    asked = stored(blocks.select("block", "text").mapInArrow(_asked, "block long, gram long").distinct())
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = FOLDS * (1 + total // (FOLDS * BLOCK_BYTES))
+    key = F.unhex(F.md5("text")).alias("key")
+    texts = documents.where("text <> ''").select(F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"), key, "text")
+    asked = stored(texts.select("block", "text").mapInArrow(_asked, "block long, gram long").distinct())
     fold = F.pmod("block", F.lit(FOLDS))
     everything = F.lit(FOLDS).cast("long")
     models = stored(counts.withColumn("model", F.explode(F.sequence(F.lit(0).cast("long"), everything))).where("model <> fold")
@@ -136,9 +139,10 @@ def perplexities(documents: DataFrame, counts: DataFrame) -> DataFrame:
     logs = stored(probabilities(models, wanted).groupBy("gram").agg(F.array(*by_model).alias("logs")))
     answers = asked.join(logs, "gram").select(
         "block", "gram", F.col("logs")[FOLDS].alias("log_p"), F.get("logs", fold).alias("log_unseen"))
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _perplexity, f"doc_id {id_type}, lang string, perplexity double, unseen double")
+    once = texts.mapInArrow(_first_of_each, "block long, key binary, text string")
+    scored = stored(once.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _perplexity, "key binary, perplexity double, unseen double"))
+    return documents.select("doc_id", "lang", key).join(scored.hint("merge"), "key", "left").drop("key")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,27 +164,35 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64))], ["block", "gram"])
 
 
-def _perplexity(documents: pa.Table, answers: pa.Table) -> pa.Table:
-    texts = documents["text"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-    keys = answers["gram"].to_numpy().view(_U64)
-    order = np.argsort(keys)
-    keys, logs = keys[order], [answers[c].to_numpy()[order] for c in ("log_p", "log_unseen")]
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop texts that the task has already passed on."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        keys = batch["key"].to_pylist()
+        new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+        yield batch.take(pa.array(new, pa.int64()))
+
+
+def _perplexity(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    first = list({key: i for i, key in enumerate(texts["key"].to_pylist())}.values())
+    texts = texts.take(pa.array(first, pa.int64()))
+    grams_of = answers["gram"].to_numpy().view(_U64)
+    order = np.argsort(grams_of)
+    grams_of, logs = grams_of[order], [answers[c].to_numpy()[order] for c in ("log_p", "log_unseen")]
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
-    slots[_slot(keys)] = np.arange(len(keys))
-    results = np.full((2, len(texts)), np.nan)
-    for begin, end in text_slices(texts):
-        codes, text = grams(texts, begin, end)
-        if len(codes):
+    slots[_slot(grams_of)] = np.arange(len(grams_of))
+    results, done = np.zeros((2, len(texts))), 0
+    for part in texts["text"].chunks:
+        for begin, end in text_slices(part):
+            codes, text = grams(part, begin, end)
             at = slots[_slot(codes)]
-            missed = np.flatnonzero(keys[at] != codes)
-            at[missed] = np.searchsorted(keys, codes[missed])
+            missed = np.flatnonzero(grams_of[at] != codes)
+            at[missed] = np.searchsorted(grams_of, codes[missed])
             n = np.bincount(text, minlength=end - begin)
             for result, log in zip(results, logs):
-                total = np.bincount(text, log[at], minlength=end - begin)
-                result[begin:end][n > 0] = np.exp(-total[n > 0] / n[n > 0])
-    return pa.table([documents["doc_id"], documents["lang"], *(pa.array(r, from_pandas=True) for r in results)],
-                    names=["doc_id", "lang", "perplexity", "unseen"])
+                result[done + begin:done + end] = np.exp(-np.bincount(text, log[at], minlength=end - begin) / n)
+        done += len(part)
+    return pa.table([texts["key"], *map(pa.array, results)], names=["key", "perplexity", "unseen"])
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:
@@ -188,7 +200,7 @@ def _slot(codes: np.ndarray) -> np.ndarray:
 
 
 def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that have one of some ids.
+    """The documents that have one of some distinct ids.
 
     A bitmap of fixed size, whatever the number of ids, drops most of the others
     before texts are shuffled.
@@ -198,7 +210,8 @@ def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, cast(bucket % 64 AS int)))").alias("bits"))
     likely = documents.select("*", bucket).withColumn("at", F.shiftright("bucket", 6)).join(F.broadcast(marks), "at").where(
         "(shiftrightunsigned(bits, cast(bucket % 64 AS int)) & 1L) = 1")
-    return likely.select(documents.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    # A semi join would be moved below the bitmap, and then all texts would be shuffled.
+    return likely.select(documents.columns).join(ids.hint("shuffle_hash"), "doc_id")
 
 
 def judged_quality(documents: DataFrame, labels: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -215,18 +228,16 @@ def judged_quality(documents: DataFrame, labels: DataFrame, kept_share: float =
     """
     trusted = stored(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct())
     training = _with_ids(documents.select("doc_id", "text"), trusted).select(
-        _fold(F.col("doc_id")).alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
+        _fold(F.col("text")).alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
     counts = stored(training.mapInArrow(_counted, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n")))
     scored = stored(perplexities(documents, counts))
     quantile = F.percentile_approx("unseen", kept_share, 10_000)
     known = scored.join(trusted, "doc_id", "left_semi")
-    limits = {r.lang: r.threshold for r in known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("threshold")).collect()}
-    overall = known.agg(quantile).first()[0]
-    threshold = F.lit(overall).cast("double")
-    for lang, limit in limits.items():
-        threshold = F.when(F.col("lang") == lang, F.lit(limit).cast("double")).otherwise(threshold)
-    return scored.drop("unseen").withColumn("threshold", threshold).withColumn(
-        "kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+    limits = stored(known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_lang")))
+    overall = F.lit(known.agg(quantile).first()[0]).cast("double")
+    return scored.join(limits, "lang", "left").select(
+        "doc_id", "lang", "perplexity", F.coalesce("of_lang", overall).alias("threshold")) \
+        .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 
 def run_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm.quality import CHAR_BITS, ORDER, grams, judged_quality, probabilities, run_quality
+from starforge.llm.quality import CHAR_BITS, ORDER, _with_ids, grams, judged_quality, probabilities
 
 
 def plain_model(counts: dict[tuple, int]):
@@ -99,3 +99,25 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in found if r.perplexity is None} == {50, 51}
     assert judged_quality(documents.limit(0), labels).count() == 0
     assert not any(r.kept for r in judged_quality(documents, labels.limit(0)).collect())
+
+
+def test_untrusted_texts_are_dropped_before_the_shuffle(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    trusted = spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").select("doc_id").distinct()
+    plan = _with_ids(documents, trusted)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined, marked = (next(i for i, line in enumerate(plan) if text in line) for text in ("rightHint=(strategy=shuffle_hash", "(bits#"))
+    assert joined < marked, "\n".join(plan)
+
+
+def test_long_texts_sparse_ids_and_copies(spark):
+    """Made-up texts with text ids far apart; every copy of a text gets one score."""
+    rng = random.Random(8)
+    letters = "abcdefgh    "
+    rows = [(f"id-{i * 10**9}", "en", "".join(rng.choices(letters, k=300))) for i in range(50)]
+    rows += [(f"long-{i}", "en", "".join(rng.choices(letters, k=1_000_000))) for i in range(12)]
+    rows += [(None, "en", "the same made-up text")] * 3000
+    labels = [(f"id-{i * 10**9}", 1) for i in range(40)]
+    found = judged_quality(spark.createDataFrame(rows, "doc_id string, lang string, text string").repartition(6),
+                           spark.createDataFrame(labels, "doc_id string, quality int")).collect()
+    assert len(found) == len(rows) and all(r.perplexity for r in found)
+    assert len({r.perplexity for r in found if r.doc_id is None}) == 1
