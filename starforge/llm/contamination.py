@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read_table
+from starforge.llm.tables import read_table, rows_with, stored
 from starforge.llm.words import Words, mixed, text_slices, words_of
 
 # Words that each mask compares (1) and ignores (0). Any 13 words or more of which
@@ -60,42 +60,50 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = MI
     aligned stretch of at least ``min_words`` words of which the share
     ``similarity`` is equal. Returns ``doc_id``, ``item_id``, ``start_word``
     in the document, ``n_words`` and ``n_equal`` of the longest stretch. Null
-    texts hold nothing, repeated rows are each reported, and items with equal
-    texts count as the one with the smallest id. Items shorter than
-    ``min_words`` are too short to prove a leak.
+    texts hold nothing; repeated documents and items with equal texts are each
+    reported. Items shorter than ``min_words`` are too short to prove a leak.
 
     A bitmap of fixed size, whatever the number of test items, drops nearly
-    all seeds of the documents before they are joined.
+    all seeds of the documents before they are joined. Only texts with a common
+    seed are then read again, each with the stretch of the item that lies beside it.
     """
-    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    tested = items.select("item_id", "text").mapInArrow(
-        _item_seeds, f"item_id {item_type}, words binary, seed long, item_at int")
+    named = benchmark.where("text IS NOT NULL").select("item_id", F.md5("text").alias("item"), "text")
+    items = named.groupBy("item").agg(F.first("text").alias("text"))
+    tested = stored(items.mapInArrow(_item_seeds, "item string, seed long, item_at int"))
+    item_words = stored(items.mapInArrow(_item_words, "item string, words binary"))
     bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(tested))
 
     keyed = documents.select("doc_id", "text", F.md5("text").alias("key")).where("text IS NOT NULL")
     hits = keyed.select("key", "text").mapInArrow(
-        lambda batches: _document_seeds(batches, bitmap.value), "key string, seed long, at int")
-    places = hits.join(tested, "seed").select(
-        "key", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    per_text = places.groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("places"))
+        lambda batches: _document_seeds(batches, bitmap.value), "key string, size int, seed long, at int")
+    shifts = hits.join(tested, "seed").groupBy("key", "size", "item").agg(
+        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
+    begin = F.greatest(F.lit(0), -F.array_max("shifts"))
+    length = F.col("size") - F.array_min("shifts") - begin
+    beside = F.substring(F.col("words"), 8 * begin + 1, 8 * length)
+    places = stored(shifts.join(item_words, "item").select(
+        "key", F.struct("item", begin.alias("begin"), beside.alias("words"), "shifts").alias("place"))
+        .groupBy("key").agg(F.collect_list("place").alias("places")))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return keyed.join(per_text, "key").select("doc_id", "text", "places").mapInArrow(
+    found = rows_with(keyed, "key", places).select("doc_id", "text", "places").mapInArrow(
         lambda batches: _compared(batches, min_words, similarity),
-        f"doc_id {id_type}, item_id {item_type}, start_word long, n_words long, n_equal long")
+        f"doc_id {id_type}, item string, start_word long, n_words long, n_equal long")
+    return found.join(named.select("item", "item_id"), "item").select("doc_id", "item_id", "start_word", "n_words", "n_equal")
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["item_id", "words", "seed", "item_at"]
     for batch in batches:
         for i in range(len(batch)):
             words = words_of(batch["text"], i, i + 1, plain=True)
-            hashes = words.hashes()
-            for at, seed in seeds(words, hashes):
-                yield pa.RecordBatch.from_arrays([
-                    batch["item_id"].take(pa.array(np.full(len(at), i))),
-                    pa.array([hashes.tobytes()] * len(at), pa.binary()),
-                    pa.array(seed.view(np.int64)), pa.array(at.astype(np.int32))], names)
+            for at, seed in seeds(words, words.hashes()):
+                yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(np.full(len(at), i))), pa.array(seed.view(np.int64)),
+                                                  pa.array(at.astype(np.int32))], ["item", "seed", "item_at"])
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [words_of(batch["text"], i, i + 1, plain=True).hashes().tobytes() for i in range(len(batch))]
+        yield pa.RecordBatch.from_arrays([batch["item"], pa.array(words, pa.binary())], ["item", "words"])
 
 
 def _bitmap(tested: DataFrame) -> np.ndarray:
@@ -118,9 +126,10 @@ def _document_seeds(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> It
                 bucket = seed >> _U64(64 - FILTER_BITS)
                 found = (bitmap[bucket >> _U64(6)] >> (bucket & _U64(63))) & _U64(1) == 1
                 at, seed = at[found], seed[found]
+                owner = text[at]
                 yield pa.RecordBatch.from_arrays([
-                    batch["key"].take(pa.array(begin + text[at])), pa.array(seed.view(np.int64)),
-                    pa.array((at - words.first[text[at]]).astype(np.int32))], ["key", "seed", "at"])
+                    batch["key"].take(pa.array(begin + owner)), pa.array(np.diff(words.first)[owner].astype(np.int32)),
+                    pa.array(seed.view(np.int64)), pa.array((at - words.first[owner]).astype(np.int32))], ["key", "size", "seed", "at"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch], min_words: int, similarity: float) -> Iterator[pa.RecordBatch]:
@@ -128,21 +137,20 @@ def _compared(batches: Iterator[pa.RecordBatch], min_words: int, similarity: flo
         rows = []
         for i, places in enumerate(batch["places"]):
             hashes = words_of(batch["text"], i, i + 1, plain=True).hashes()
-            best: dict = {}
             for place in places.as_py():
-                item, shift = np.frombuffer(place["words"], _U64), place["shift"]
-                begin, end = max(0, shift), min(len(hashes), shift + len(item))
-                equal = hashes[begin:end] == item[begin - shift:end - shift]
-                a, b = longest_overlap(equal, similarity)
-                found = (b - a, int(equal[a:b].sum()), -(begin + a))
-                if b - a >= min_words:
-                    best[place["item_id"]] = max(best.get(place["item_id"], found), found)
-            rows += [(i, item, -start, n, same) for item, (n, same, start) in best.items()]
+                item, best = np.frombuffer(place["words"], _U64), (0, 0, 0)
+                for shift in place["shifts"]:
+                    shift += place["begin"]
+                    begin, end = max(0, shift), min(len(hashes), shift + len(item))
+                    equal = hashes[begin:end] == item[begin - shift:end - shift]
+                    a, b = longest_overlap(equal, similarity)
+                    best = max(best, (b - a, int(equal[a:b].sum()), -(begin + a)))
+                if best[0] >= min_words:
+                    rows.append((i, place["item"], -best[2], *best[:2]))
         which, *columns = zip(*rows) if rows else [()] * 5
-        kinds = [batch.schema.field("places").type.value_type.field("item_id").type, *[pa.int64()] * 3]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(which, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-            ["doc_id", "item_id", "start_word", "n_words", "n_equal"])
+            [batch["doc_id"].take(pa.array(which, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, [pa.string(), *[pa.int64()] * 3]))],
+            ["doc_id", "item", "start_word", "n_words", "n_equal"])
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read_table, stored
+from starforge.llm.tables import read_table, rows_with, stored
 from starforge.llm.words import text_slices
 
 ORDER = 4
@@ -24,7 +24,6 @@ CHAR_BITS = 16
 FOLDS = 4
 KEPT_SHARE = 0.995
 BLOCK_BYTES = 1 << 22
-FILTER_BITS = 24
 
 _U64 = np.uint64
 _START, _OTHER = 2, 0xFFFF
@@ -199,21 +198,6 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return codes * _U64(0x9E3779B97F4A7C15) >> _U64(64 - _SLOT_BITS)
 
 
-def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that have one of some distinct ids.
-
-    A bitmap of fixed size, whatever the number of ids, drops most of the others
-    before texts are shuffled.
-    """
-    bucket = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 64 - FILTER_BITS).alias("bucket")
-    marks = ids.select(bucket).groupBy(F.shiftright("bucket", 6).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(bucket % 64 AS int)))").alias("bits"))
-    likely = documents.select("*", bucket).withColumn("at", F.shiftright("bucket", 6)).join(F.broadcast(marks), "at").where(
-        "(shiftrightunsigned(bits, cast(bucket % 64 AS int)) & 1L) = 1")
-    # A semi join would be moved below the bitmap, and then all texts would be shuffled.
-    return likely.select(documents.columns).join(ids.hint("shuffle_hash"), "doc_id")
-
-
 def judged_quality(documents: DataFrame, labels: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Perplexity of every document and whether it reads like trusted text.
 
@@ -227,7 +211,7 @@ def judged_quality(documents: DataFrame, labels: DataFrame, kept_share: float =
     without text has a null perplexity and is not kept. Repeated rows are each returned.
     """
     trusted = stored(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct())
-    training = _with_ids(documents.select("doc_id", "text"), trusted).select(
+    training = rows_with(documents.select("doc_id", "text"), "doc_id", trusted).select(
         _fold(F.col("text")).alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
     counts = stored(training.mapInArrow(_counted, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n")))
     scored = stored(perplexities(documents, counts))

@@ -48,7 +48,8 @@ def made_up_case():
 
 def test_leaks_equal_brute_force(spark):
     documents, items = made_up_case()
-    expected = {(d, i) for d, i in plain_leaks(documents, items) if i != 50}
+    expected = plain_leaks(documents, items)
+    assert any(i == 50 for _, i in expected)
     assert len(expected) > 12
     docs = spark.createDataFrame([(d, t, "x") for d, t in documents], "doc_id long, text string, item_id string")
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -85,3 +86,17 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     assert contaminated(docs.limit(0), bench).count() == 0
     assert contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_item_of_book_length(spark):
+    """A made-up test text of 100,000 words, twice in the table, and documents that quote it."""
+    rng = random.Random(6)
+    book = [f"w{rng.randrange(30_000)}" for _ in range(100_000)]
+    quotes = {1: (50_000, 40), 2: (0, 13), 3: (99_980, 20), 4: (10, 12)}
+    rows = [(d, " ".join(["before"] * d + book[at:at + n] + ["after"])) for d, (at, n) in quotes.items()]
+    rows.append((5, " ".join(book)))
+    items = [(1, " ".join(book)), (2, " ".join(book)), (3, " ".join(book[50_000:50_015]))]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    lengths = {1: 40, 2: 13, 3: 20, 5: 100_000}
+    equal = {(r.doc_id, r.item_id): r.n_equal for r in found.collect()}
+    assert equal == {(d, i): n for d, n in lengths.items() for i in (1, 2)} | {(1, 3): 15, (5, 3): 15}

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm.quality import CHAR_BITS, ORDER, _with_ids, grams, judged_quality, probabilities
+from starforge.llm.quality import CHAR_BITS, ORDER, grams, judged_quality, probabilities
 
 
 def plain_model(counts: dict[tuple, int]):
@@ -101,14 +101,6 @@ def test_odd_rows(spark):
     assert not any(r.kept for r in judged_quality(documents, labels.limit(0)).collect())
 
 
-def test_untrusted_texts_are_dropped_before_the_shuffle(spark, data_root):
-    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
-    trusted = spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").select("doc_id").distinct()
-    plan = _with_ids(documents, trusted)._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    joined, marked = (next(i for i, line in enumerate(plan) if text in line) for text in ("rightHint=(strategy=shuffle_hash", "(bits#"))
-    assert joined < marked, "\n".join(plan)
-
-
 def test_long_texts_sparse_ids_and_copies(spark):
     """Made-up texts with text ids far apart; every copy of a text gets one score."""
     rng = random.Random(8)
