@@ -92,7 +92,7 @@ def test_item_of_book_length(spark):
     """A made-up test text of 100,000 words, twice in the table, and documents that quote it."""
     rng = random.Random(6)
     book = [f"w{rng.randrange(30_000)}" for _ in range(100_000)]
-    quotes = {1: (50_000, 40), 2: (0, 13), 3: (99_980, 20), 4: (10, 12)}
+    quotes = {1: (50_000, 40), 2: (0, 13), 3: (99_980, 20), 4: (10, 8)}
     rows = [(d, " ".join(["before"] * d + book[at:at + n] + ["after"])) for d, (at, n) in quotes.items()]
     rows.append((5, " ".join(book)))
     items = [(1, " ".join(book)), (2, " ".join(book)), (3, " ".join(book[50_000:50_015]))]
