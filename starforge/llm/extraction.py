@@ -7,7 +7,6 @@ text of its own is read like its neighbours.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -15,45 +14,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.html import Block, text_blocks
+from starforge.llm.html import Page, read_page
 from starforge.llm.tables import read_table, stored
 
 CONTENT_SHARE = 0.8
 
 
-def best_container(blocks: list[Block]) -> tuple[str | None, int]:
-    """Path and score of the container that holds the whole article.
+def best_container(page: Page) -> tuple[int | None, int]:
+    """Number and score of the container that holds the whole article.
 
     The search starts at the innermost container with most of the page's text outside
     links, and goes up as long as a container adds article text, such as a title or a
     lead. Inside an article element all text is; elsewhere, text that is mostly links is not.
     """
-    scores: dict[tuple[int, str], int] = defaultdict(int)
-    for block in blocks:
-        for container in block.containers:
-            scores[container] += max(0, len(block.text) - 2 * block.link_chars)
-    total = max(scores.values(), default=0)
-    if not total:
+    scores = page.totals(page.plain_chars())
+    if not scores[0]:
         return None, 0
-    best = max(c for c, s in scores.items() if s >= CONTENT_SHARE * total)
-    around = next(b.containers[:b.containers.index(best)] for b in blocks if best in b.containers)
-    paths = ["", *(path for _, path in around)]
-    articles = [i for i, (above, path) in enumerate(zip(paths, paths[1:])) if re.match(r"/article(\.|$)", path[len(above):])]
-    for i in range(len(around) - 1, -1, -1):
-        added = [b for b in blocks if around[i] in b.containers and best not in b.containers]
-        if not (articles and i >= articles[0]) and 2 * sum(b.link_chars for b in added) > sum(len(b.text) for b in added):
-            break
-        best = around[i]
-    return best[1], scores[best]
-
-
-def text_at(blocks: list[Block], path: str | None) -> str:
-    """Text inside the containers with a path, or inside the page's own best if it has none."""
-    chosen = [b.text for b in blocks if any(p == path for _, p in b.containers)]
-    if not chosen:
-        own, _ = best_container(blocks)
-        chosen = [b.text for b in blocks if own is None or any(p == own for _, p in b.containers)]
-    return "\n".join(chosen)
+    chars, links = page.totals([len(t) for t in page.texts]), page.totals(page.link_chars)
+    in_article = page.spread([tag == "article" for tag in page.tags])
+    best = max(i for i, score in enumerate(scores) if score >= CONTENT_SHARE * scores[0])
+    around = page.parents[best]
+    while best and around and (in_article[around] or 2 * (links[around] - links[best]) <= chars[around] - chars[best]):
+        best, around = around, page.parents[around]
+    return best, scores[best]
+
+
+def text_at(page: Page, path: int) -> str:
+    """Text inside the containers with a path, or inside the page's own best if it has none; path 0 is the page itself."""
+    inside = page.spread([0 != p == path for p in page.paths])
+    if not any(inside[owner] for owner in page.owners):
+        own, _ = best_container(page)
+        inside = page.spread([i == (own or 0) for i in range(len(page.paths))])
+    return "\n".join(text for text, owner in zip(page.texts, page.owners) if inside[owner])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -66,7 +58,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    votes = hosted.select("host", "html").mapInArrow(_votes, "host string, path string, score long")
+    votes = hosted.select("host", "html").mapInArrow(_votes, "host string, path binary, score long")
     winners = stored(votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
                      .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")))
     id_type = pages.schema["page_id"].dataType.simpleString()
@@ -76,19 +68,20 @@ def main_text(pages: DataFrame) -> DataFrame:
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: dict[tuple[str, str], int] = defaultdict(int)
-        for host, page in zip(batch["host"], batch["html"]):
-            path, score = best_container(text_blocks(page.as_py()))
-            if path:
-                found[host.as_py(), path] += score
+        found: dict[tuple[str, bytes], int] = defaultdict(int)
+        for host, html in zip(batch["host"], batch["html"]):
+            page = read_page(html.as_py())
+            best, score = best_container(page)
+            if best and page.paths[best]:
+                found[host.as_py(), page.paths[best].to_bytes(8)] += score
         yield pa.RecordBatch.from_arrays([
-            pa.array([h for h, _ in found], pa.string()), pa.array([p for _, p in found], pa.string()),
+            pa.array([h for h, _ in found], pa.string()), pa.array([p for _, p in found], pa.binary()),
             pa.array(list(found.values()), pa.int64())], ["host", "path", "score"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text_at(text_blocks(page.as_py()), path.as_py()) for page, path in zip(batch["html"], batch["path"])]
+        texts = [text_at(read_page(html.as_py()), int.from_bytes(path.as_py() or b"")) for html, path in zip(batch["html"], batch["path"])]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
