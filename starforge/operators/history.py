@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import OrderSpec, neighbor_values
+from starforge.operators.ordering import OrderSpec, beside, in_order, neighbor_values
 
 
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -27,13 +27,12 @@ def close_validity_intervals(df: DataFrame, keys: Sequence[str], start: str,
     """Set ``end`` to the next version's start minus one day; NULL for the last version.
 
     Versions are ordered by ``start`` (NULL first) then ``tie_break``. The
-    next version comes from the skew-safe neighbour join, not a window, so a
+    next version comes from sorted buckets, not a window over the key, so a
     key with very many versions is still spread over many tasks.
     """
     order = [(start, "asc")] + [(c, "asc") for c in tie_break]
-    joined = neighbor_values(df, keys, order, [start], 1, "_next_", number="_vn")
-    return (joined.withColumn(end, F.date_sub(F.col(f"_next_{start}"), 1))
-            .drop(f"_next_{start}", "_vn"))
+    joined = neighbor_values(df, keys, order, [start], 1, "_next")
+    return joined.withColumn(end, F.date_sub(F.col(f"_next.{start}"), 1)).drop("_next")
 
 
 def _same(a: Column, b: Column) -> Column:
@@ -46,20 +45,17 @@ def change_periods(df: DataFrame, keys: Sequence[str], ts: str, attrs: Sequence[
 
     ``df`` must hold one row per (key, ts). A period starts at the first row
     and wherever an attribute differs from the previous row (NULL equals
-    NULL); it ends the day before the next period starts. Previous and next
-    rows come from skew-safe neighbour joins.
+    NULL); it ends the day before the next period starts. Rows are sorted once:
+    the starts are found in the same buckets as the changes.
     """
-    with_prev = neighbor_values(df, keys, [(ts, "asc")], attrs, -1, "_prev_", number="_pn")
-    changed = F.col("_pn") == 1
+    placed = in_order(df.select(*keys, ts, *attrs), [(c, "asc") for c in [*keys, ts, *attrs]])
+    with_prev = beside(placed, keys, attrs, -1, "_prev")
+    changed = F.col("_prev").isNull()
     for a in attrs:
-        changed = changed | ~_same(F.col(a), F.col(f"_prev_{a}"))
-    starts = with_prev.filter(changed).select(*keys, *attrs, F.col(ts).alias(valid_from))
-    with_next = neighbor_values(starts, keys, [(valid_from, "asc")], [valid_from], 1, "_next_",
-                                number="_sn")
-    return (with_next.select(
-        *keys, *attrs, valid_from,
-        F.date_sub(F.col(f"_next_{valid_from}"), 1).alias(valid_to))
-        .withColumn("is_current", F.col(valid_to).isNull()))
+        changed = changed | ~_same(F.col(a), F.col(f"_prev.{a}"))
+    starts = beside(with_prev.filter(changed), keys, [ts], 1, "_next")
+    return (starts.select(*keys, *attrs, F.col(ts).alias(valid_from), F.date_sub(F.col(f"_next.{ts}"), 1).alias(valid_to))
+            .withColumn("is_current", F.col(valid_to).isNull()))
 
 
 def change_feed(df: DataFrame, keys: Sequence[str], order: OrderSpec, ts: str,
@@ -71,13 +67,13 @@ def change_feed(df: DataFrame, keys: Sequence[str], order: OrderSpec, ts: str,
     ``old_value`` and ``new_value`` as text.
     """
     text = df.select(*keys, ts, *[F.col(a).cast("string").alias(a) for a in attrs])
-    with_prev = neighbor_values(text, keys, order, attrs, -1, "_prev_", number="_pos")
+    with_prev = neighbor_values(text, keys, order, attrs, -1, "_prev")
     diffs = F.array(*[
-        F.struct(F.lit(a).alias("column_name"), F.col(f"_prev_{a}").alias("old_value"),
+        F.struct(F.lit(a).alias("column_name"), F.col(f"_prev.{a}").alias("old_value"),
                  F.col(a).alias("new_value"),
-                 (~_same(F.col(a), F.col(f"_prev_{a}"))).alias("_diff"))
+                 (~_same(F.col(a), F.col(f"_prev.{a}"))).alias("_diff"))
         for a in attrs])
-    return (with_prev.filter(F.col("_pos") > 1)
+    return (with_prev.filter("_prev IS NOT NULL")
             .select(*keys, F.col(ts).alias("changed_at"), F.inline(diffs))
             .filter(F.col("_diff"))
             .drop("_diff"))

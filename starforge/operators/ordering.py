@@ -14,6 +14,10 @@ one task. These operators get the same numbers with distributed work:
 3. number rows inside each bucket with a windowed running sum, and add the
    bucket's offset, a running sum over the per-bucket totals. That table
    has one row per bucket, so broadcasting it has a known bound.
+
+Neighbours in the order come from the same buckets: a window inside each
+bucket finds all but those of its first and last row, which come from the edges
+of the other buckets, again one row per bucket.
 """
 
 from __future__ import annotations
@@ -45,32 +49,40 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_order(df: DataFrame, order: OrderSpec, buckets: int | None = None) -> DataFrame:
+    """Distinct tuples of the order columns, sorted and stored in buckets.
+
+    ``_copies`` is the number of input rows with the tuple, ``_bucket`` its bucket and ``_at``
+    a number that rises along the whole order, with gaps. The order columns come first.
+    """
+    checkpoint_dir(df.sparkSession)
+    exprs = sort_exprs(order)
+    histogram = df.groupBy(*[name for name, _ in order]).agg(F.count(F.lit(1)).alias("_copies"))
+    return (histogram.repartitionByRange(_bucket_count(df, buckets), *exprs).sortWithinPartitions(*exprs)
+            .withColumn("_at", F.monotonically_increasing_id())
+            .withColumn("_bucket", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
 def ordered_counts(df: DataFrame, order: OrderSpec, buckets: int | None = None) -> DataFrame:
     """One row per distinct order tuple with ``_copies`` and ``_before``.
 
     ``_copies`` is the number of input rows holding the tuple and
     ``_before`` the number of input rows strictly earlier in the order.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    cols = [name for name, _ in order]
-    exprs = sort_exprs(order)
-    histogram = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = (histogram.repartitionByRange(_bucket_count(df, buckets), *exprs)
-              .withColumn("_bucket", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = in_order(df, order, buckets)
     totals = ranged.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket",
         F.coalesce(F.sum("_bucket_rows").over(earlier_buckets), F.lit(0)).alias("_offset"))
-    earlier_rows = (Window.partitionBy("_bucket").orderBy(*exprs)
+    earlier_rows = (Window.partitionBy("_bucket").orderBy("_at")
                     .rowsBetween(Window.unboundedPreceding, -1))
     return (ranged.join(F.broadcast(offsets), "_bucket")
             .withColumn("_before", (F.col("_offset")
                                     + F.coalesce(F.sum("_copies").over(earlier_rows), F.lit(0)))
                         .cast("long"))
-            .drop("_offset", "_bucket"))
+            .drop("_offset", "_bucket", "_at"))
 
 
 def assign_dense_key(df: DataFrame, order_cols: Iterable[str], key: str,
@@ -141,48 +153,38 @@ def global_rank(df: DataFrame, order: OrderSpec, name: str,
     return rank_within(df, [], order, name, buckets)
 
 
-def number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
-                  buckets: int | None = None) -> DataFrame:
-    """SQL ``row_number()`` over ``PARTITION BY group ORDER BY order``, skew-safe.
+def beside(placed: DataFrame, group: Sequence[str], cols: Sequence[str], step: int, name: str) -> DataFrame:
+    """Add ``name``, a struct of ``cols`` from the next (``step`` 1) or previous (-1) row of the group.
 
-    The remaining columns break ties (ascending), so the numbering is
-    deterministic; rows identical in every column take consecutive numbers
-    in either order. Numbers come from the checkpointed buckets, so one very
-    large group is numbered by many tasks.
+    ``placed`` comes from ``in_order``, ordered by ``group`` first; rows may have been dropped or columns added since.
+    Without such a row the struct is NULL. A group of any size is spread over
+    all its buckets; only the outermost row of each bucket is exchanged.
     """
-    group, keyed = list(group), [c for c, _ in order]
-    rest = [c for c in df.columns if c not in group and c not in keyed]
-    full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
-    positions = ordered_counts(df, full, buckets)
-    if group:
-        starts = (positions.groupBy(*group).agg(F.min("_before").alias("_group_start"))
-                  .select(*[F.col(g).alias(f"_g_{g}") for g in group], "_group_start"))
-        positions = (positions.join(starts, _null_safe_on(positions, starts, group, "_g_"))
-                     .withColumn("_base", F.col("_before") - F.col("_group_start")))
-    else:
-        positions = positions.withColumn("_base", F.col("_before"))
-    return (_expand_copies(positions)
-            .select(*df.columns, (F.col("_base") + F.col("_i") + 1).cast("long").alias(name)))
+    near, far = (F.lead, F.min_by) if step > 0 else (F.lag, F.max_by)
+    row = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], *cols)
+    edges = placed.groupBy("_bucket").agg(far(row, "_at").alias("_edge"))
+    across = edges.select(F.col("_bucket").alias("_of"), near("_edge").over(Window.orderBy("_bucket")).alias("_across"))
+    found = placed.withColumn("_near", near(row).over(Window.partitionBy("_bucket").orderBy("_at"))) \
+        .join(F.broadcast(across), F.col("_bucket") == F.col("_of")).withColumn("_near", F.coalesce("_near", "_across"))
+    same = F.col("_near").isNotNull()
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_near._g{i}"))
+    return found.withColumn(name, F.when(same, F.struct(*[F.col(f"_near.{c}").alias(c) for c in cols]))) \
+        .drop("_near", "_of", "_across")
 
 
 def neighbor_values(df: DataFrame, group: Sequence[str], order: OrderSpec,
-                    cols: Sequence[str], step: int, prefix: str, number: str = "_n",
+                    cols: Sequence[str], step: int, name: str,
                     buckets: int | None = None) -> DataFrame:
-    """Attach the values of ``cols`` from the row ``step`` places later in its group.
+    """Attach ``name``, a struct of ``cols`` from the row ``step`` places later in its group.
 
     ``step=1`` gives SQL ``lead``, ``step=-1`` gives ``lag``; rows without
-    such a neighbour get NULL. The row number is kept in ``number``. Rows
-    meet their neighbours through a join on (group, row number); hashing on
-    the row number as well spreads even one very large group over all tasks,
-    where a window would sort that group in a single task.
+    such a neighbour get NULL. The remaining columns break ties (ascending), and of
+    rows that are equal in every column one is the other's neighbour.
     """
-    group = list(group)
-    numbered = number_within(df, group, order, number, buckets)
-    other = numbered.select(*[F.col(g).alias(f"_k_{g}") for g in group],
-                            (F.col(number) - step).alias("_k_n"),
-                            *[F.col(c).alias(prefix + c) for c in cols])
-    cond = numbered[number] == other["_k_n"]
-    if group:
-        cond = _null_safe_on(numbered, other, group, "_k_") & cond
-    return (numbered.join(other, cond, "left")
-            .drop("_k_n", *[f"_k_{g}" for g in group]))
+    keyed = [c for c, _ in order]
+    rest = [c for c in df.columns if c not in group and c not in keyed]
+    full = [(g, "asc") for g in group] + list(order) + [(c, "asc") for c in rest]
+    found = _expand_copies(beside(in_order(df, full, buckets), group, cols, step, name))
+    has_twin = F.col("_i") < F.col("_copies") - 1 if step > 0 else F.col("_i") > 0
+    return found.select(*df.columns, F.when(has_twin, F.struct(*cols)).otherwise(F.col(name)).alias(name))

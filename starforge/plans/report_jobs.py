@@ -60,7 +60,7 @@ def run_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_cost_changes(Warehouse(spark, source_dir).silver_products)
+    return reports.product_cost_changes(Warehouse(spark, source_dir).bronze("crm_prd_info"))
 
 
 def run_flag_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

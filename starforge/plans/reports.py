@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.ordering import global_rank, neighbor_values, rank_within
 from starforge.plans.gold import GOLD_CTES
-from starforge.plans.silver import as_of_date
+from starforge.plans.silver import as_of_date, clean_products
 from starforge.session import checkpointed
 
 
@@ -255,22 +255,21 @@ def order_summary(sales: DataFrame) -> DataFrame:
                  _sum0("sls_sales").alias("amount")))
 
 
-def product_cost_changes(products: DataFrame) -> DataFrame:
+def product_cost_changes(raw_products: DataFrame) -> DataFrame:
     """Cost of each product version against the version before it.
 
-    The previous version comes from the skew-safe neighbour join over each
-    full raw key (category id and product number), ordered by start date
-    (NULL first) and row id.
+    Rows that an extract repeats are one version, so repeats go before anything is
+    cleaned. Versions belong together by their full raw key and follow each other by start
+    time (NULL first), row id and cost.
     """
-    versions = products.distinct()
-    with_prev = neighbor_values(versions, ["cat_id", "prd_key"],
-                                [("prd_start_dt", "asc"), ("prd_id", "asc")], ["prd_cost"], -1,
-                                "_prev_", number="_pos")
-    return (with_prev.filter(F.col("_pos") > 1)
-            .select("cat_id", "prd_key", "prd_id", "prd_start_dt",
-                    F.col("_prev_prd_cost").alias("previous_cost"),
-                    F.col("prd_cost").alias("cost"),
-                    (F.col("prd_cost") - F.col("_prev_prd_cost")).alias("cost_change")))
+    versions = raw_products.distinct().withColumn("raw_key", F.col("prd_key"))
+    cleaned = clean_products(versions).select(
+        "raw_key", F.col("prd_start_dt"), F.col("prd_id").cast("long").alias("prd_id"), F.col("prd_cost").cast("int").alias("prd_cost"),
+        "cat_id", "prd_key", "prd_nm")
+    with_prev = neighbor_values(cleaned, ["raw_key"], [(c, "asc") for c in ("prd_start_dt", "prd_id", "prd_cost")], ["prd_cost"], -1, "before")
+    return (with_prev.filter("before IS NOT NULL")
+            .select("cat_id", "prd_key", "prd_id", "prd_start_dt", F.col("before.prd_cost").alias("previous_cost"),
+                    F.col("prd_cost").alias("cost"), (F.col("prd_cost") - F.col("before.prd_cost")).alias("cost_change")))
 
 
 def flag_price_outliers(sales: DataFrame, fence: float = 1.5) -> DataFrame:
@@ -503,17 +502,6 @@ SELECT sls_ord_num AS order_number, min(sls_cust_id) AS customer_id,
 FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num
 """)
 
-PRODUCT_COST_CHANGES_SQL = _with_gold("""
-SELECT cat_id, prd_key, prd_id, prd_start_dt, previous_cost, cost,
-       cost - previous_cost AS cost_change
-FROM (SELECT cat_id, prd_key, prd_id, prd_start_dt, prd_cost AS cost,
-             lag(prd_cost) OVER w AS previous_cost, row_number() OVER w AS pos
-      FROM (SELECT DISTINCT * FROM silver_products) v
-      WINDOW w AS (PARTITION BY cat_id, prd_key
-                   ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)) t
-WHERE pos > 1
-""")
-
 FLAG_PRICE_OUTLIERS_SQL = _with_gold("""
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_price, q.q1, q.q3
 FROM silver_sales s

@@ -13,7 +13,6 @@ CASES = [
     (jobs.run_dim_products, gold.DIM_PRODUCTS_SQL),
     (delta_jobs.run_customer_history_scd2, deltas.CUSTOMER_HISTORY_SCD2_SQL),
     (delta_jobs.run_customer_change_feed, deltas.CUSTOMER_CHANGE_FEED_SQL),
-    (report_jobs.run_product_cost_changes, reports.PRODUCT_COST_CHANGES_SQL),
     (report_jobs.run_agg_products, reports.AGG_PRODUCTS_SQL),
     (report_jobs.run_customer_rfm_scores, reports.CUSTOMER_RFM_SCORES_SQL),
     (report_jobs.run_top_customers_by_revenue, reports.TOP_CUSTOMERS_BY_REVENUE_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import assign_dense_key, global_rank, rank_within
+from starforge.operators.ordering import assign_dense_key, beside, global_rank, in_order, neighbor_values, rank_within
 
 
 def _key(row):
@@ -64,28 +64,25 @@ def test_empty_frame(spark):
     assert assign_dense_key(df, ["g", "x"], "k").count() == 0
 
 
-def test_number_within_and_neighbors_match_windows(spark):
-    from starforge.operators.ordering import neighbor_values, number_within
-
-    df = _frame(spark).dropDuplicates()
-    order = [("x", "asc"), ("y", "desc")]
-    w = Window.partitionBy("g").orderBy(F.col("x").asc_nulls_first(), F.col("y").desc_nulls_last())
-    numbered = number_within(df, ["g"], order, "n", buckets=4)
-    want = df.withColumn("n", F.row_number().over(w))
-    assert sorted(map(tuple, numbered.collect()), key=_key) == sorted(
-        map(tuple, want.collect()), key=_key)
-
-    got = neighbor_values(df, ["g"], order, ["x", "y"], -1, "p_", number="n", buckets=3)
-    want = df.select("g", "x", "y", F.row_number().over(w).alias("n"),
-                     F.lag("x").over(w).alias("p_x"), F.lag("y").over(w).alias("p_y"))
-    assert sorted(map(tuple, got.select(*want.columns).collect()), key=_key) == sorted(
-        map(tuple, want.collect()), key=_key)
-
-    nxt = neighbor_values(df, [], [("g", "asc"), ("x", "asc"), ("y", "asc")], ["x"], 1, "n_",
-                          number="n", buckets=5)
-    w_all = Window.orderBy(F.col("g").asc_nulls_first(), F.col("x").asc_nulls_first(),
-                           F.col("y").asc_nulls_first())
-    want = df.select("g", "x", "y", F.row_number().over(w_all).alias("n"),
-                     F.lead("x").over(w_all).alias("n_x"))
-    assert sorted(map(tuple, nxt.select(*want.columns).collect()), key=_key) == sorted(
-        map(tuple, want.collect()), key=_key)
+@pytest.mark.parametrize("buckets", [1, 3, 40])
+def test_neighbors_match_windows(spark, buckets):
+    df = _frame(spark)
+    for group, order in ((["g"], [("x", "asc"), ("y", "desc")]), ([], [("g", "asc"), ("x", "asc"), ("y", "asc")])):
+        w = Window.partitionBy(*group).orderBy(*[
+            F.col(c).asc_nulls_first() if way == "asc" else F.col(c).desc_nulls_last() for c, way in order])
+        for step, plain in ((-1, F.lag), (1, F.lead)):
+            got = neighbor_values(df, group, order, ["x", "y"], step, "near", buckets=buckets)
+            want = df.select("g", "x", "y", plain(F.struct("x", "y")).over(w).alias("near"))
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_neighbors_need_no_self_join_and_no_window_over_the_group(spark):
+    """One key holds nearly all rows; its neighbours still come from every bucket."""
+    df = spark.range(20_000).select(F.lit("hot").alias("g"), F.col("id").alias("x"))
+    placed = in_order(df, [("g", "asc"), ("x", "asc")], buckets=8)
+    sizes = [r["count"] for r in placed.groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
+    found = beside(placed, ["g"], ["x"], 1, "near")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "rightHint=(strategy=broadcast)" in plan and "SortMergeJoin" not in plan
+    assert found.where("near.x = x + 1").count() == 19_999
