@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starforge import schemas
 from starforge.plans import deltas
 from starforge.plans.gold import FACT_SALES_SQL
-from starforge.plans.publication import publish_gold
-from starforge.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_SALES_SQL
+from starforge.plans.publication import STAR, publish_gold, published
+from starforge.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_SALES_SQL, silver_products
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.conform import retype_column
 from starforge.sources.landing import CUSTOMER_TEXT, delivery_report, late_delivery_alerts, text_too_wide
+from starforge.sources.ranged import RangedTable, refreshed
 from starforge.sources.tables import read_table
 
 
@@ -79,28 +80,32 @@ def _never_changed(time: str) -> list:
 
 
 def _upserted_sales(wh: Warehouse) -> DataFrame:
-    """Merge all delivered sales into the stored sales table; returns the new version."""
-    if not wh.store.exists("silver", "sales_upserted"):
-        wh.store.write(wh.silver_sales.select(
-            *deltas.SALES_COLUMNS, *_never_changed("last_delivered_at")),
-            "silver", "sales_upserted")
-    target = wh.store.read("silver", "sales_upserted")
-    merged = deltas.upsert_sales(target, deltas.sales_deltas(wh.sources.landing_lines()))
-    wh.store.write(merged, "silver", "sales_upserted")
-    return wh.store.read("silver", "sales_upserted")
+    """The stored sales table with all deliveries merged in; only new ones are read."""
+    return refreshed(
+        RangedTable(wh.store, "silver", "sales_upserted", "sls_ord_num"),
+        [wh.sources.path("crm_sales_details")], [wh.sources.path("landing_lines")],
+        lambda: wh.silver_sales.select(*deltas.SALES_COLUMNS, *_never_changed("last_delivered_at")),
+        lambda files: deltas.keyed_sales_deltas(wh.sources.landing_lines(files)), deltas.upsert_sales)
 
 
 def _merged_customers(wh: Warehouse) -> DataFrame:
-    """Merge all delivered customers into the stored customer table; returns the new version."""
-    if not wh.store.exists("silver", "customers_merged"):
-        wh.store.write(wh.silver_customers.select(
-            *deltas.CUSTOMER_COLUMNS, *_never_changed("updated_at")),
-            "silver", "customers_merged")
-    target = wh.store.read("silver", "customers_merged")
-    valid, _ = deltas.customer_deltas(wh.sources.landing_lines())
-    merged = deltas.merge_customers(target, valid)
-    wh.store.write(merged, "silver", "customers_merged")
-    return wh.store.read("silver", "customers_merged")
+    """The stored customer table with all deliveries merged in; only new ones are read."""
+    return refreshed(
+        RangedTable(wh.store, "silver", "customers_merged", "cst_id"),
+        [wh.sources.path("crm_cust_info")], [wh.sources.path("landing_lines")],
+        lambda: wh.silver_customers.select(*deltas.CUSTOMER_COLUMNS, *_never_changed("updated_at")),
+        lambda files: deltas.customer_deltas(wh.sources.landing_lines(files))[0].where("cst_id IS NOT NULL"), deltas.merge_customers)
+
+
+def _reloaded_sales(wh: Warehouse) -> DataFrame:
+    """The stored sales table from the first extract, later ones and all deliveries; only new deliveries are read."""
+    extracts = read_table(wh.spark, wh.source_dir, "crm_sales_extracts")
+    return refreshed(
+        RangedTable(wh.store, "silver", "sales_reloaded", "sls_ord_num"),
+        [wh.sources.path("crm_sales_details"), wh.sources.path("crm_sales_extracts")], [wh.sources.path("landing_lines")],
+        lambda: deltas.extracted_sales(wh.bronze("crm_sales_details"), extracts),
+        lambda files: deltas.changes_after_extracts(deltas.keyed_sales_deltas(wh.sources.landing_lines(files)), extracts),
+        deltas.upsert_extracted_sales)
 
 
 def run_upsert_sales_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,29 +118,57 @@ def run_merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFram
     return _merged_customers(Warehouse(spark, source_dir)).drop(*deltas.CHANGE_PLACE)
 
 
+def _published_from(wh: Warehouse, job: str, tables: list[str], build) -> DataFrame:
+    """Publish the star schema from ``build()`` unless the job has done so from the same files; returns the fact."""
+    made_from = {"job": job, "files": wh.store.files([wh.sources.path(t) for t in tables])}
+    known = wh.store.note("gold", f"{STAR}__made_from")
+    if known != made_from | {"version": wh.store.current_path("gold", STAR)}:
+        lines = wh.sources.landing_lines()
+        wh.store.write(deltas.parse_sales_lines(lines, amounts_fit=True)[1], "quarantine", "sales_deltas")
+        wh.store.write(deltas.customer_deltas(lines)[1], "quarantine", "customer_deltas")
+        changed = build()
+        publish_gold(wh.store, {name: changed[name] if name in changed else wh.silver(name) for name in schemas.BRONZE_ORDER})
+        wh.store.save_note("gold", f"{STAR}__made_from", made_from | {"version": wh.store.current_path("gold", STAR)})
+    return published(wh.store)["fact_sales"]
+
+
 def run_update_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nightly run: carry delivered sales and customers through to the published star schema.
 
     Unreadable lines are kept in quarantine with their reason. Merging the same
     deliveries again changes nothing, so a run that stopped is simply repeated;
-    until it ends, readers keep the star schema of the night before.
+    until it ends, readers keep the star schema of the night before. A run without news writes nothing.
     """
     wh = Warehouse(spark, source_dir)
-    lines = wh.sources.landing_lines()
-    wh.store.write(deltas.parse_sales_lines(lines)[1], "quarantine", "sales_deltas")
-    wh.store.write(deltas.customer_deltas(lines)[1], "quarantine", "customer_deltas")
-    changed = {"crm_sales_details": _upserted_sales(wh), "crm_cust_info": _merged_customers(wh)}
-    silver = {name: changed[name] if name in changed else wh.silver(name) for name in schemas.BRONZE_ORDER}
-    return publish_gold(wh.store, silver)["fact_sales"]
+    return _published_from(wh, "update", [*schemas.BRONZE_ORDER, "landing_lines"], lambda: {
+        "crm_sales_details": _upserted_sales(wh), "crm_cust_info": _merged_customers(wh)})
 
 
-def run_reload_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite the clean sales table from the first extract, later ones and all deliveries."""
+def run_reload_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly run over everything that has arrived: the newest extracts and all deliveries.
+
+    Sales and customers come from tables that take in full extracts and deliveries alike, products
+    from their latest extract. Whatever was replaced since the last run, the result is
+    that of a first run over what lies there now.
+    """
     wh = Warehouse(spark, source_dir)
-    wh.store.write(deltas.reloaded_sales(
-        wh.bronze("crm_sales_details"), read_table(spark, source_dir, "crm_sales_extracts"),
-        deltas.sales_deltas(wh.sources.landing_lines())), "silver", "sales_reloaded")
-    return wh.store.read("silver", "sales_reloaded")
+    tables = [*schemas.BRONZE_ORDER, "landing_lines", "crm_sales_extracts", "crm_prd_extracts"]
+    return _published_from(wh, "reload", tables, lambda: {
+        "crm_sales_details": _reloaded_sales(wh), "crm_cust_info": _merged_customers(wh),
+        "crm_prd_info": silver_products(_latest_products(wh), wh.as_of)})
+
+
+def _latest_products(wh: Warehouse) -> DataFrame:
+    """Raw products of the latest extract, or the first one if there is no later."""
+    extracts = read_table(wh.spark, wh.source_dir, "crm_prd_extracts")
+    latest = extracts.agg(F.max("extracted_at").alias("at")).where("at IS NOT NULL")
+    rows = extracts.join(F.broadcast(latest), F.col("extracted_at") == F.col("at")).select(*schemas.BRONZE["crm_prd_info"].fieldNames())
+    return rows if latest.count() else wh.bronze("crm_prd_info")
+
+
+def run_reload_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean sales table from the first extract, later ones and all deliveries."""
+    return _reloaded_sales(Warehouse(spark, source_dir)).drop(*deltas.CHANGE_PLACE)
 
 
 def run_customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,10 +55,16 @@ def clean_customer_columns() -> list:
 
 
 def sales_deltas(lines: DataFrame) -> DataFrame:
-    valid, _ = parse_sales_lines(lines)
+    """Delivered sales lines, cleaned; lines whose amount is beyond an integer are left to quarantine."""
+    valid, _ = parse_sales_lines(lines, amounts_fit=True)
     return clean_delta_sales(valid)
 
 
+def keyed_sales_deltas(lines: DataFrame) -> DataFrame:
+    """The changes that a merge by order and product can use."""
+    return sales_deltas(lines).where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
+
+
 # -- incremental append -------------------------------------------------------
 def _mark_of(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
@@ -133,27 +139,35 @@ def upsert_sales(target: DataFrame, changes: DataFrame) -> DataFrame:
     return _merge_latest(target, usable, ["sls_ord_num", "sls_prd_key"], SALES_COLUMNS, "last_delivered_at")
 
 
-def reloaded_sales(base: DataFrame, extracts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Clean sales after later extracts have re-exported recent orders.
+def latest_extracts(extracts: DataFrame) -> DataFrame:
+    """Each order in the later extracts with the time of the latest one that lists it."""
+    return extracts.where("sls_ord_num IS NOT NULL").groupBy("sls_ord_num").agg(F.max("extracted_at").alias("extracted_at"))
+
+
+def extracted_sales(base: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Clean sales from raw lines after later extracts have re-exported recent orders.
 
-    ``base`` and ``extracts`` hold raw sales lines, ``changes`` cleaned ones.
     An order found in later extracts takes exactly its lines from the latest of
-    them, so lines cancelled since then disappear. Changes then win by order and
-    product as in ``upsert_sales``, except those delivered before the extract
-    that an order was taken from, which already knew them. ``extracted_at`` and
-    ``last_delivered_at`` tell where a line came from.
+    them, so lines cancelled since then disappear. ``extracted_at`` tells which it was.
     """
-    listed = extracts.where("sls_ord_num IS NOT NULL")
-    latest = listed.groupBy("sls_ord_num").agg(F.max("extracted_at").alias("extracted_at"))
+    latest = latest_extracts(extracts)
     first = base.join(latest, "sls_ord_num", "left_anti").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
-    taken = listed.join(latest, ["sls_ord_num", "extracted_at"], "left_semi")
+    taken = extracts.join(latest, ["sls_ord_num", "extracted_at"], "left_semi")
     columns = [*SALES_COLUMNS, "extracted_at"]
-    target = clean_sales(first.select(*columns).unionByName(taken.select(*columns)), lenient_dates=True).withColumns({
+    return clean_sales(first.select(*columns).unionByName(taken.select(*columns)), lenient_dates=True).withColumns({
         "last_delivered_at": F.lit(None).cast("timestamp_ntz"), "last_line_no": F.lit(None).cast("int"),
         "last_file_name": F.lit(None).cast("string")})
-    newer = changes.where("sls_prd_key IS NOT NULL AND sls_ord_num IS NOT NULL").join(latest, "sls_ord_num", "left").where(
+
+
+def changes_after_extracts(changes: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Changes delivered after the extract that their order was taken from, which knew all earlier ones."""
+    return changes.join(latest_extracts(extracts), "sls_ord_num", "left").where(
         "extracted_at IS NULL OR delivered_at > extracted_at").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
-    return _merge_latest(target, newer, ["sls_ord_num", "sls_prd_key"], columns, "last_delivered_at").drop(*CHANGE_PLACE)
+
+
+def upsert_extracted_sales(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """``upsert_sales`` for rows of ``extracted_sales`` and ``changes_after_extracts``."""
+    return _merge_latest(target, changes, ["sls_ord_num", "sls_prd_key"], [*SALES_COLUMNS, "extracted_at"], "last_delivered_at")
 
 
 def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:

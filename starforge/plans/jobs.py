@@ -1,7 +1,7 @@
 """Runnable silver and gold jobs: each takes a session and a source folder.
 
 Silver jobs write their table by full refresh (a new committed version) and
-return it read back from storage. Gold jobs publish their frame as a view.
+return it read back from storage. Gold jobs publish their object as ``gold.<name>``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge import schemas
+from starforge.plans.publication import publish_object
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.conform import conform_schema, width_guard
 
@@ -47,19 +48,18 @@ def run_silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return wh.publish("dim_customers", wh.dim_customers)
+    return publish_object(wh.store, "dim_customers", wh.dim_customers)
 
 
 def run_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return wh.publish("dim_products", wh.dim_products)
+    return publish_object(wh.store, "dim_products", wh.dim_products)
 
 
 def run_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return wh.publish("fact_sales", wh.fact_sales)
+    return publish_object(wh.store, "fact_sales", wh.fact_sales)
 
 
 def run_flat_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
-    return wh.publish("flat_sales", wh.flat_sales)
+    return Warehouse(spark, source_dir).flat_sales

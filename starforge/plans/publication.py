@@ -49,6 +49,17 @@ def published(store: TableStore) -> dict[str, DataFrame]:
     return {name: star.where(F.col("object") == name).select(*columns) for name, columns in OBJECTS.items()}
 
 
+def publish_object(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Publish one gold object by itself, under the name it also has in the star schema.
+
+    The other objects stay as they are. Keys depend only on the extracts, so they fit together as long as all
+    come from the same ones; ``publish_gold`` makes sure of that.
+    """
+    store.write(df, "gold", f"{name}_rows")
+    store.spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS SELECT * FROM gold.{name}_rows")
+    return store.read("gold", f"{name}_rows")
+
+
 def open_gold(store: TableStore) -> None:
     """Name the stored star schema in the catalog of a session that has not published it itself."""
     store.attach("gold", STAR)

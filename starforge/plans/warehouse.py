@@ -86,8 +86,3 @@ class Warehouse:
     def flat_sales(self) -> DataFrame:
         return self._memo("gold.flat_sales", lambda: gold.flat_sales(
             self.silver_sales, self.dim_customers, self.dim_products))
-
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Publish a gold frame as a session view under its own name."""
-        df.createOrReplaceTempView(name)
-        return df

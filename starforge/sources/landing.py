@@ -50,12 +50,13 @@ def delivery_lines(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.filter(F.col("file_name").startswith(prefix) & (F.col("line_no") != 1))
 
 
-def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_sales_lines(lines: DataFrame, amounts_fit: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed sales delta rows and quarantined lines.
 
     Blank lines (empty after dropping one trailing CR) are skipped. A valid
     line has exactly nine fields and fields 3-9 empty or integers that fit
-    (bigint for the customer id, int otherwise), as does quantity times price.
+    (bigint for the customer id, int otherwise). With ``amounts_fit``, quantity times price has
+    to fit as well, so that amounts can be repaired.
     """
     text = drop_one_trailing_cr(F.col("line"))
     data = (delivery_lines(lines, SALES_PREFIX)
@@ -70,8 +71,9 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                                                  F.size("_f").cast("string")))
     for ok, label in checks:
         reason = reason.when(~ok, F.lit(label))
-    amount = F.col("_f")[7].try_cast("bigint") * F.abs(F.col("_f")[8].try_cast("bigint"))
-    reason = reason.when(F.abs(amount) > MAX_INT, F.lit("amount out of range"))
+    if amounts_fit:
+        amount = F.col("_f")[7].try_cast("bigint") * F.abs(F.col("_f")[8].try_cast("bigint"))
+        reason = reason.when(F.abs(amount) > MAX_INT, F.lit("amount out of range"))
     staged = data.select(
         *DELIVERY, "line",
         _empty_as_null(F.col("_f")[0]).alias("sls_ord_num"),

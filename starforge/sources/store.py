@@ -13,6 +13,7 @@ version (full refresh) or all committed batches (append).
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ VERSION_PREFIX = "v-"
 BATCH_PREFIX = "batch-"
 
 
-def _new_id() -> str:
+def new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -49,6 +50,21 @@ class _Fs:
         if not fs.rename(p, self._jvm.org.apache.hadoop.fs.Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def folders(self, path: str, prefix: str) -> list[str]:
+        fs, p = self._path(path)
+        found = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+        return sorted(name for name in found if name.startswith(prefix))
+
+    def files(self, path: str) -> list[str]:
+        """Data files at or below a path, each with its size and time of change."""
+        fs, p = self._path(path)
+        found, listed = [], fs.listFiles(p, True)
+        while listed.hasNext():
+            status = listed.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        return sorted(found)
+
     def committed_children(self, path: str, prefix: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -86,6 +102,14 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def folders(self, path: str, prefix: str) -> list[str]:
+        """Names of the folders directly below ``path`` that begin with ``prefix``."""
+        return self._fs.folders(path, prefix)
+
+    def files(self, paths: list[str]) -> list[str]:
+        """Data files at or below some paths as ``path|size|time``, to tell whether anything changed."""
+        return sorted(file for path in paths for file in self._fs.files(path))
+
     # -- full refresh -------------------------------------------------------
     def write(self, df: DataFrame, layer: str, name: str,
               check: Callable[[dict], None] | None = None,
@@ -100,7 +124,7 @@ class TableStore:
         failure the previous version stays current.
         """
         started = time.monotonic()
-        version = f"{VERSION_PREFIX}{_new_id()}"
+        version = f"{VERSION_PREFIX}{new_id()}"
         final = f"{self.table_path(layer, name)}/{version}"
         target = f"{self.table_path(layer, name)}/_pending-{version}" if check else final
         observation = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
@@ -161,6 +185,14 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    # -- notes --------------------------------------------------------------
+    def save_note(self, layer: str, name: str, note: dict) -> None:
+        """Store a small record, such as what a table was made from."""
+        self.write(self.spark.createDataFrame([(json.dumps(note),)], "note string").coalesce(1), layer, name)
+
+    def note(self, layer: str, name: str) -> dict | None:
+        return json.loads(self.read(layer, name).first()["note"]) if self.exists(layer, name) else None
+
     # -- catalog ------------------------------------------------------------
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(

@@ -19,8 +19,9 @@ def read_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_table(spark, folder, "landing_lines")
+def read_landing_lines(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """Delivered lines, all of them or those in some files."""
+    df = spark.read.parquet(*files) if files else read_table(spark, folder, "landing_lines")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name)
                        for f in schemas.LANDING_LINES.fields])
 
@@ -37,5 +38,8 @@ class SourceTables:
             return read_bronze(self.spark, self.folder, name)
         raise AttributeError(name)
 
-    def landing_lines(self) -> DataFrame:
-        return read_landing_lines(self.spark, self.folder)
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
+    def landing_lines(self, files: list[str] | None = None) -> DataFrame:
+        return read_landing_lines(self.spark, self.folder, files)

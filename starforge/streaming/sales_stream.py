@@ -48,7 +48,7 @@ def start_sales_ingest(lines: DataFrame, sink: str, quarantine: str, checkpoint:
                        available_now: bool = True,
                        interval: str | None = None) -> list[StreamingQuery]:
     """Start the clean-rows and quarantine sinks; returns both running queries."""
-    valid, bad = parse_sales_lines(lines)
+    valid, bad = parse_sales_lines(lines, amounts_fit=True)
     clean = clean_delta_sales(valid)
     queries = []
     for frame, path, name in ((clean, sink, "valid"), (bad, quarantine, "quarantine")):
@@ -60,7 +60,7 @@ def start_sales_ingest(lines: DataFrame, sink: str, quarantine: str, checkpoint:
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
     """Lines and revenue per order date, each (file name, line number) counted once."""
-    valid, _ = parse_sales_lines(lines)
+    valid, _ = parse_sales_lines(lines, amounts_fit=True)
     clean = clean_delta_sales(valid).dropDuplicates(["file_name", "line_no"])
     return (clean.groupBy(F.col("sls_order_dt").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("lines"),

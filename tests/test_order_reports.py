@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from starforge.plans import order_reports
-from starforge.plans.deltas import reloaded_sales
+from starforge.plans.deltas import changes_after_extracts, extracted_sales, upsert_extracted_sales
 
 SALES = ("sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, "
          "sls_quantity int, sls_sales int")
@@ -66,7 +66,7 @@ def test_an_order_follows_its_latest_extract_and_later_changes(spark):
         "sls_ord_num string, sls_prd_key string, sls_sales int, delivered_at timestamp_ntz, line_no int").selectExpr(
         "*", "1L AS sls_cust_id", "DATE'2025-01-01' AS sls_order_dt", "DATE'2025-01-01' AS sls_ship_dt",
         "DATE'2025-01-01' AS sls_due_dt", "1 AS sls_quantity", "sls_sales AS sls_price", "'f' AS file_name")
-    rows = reloaded_sales(base, extracts, changes)
+    rows = upsert_extracted_sales(extracted_sales(base, extracts), changes_after_extracts(changes, extracts))
     found = rows.select("sls_ord_num", "sls_prd_key", "sls_sales", "extracted_at", "last_delivered_at").collect()
     assert sorted(map(tuple, found), key=str) == sorted([
         ("A", "Q", 3, late, None), ("A", "Q", 3, late, None), ("B", "P", 5, None, after), ("C", "P", 7, None, early),
