@@ -9,7 +9,7 @@ from starforge import schemas
 from starforge.plans import deltas
 from starforge.plans.gold import FACT_SALES_SQL
 from starforge.plans.publication import STAR, publish_gold, published
-from starforge.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_SALES_SQL, silver_products
+from starforge.plans.silver import silver_products
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.conform import retype_column
 from starforge.sources.landing import CUSTOMER_TEXT, delivery_report, late_delivery_alerts, text_too_wide
@@ -197,6 +197,6 @@ def run_retype_customer_create_date(spark: SparkSession, source_dir: str) -> Dat
     return spark.table("bronze.crm_cust_info")
 
 
-# The sales fact over silver sales and customers that hold all deliveries.
-UPDATE_WAREHOUSE_SQL = FACT_SALES_SQL.replace(SILVER_SALES_SQL, deltas.UPSERT_SALES_DELTAS_SQL).replace(
-    f"silver_customers AS ({SILVER_CUSTOMERS_SQL})", f"silver_customers AS ({deltas.MERGE_CUSTOMER_CHANGES_SQL})")
+# The sales fact over clean sales and customers that hold all deliveries.
+UPDATE_WAREHOUSE_SQL = FACT_SALES_SQL.replace("FROM silver_sales s", f"FROM ({deltas.UPSERT_SALES_DELTAS_SQL}) s").replace(
+    "FROM silver_customers c", f"FROM ({deltas.MERGE_CUSTOMER_CHANGES_SQL}) c")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import cleansing as C
 from starforge.operators.history import change_feed, change_periods
-from starforge.plans.silver import CUSTOMER_ATTRS, SILVER_CTES, clean_products, clean_sales
+from starforge.plans.silver import CUSTOMER_ATTRS, clean_products, clean_sales
 from starforge.sources.landing import (
     CUSTOMER_TEXT,
     parse_customer_lines,
@@ -170,6 +170,12 @@ def upsert_extracted_sales(target: DataFrame, changes: DataFrame) -> DataFrame:
     return _merge_latest(target, changes, ["sls_ord_num", "sls_prd_key"], [*SALES_COLUMNS, "extracted_at"], "last_delivered_at")
 
 
+def clean_customer_changes(changes: DataFrame) -> DataFrame:
+    """Delivered customers with an id, cleaned by the silver rules."""
+    return changes.filter(F.col("cst_id").isNotNull()).select(
+        *clean_customer_columns(), "cst_create_date", "delivered_at", "line_no", "file_name")
+
+
 def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite customers by their latest delivered change (no history kept).
 
@@ -177,9 +183,7 @@ def merge_customers(target: DataFrame, changes: DataFrame) -> DataFrame:
     ``CHANGE_PLACE``; changes are cleaned by the silver rules. One row per
     customer id of either side.
     """
-    usable = changes.filter(F.col("cst_id").isNotNull()).select(
-        *clean_customer_columns(), "cst_create_date", "delivered_at", "line_no", "file_name")
-    return _merge_latest(target, usable, ["cst_id"], CUSTOMER_COLUMNS, "updated_at")
+    return _merge_latest(target, clean_customer_changes(changes), ["cst_id"], CUSTOMER_COLUMNS, "updated_at")
 
 
 # -- product history ----------------------------------------------------------
@@ -208,20 +212,23 @@ def product_history(extracts: DataFrame) -> DataFrame:
 
 
 # -- customer history ---------------------------------------------------------
+def customer_versions(bronze_customers: DataFrame) -> DataFrame:
+    """Cleaned attributes of every dated customer row, with its ``day``."""
+    return (bronze_customers
+            .filter(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
+            .select(*clean_customer_columns(), F.col("cst_create_date").cast("date").alias("day")))
+
+
 def customer_history(bronze_customers: DataFrame) -> DataFrame:
     """Type 2 history of cleaned customer attributes, one row per unchanged period.
 
     Rows need an id and a create date. Rows of one id and day collapse to the
     largest attribute tuple (NULL lowest), a partial aggregate.
     """
-    cleaned = (bronze_customers
-               .filter(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
-               .select(*clean_customer_columns(),
-                       F.col("cst_create_date").cast("date").alias("_day")))
-    daily = (cleaned.groupBy("cst_id", "_day")
+    daily = (customer_versions(bronze_customers).groupBy("cst_id", "day")
              .agg(F.max(F.struct(*CUSTOMER_ATTRS)).alias("_a"))
-             .select("cst_id", "_day", *[F.col(f"_a.{a}").alias(a) for a in CUSTOMER_ATTRS]))
-    return change_periods(daily, ["cst_id"], "_day", CUSTOMER_ATTRS)
+             .select("cst_id", "day", *[F.col(f"_a.{a}").alias(a) for a in CUSTOMER_ATTRS]))
+    return change_periods(daily, ["cst_id"], "day", CUSTOMER_ATTRS)
 
 
 def customer_changes(bronze_customers: DataFrame) -> DataFrame:
@@ -238,7 +245,8 @@ def customer_deltas(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB twins.
+# DuckDB twins. Beside the raw tables they read the clean ones: silver_sales and so on, and clean_sales_deltas,
+# clean_customer_deltas and clean_customer_versions for cleaned rows that are not merged yet.
 
 _CR = "chr(13)"
 
@@ -269,48 +277,23 @@ sales_valid AS (
 )"""
 
 
-def _lenient_date_sql(col: str) -> str:
-    return (f"CASE WHEN {col} IS NULL OR {col} = 0 OR length(CAST({col} AS VARCHAR)) <> 8 "
-            f"THEN NULL ELSE CAST(try_strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-
-_CLEAN_DELTA_SALES_SQL = f"""
-sales_clean AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-         {_lenient_date_sql('sls_order_dt')} AS sls_order_dt,
-         {_lenient_date_sql('sls_ship_dt')} AS sls_ship_dt,
-         {_lenient_date_sql('sls_due_dt')} AS sls_due_dt,
-         CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                   OR sls_sales <> sls_quantity * abs(sls_price)
-              THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-         sls_quantity,
-         CASE WHEN sls_price IS NULL OR sls_price <= 0
-              THEN CAST(sls_sales // NULLIF(sls_quantity, 0) AS INTEGER)
-              ELSE sls_price END AS sls_price,
-         file_name, delivered_at, line_no
-  FROM sales_valid)"""
-
-DELTA_SALES_CTES = f"{_split_sales_sql()}, {_CLEAN_DELTA_SALES_SQL}"
-
 INGEST_SALES_DELTAS_SQL = f"WITH {_split_sales_sql()} SELECT * FROM sales_valid"
 
 INCREMENTAL_APPEND_SALES_SQL = f"""
-WITH {SILVER_CTES}, {DELTA_SALES_CTES}
 SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS VARCHAR) AS file_name,
        CAST(NULL AS TIMESTAMP) AS delivered_at
 FROM silver_sales
 UNION ALL
-SELECT {", ".join(SALES_COLUMNS)}, file_name, delivered_at FROM sales_clean
+SELECT {", ".join(SALES_COLUMNS)}, file_name, delivered_at FROM clean_sales_deltas
 """
 
 UPSERT_SALES_DELTAS_SQL = f"""
-WITH {SILVER_CTES}, {DELTA_SALES_CTES},
-winners AS (
+WITH winners AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key
                                  ORDER BY delivered_at DESC, line_no DESC,
                                           file_name DESC) AS rn
-    FROM sales_clean WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) w
+    FROM clean_sales_deltas WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) w
   WHERE rn = 1)
 SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS last_delivered_at
 FROM silver_sales s
@@ -348,22 +331,12 @@ cells AS (
 SELECT * FROM cells WHERE char_length > 50
 """
 
-_CLEAN_CUSTOMER_SQL = """
-cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
-trim(cst_lastname, ' ') AS cst_lastname,
-CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
-     ELSE 'N/A' END AS cst_marital_status,
-CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
-     ELSE 'N/A' END AS cst_gndr"""
-
 MERGE_CUSTOMER_CHANGES_SQL = f"""
-WITH {SILVER_CTES}, {_CUSTOMER_LINES_SQL},
-winners AS (
+WITH winners AS (
   SELECT * FROM (
-    SELECT {_CLEAN_CUSTOMER_SQL}, cst_create_date, delivered_at,
-           row_number() OVER (PARTITION BY cst_id ORDER BY delivered_at DESC, line_no DESC,
+    SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY delivered_at DESC, line_no DESC,
                                                    file_name DESC) AS rn
-    FROM cust_valid WHERE cst_id IS NOT NULL) w
+    FROM clean_customer_deltas) w
   WHERE rn = 1)
 SELECT {", ".join(CUSTOMER_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS updated_at
 FROM silver_customers s WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.cst_id = s.cst_id)
@@ -374,14 +347,11 @@ SELECT {", ".join(CUSTOMER_COLUMNS)}, delivered_at FROM winners
 _ATTRS = ", ".join(CUSTOMER_ATTRS)
 
 CUSTOMER_HISTORY_SCD2_SQL = f"""
-WITH cleaned AS (
-  SELECT {_CLEAN_CUSTOMER_SQL}, CAST(cst_create_date AS DATE) AS day
-  FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL),
-daily AS (
+WITH daily AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY cst_id, day ORDER BY
       {", ".join(f"{a} DESC NULLS LAST" for a in CUSTOMER_ATTRS)}) AS rn
-    FROM cleaned) d WHERE rn = 1),
+    FROM clean_customer_versions) d WHERE rn = 1),
 flagged AS (
   SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY day) AS pos,
          {" OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER (PARTITION BY cst_id ORDER BY day)" for a in CUSTOMER_ATTRS)} AS changed
@@ -405,32 +375,3 @@ p AS (
                {", ".join(f"{a} ASC NULLS FIRST" for a in CUSTOMER_ATTRS)}))
 {" UNION ALL ".join(f"SELECT cst_id, cst_create_date AS changed_at, '{a}' AS column_name, prev_{a} AS old_value, {a} AS new_value FROM p WHERE pos > 1 AND {a} IS DISTINCT FROM prev_{a}" for a in CUSTOMER_ATTRS)}
 """
-
-RELOAD_SALES_EXTRACTS_SQL = f"""
-WITH latest AS (
-  SELECT sls_ord_num AS o, max(extracted_at) AS taken_at FROM crm_sales_extracts WHERE sls_ord_num IS NOT NULL GROUP BY 1),
-raw_lines AS (
-  SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS extracted_at
-  FROM crm_sales_details s WHERE NOT EXISTS (SELECT 1 FROM latest WHERE o = s.sls_ord_num)
-  UNION ALL
-  SELECT {", ".join(SALES_COLUMNS)}, extracted_at
-  FROM crm_sales_extracts JOIN latest ON o = sls_ord_num AND taken_at = extracted_at),
-{DELTA_SALES_CTES},
-target AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id, {_lenient_date_sql('sls_order_dt')} AS sls_order_dt,
-         {_lenient_date_sql('sls_ship_dt')} AS sls_ship_dt, {_lenient_date_sql('sls_due_dt')} AS sls_due_dt,
-         CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-              THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales, sls_quantity,
-         CASE WHEN sls_price IS NULL OR sls_price <= 0
-              THEN CAST(sls_sales // NULLIF(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price, extracted_at
-  FROM raw_lines),
-winners AS (
-  SELECT * FROM sales_clean LEFT JOIN latest ON o = sls_ord_num
-  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL AND (taken_at IS NULL OR delivered_at > taken_at)
-  QUALIFY row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key
-                             ORDER BY delivered_at DESC, line_no DESC, file_name DESC) = 1)
-SELECT *, CAST(NULL AS TIMESTAMP) AS last_delivered_at FROM target t
-WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.sls_ord_num = t.sls_ord_num AND w.sls_prd_key = t.sls_prd_key)
-UNION ALL
-SELECT {", ".join(SALES_COLUMNS)}, CAST(NULL AS TIMESTAMP), delivered_at FROM winners
-"""

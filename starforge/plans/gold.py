@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions.cleansing import UNKNOWN
 from starforge.operators.ordering import assign_dense_key
-from starforge.plans.silver import SILVER_CTES
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
                     "marital_status", "gender", "birthdate", "create_date"]
@@ -129,13 +128,13 @@ def flat_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 
 # ---------------------------------------------------------------------------
-# DuckDB twins over the raw tables.
+# DuckDB twins over the clean tables, named silver_customers and so on.
 
 def _order_by(cols: list[str]) -> str:
     return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
 
 
-GOLD_CTES = f"""{SILVER_CTES},
+GOLD_CTES = f"""
 customer_rows AS (
   SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
          c.cst_firstname AS first_name, c.cst_lastname AS last_name,

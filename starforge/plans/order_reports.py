@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.plans.deltas import CUSTOMER_HISTORY_SCD2_SQL
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.reports import product_pairs_in_orders
-from starforge.plans.silver import SILVER_CTES, SILVER_SALES_SQL, clean_sales
+from starforge.plans.silver import clean_sales
 
 
 def fact_sales_as_ordered(sales: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def recommend_products(sales: DataFrame, products: DataFrame, customers: DataFra
 
 
 FACT_SALES_AS_ORDERED_SQL = f"""
-WITH {SILVER_CTES}, history AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+WITH history AS ({CUSTOMER_HISTORY_SCD2_SQL}),
 lines AS (SELECT *, row_number() OVER () AS line FROM silver_sales),
 versions AS (
   SELECT line, prd_id, cat_id, prd_cost FROM lines JOIN silver_products ON prd_key = sls_prd_key AND prd_start_dt <= sls_order_dt
@@ -111,7 +111,7 @@ WITH {GOLD_CTES},
 raw_months AS (
   SELECT CAST(date_trunc('month', s.sls_order_dt) AS DATE) AS m, count(*) AS n, coalesce(sum(r.sls_sales), 0) AS raw,
          coalesce(sum(s.sls_sales), 0) AS clean
-  FROM ({SILVER_SALES_SQL}) s
+  FROM silver_sales s
   POSITIONAL JOIN crm_sales_details r GROUP BY 1),
 gold_months AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, count(*) AS n, coalesce(sum(sales_amount), 0) AS amount,
@@ -124,9 +124,8 @@ SELECT r.m AS order_month, r.n AS source_lines, CAST(raw AS BIGINT) AS source_am
 FROM raw_months r JOIN gold_months g ON r.m IS NOT DISTINCT FROM g.m
 """
 
-RECOMMEND_PRODUCTS_SQL = f"""
-WITH {SILVER_CTES},
-lines AS (SELECT DISTINCT sls_ord_num AS o, sls_cust_id AS c, sls_prd_key AS p FROM silver_sales
+RECOMMEND_PRODUCTS_SQL = """
+WITH lines AS (SELECT DISTINCT sls_ord_num AS o, sls_cust_id AS c, sls_prd_key AS p FROM silver_sales
           WHERE sls_ord_num IS NOT NULL AND sls_cust_id IS NOT NULL AND sls_prd_key IN (SELECT prd_key FROM silver_products)),
 near AS (
   SELECT a.p, b.p AS q FROM lines a JOIN lines b ON a.o = b.o AND a.p <> b.p GROUP BY a.p, b.p

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge import schemas
-from starforge.plans.deltas import DELTA_SALES_CTES, SALES_COLUMNS, clean_delta_sales
+from starforge.plans.deltas import SALES_COLUMNS, clean_delta_sales
 from starforge.sources.landing import parse_sales_lines
 from starforge.sources.store import TableStore
 
@@ -81,15 +81,13 @@ def start_daily_revenue(lines: DataFrame, store: TableStore, layer: str, name: s
 
 
 # ---------------------------------------------------------------------------
-# DuckDB twins of the final sink contents.
+# DuckDB twins of the final sink contents, over the cleaned deliveries.
 
-STREAM_INGEST_SALES_SQL = (f"WITH {DELTA_SALES_CTES} SELECT {', '.join(SALES_COLUMNS)}, "
-                           f"file_name, delivered_at, line_no FROM sales_clean")
+STREAM_INGEST_SALES_SQL = f"SELECT {', '.join(SALES_COLUMNS)}, file_name, delivered_at, line_no FROM clean_sales_deltas"
 
-STREAM_DAILY_REVENUE_SQL = f"""
-WITH {DELTA_SALES_CTES}
+STREAM_DAILY_REVENUE_SQL = """
 SELECT sls_order_dt AS order_date, count(*) AS lines,
        CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue
-FROM (SELECT DISTINCT ON (file_name, line_no) * FROM sales_clean) d
+FROM (SELECT DISTINCT ON (file_name, line_no) * FROM clean_sales_deltas) d
 GROUP BY sls_order_dt
 """

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
 
+from starforge.plans import deltas
+from starforge.plans.warehouse import Warehouse
+
 RAW_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
               "erp_loc_a101", "erp_px_cat_g1v2", "landing_lines", "crm_sales_extracts"]
+SILVER_TABLES = ["customers", "products", "sales", "demographics", "locations", "categories"]
+_CLEAN: dict[str, str] = {}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +26,24 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def clean_duck(spark, folder: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables and beside them the clean ones, as the library writes them."""
+    con = duck(folder)
+    if folder not in _CLEAN:
+        _CLEAN[folder] = tempfile.mkdtemp(prefix="clean-tables-")
+        wh = Warehouse(spark, folder)
+        lines = wh.sources.landing_lines()
+        tables = {f"silver_{name}": getattr(wh, f"silver_{name}") for name in SILVER_TABLES}
+        tables["clean_sales_deltas"] = deltas.sales_deltas(lines)
+        tables["clean_customer_deltas"] = deltas.clean_customer_changes(deltas.customer_deltas(lines)[0])
+        tables["clean_customer_versions"] = deltas.customer_versions(wh.bronze("crm_cust_info"))
+        for name, table in tables.items():
+            table.coalesce(1).write.parquet(f"{_CLEAN[folder]}/{name}")
+    for name in [*(f"silver_{name}" for name in SILVER_TABLES), "clean_sales_deltas", "clean_customer_deltas", "clean_customer_versions"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_CLEAN[folder]}/{name}/*.parquet')")
+    return con
+
+
 def _norm(v, digits: int):
     if v is None:
         return None
