@@ -147,6 +147,11 @@ def rank_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str
     return df.join(ranks, _null_safe_on(df, ranks, keyed, "_t_")).select(*df.columns, name)
 
 
+def value_ranks(df: DataFrame, column: str, direction: str, name: str) -> DataFrame:
+    """Each value of a column with ``name`` = 1 + number of rows strictly earlier (SQL ``rank``)."""
+    return ordered_counts(df.select(column), [(column, direction)]).select(column, (F.col("_before") + 1).alias(name))
+
+
 def global_rank(df: DataFrame, order: OrderSpec, name: str,
                 buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly earlier in ``order`` (SQL ``rank``)."""

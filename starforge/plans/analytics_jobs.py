@@ -14,4 +14,4 @@ def run_customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_sales_forecast_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_forecast(Warehouse(spark, source_dir).flat_sales)
+    return analytics.sales_forecast(Warehouse(spark, source_dir).described_sales)

@@ -98,6 +98,7 @@ def incremental_append(store: TableStore, layer: str, name: str, initial: DataFr
         batch = newer.filter(F.col(ts) <= F.lit(upper.strftime("%Y-%m-%d %H:%M:%S.%f"))
                              .cast("timestamp_ntz"))
         store.append_batch(batch, layer, name, _mark_of(upper))
+        store.merge_batches(layer, name)
     return store.read_batches(layer, name)
 
 

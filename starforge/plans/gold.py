@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.cleansing import UNKNOWN
+from starforge.operators.lookup import lookup
 from starforge.operators.ordering import assign_dense_key
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
@@ -78,14 +79,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every clean sales line with surrogate keys in place of natural keys.
 
-    Both lookups are two-column projections; adaptive execution broadcasts
-    them when their measured size allows and otherwise splits hot fact keys
-    (one customer or product can hold a large share of lines) across tasks.
+    Both lookups are two-column projections. One customer or product can hold a large share of
+    the lines, and many lines name none, so these are dealt out over all tasks.
     """
-    p = products.select(F.col("product_number").alias("_pn"), "product_key")
-    c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = (sales.join(p, sales["sls_prd_key"] == p["_pn"], "left")
-                   .join(c, sales["sls_cust_id"] == c["_cid"], "left"))
+    with_product = lookup(sales, products.select("product_number", "product_key"), "sls_prd_key", "product_number")
+    joined = lookup(with_product, customers.select("customer_id", "customer_key"), "sls_cust_id", "customer_id")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),

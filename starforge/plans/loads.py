@@ -107,18 +107,19 @@ def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def staged_lenient_load(spark: SparkSession, path: str, schema: T.StructType,
-                        date_cols: list[str]) -> DataFrame:
+                        date_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Load an extract whose ``date_cols`` arrive as text, reading them leniently.
 
     The file is read with the date columns as strings; every CR and LF is
     removed from them and they are parsed as yyyy-MM-dd, else yyyy.MM.dd. An
-    empty or impossible date gives NULL instead of failing the load.
+    empty or impossible date gives NULL instead of failing the load. Returns the readable rows and
+    the unreadable ones, such as those with an id that is no number, with their text in ``_corrupt_record``.
     """
     staged = T.StructType([T.StructField(f.name, T.StringType(), True, f.metadata)
                            if f.name in date_cols else f for f in schema.fields])
-    raw = csv_bulk_load(spark, path, staged).drop(CORRUPT)
-    return raw.withColumns({c: lenient_date(F.translate(F.col(c), "\r\n", "")).cast(
+    read = csv_bulk_load(spark, path, staged).withColumns({c: lenient_date(F.translate(F.col(c), "\r\n", "")).cast(
         schema[c].dataType) for c in date_cols})
+    return read.where(F.col(CORRUPT).isNull()).drop(CORRUPT), read.where(F.col(CORRUPT).isNotNull())
 
 
 def load_bronze_table(run: LoadRun, store: TableStore, name: str, path: str) -> None:

@@ -18,7 +18,7 @@ def run_agg_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_agg_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.agg_sales_monthly(Warehouse(spark, source_dir).flat_sales)
+    return reports.agg_sales_monthly(Warehouse(spark, source_dir).counted_sales)
 
 
 def run_top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,28 +31,28 @@ def run_customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_cohort_retention(Warehouse(spark, source_dir).flat_sales)
+    return reports.customer_cohort_retention(Warehouse(spark, source_dir).counted_sales)
 
 
 def run_new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.new_vs_returning_monthly(Warehouse(spark, source_dir).flat_sales)
+    return reports.new_vs_returning_monthly(Warehouse(spark, source_dir).counted_sales)
 
 
 def run_sales_by_age_band_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.sales_by_age_band_gender(wh.flat_sales, wh.as_of)
+    return reports.sales_by_age_band_gender(wh.counted_sales, wh.as_of)
 
 
 def run_shipping_lead_time_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.shipping_lead_time_monthly(Warehouse(spark, source_dir).flat_sales)
+    return reports.shipping_lead_time_monthly(Warehouse(spark, source_dir).described_sales)
 
 
 def run_category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_share_by_year(Warehouse(spark, source_dir).flat_sales)
+    return reports.category_share_by_year(Warehouse(spark, source_dir).described_sales)
 
 
 def run_revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_country_category(Warehouse(spark, source_dir).flat_sales)
+    return reports.revenue_by_country_category(Warehouse(spark, source_dir).described_sales)
 
 
 def run_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def run_approx_distinct_customers_monthly(spark: SparkSession, source_dir: str)
 
 
 def run_approx_price_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_price_quantiles_by_category(Warehouse(spark, source_dir).flat_sales)
+    return reports.approx_price_quantiles_by_category(Warehouse(spark, source_dir).described_sales)
 
 
 def run_fact_sales_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import global_rank, neighbor_values, rank_within
+from starforge.operators.ordering import neighbor_values, rank_within, value_ranks
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.silver import as_of_date, clean_products
 from starforge.session import checkpointed
@@ -130,9 +130,9 @@ def customer_rfm_scores(flat: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     values = checkpointed(rfm_values(flat, as_of))
     n = values.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = global_rank(values, [("frequency", "asc")], "_f")
-    ranked = global_rank(ranked, [("monetary", "asc")], "_m")
-    ranked = global_rank(ranked, [("recency_days", "desc")], "_r")
+    ranked = values
+    for measure, way, name in (("frequency", "asc", "_f"), ("monetary", "asc", "_m"), ("recency_days", "desc", "_r")):
+        ranked = ranked.join(value_ranks(values, measure, way, name), measure)
 
     def score(rank_col: str):
         return (F.floor(F.lit(5).cast("long") * (F.col(rank_col) - 1) / F.col("_n")) + 1).cast("int")

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans import gold, silver
-from starforge.session import DEFAULT_AS_OF, warehouse_root
+from starforge.session import DEFAULT_AS_OF, checkpointed, warehouse_root
 from starforge.sources.store import TableStore
 from starforge.sources.tables import SourceTables
 
@@ -86,3 +87,22 @@ class Warehouse:
     def flat_sales(self) -> DataFrame:
         return self._memo("gold.flat_sales", lambda: gold.flat_sales(
             self.silver_sales, self.dim_customers, self.dim_products))
+
+    @property
+    def described_sales(self) -> DataFrame:
+        """``flat_sales`` with NULL keys, for reports that need the attributes only."""
+        return self._memo("gold.described_sales", lambda: self._flat(lambda rows, key: rows.withColumn(key, F.lit(None).cast("long"))))
+
+    @property
+    def counted_sales(self) -> DataFrame:
+        """``flat_sales`` for reports that only tell customers and products apart.
+
+        The keys differ from row to row of a dimension but are not dense, which spares putting it in order.
+        """
+        return self._memo("gold.counted_sales", lambda: self._flat(
+            lambda rows, key: checkpointed(rows.withColumn(key, F.monotonically_increasing_id()))))
+
+    def _flat(self, keyed) -> DataFrame:
+        customers = gold.customer_rows(self.silver_customers, self.silver_demographics, self.silver_locations)
+        products = gold.product_rows(self.silver_products, self.silver_categories)
+        return gold.flat_sales(self.silver_sales, keyed(customers, "customer_key"), keyed(products, "product_key"))

@@ -4,11 +4,12 @@ Layout under the warehouse root::
 
     <root>/<layer>/<table>/v-<time>-<id>/        one folder per full refresh
     <root>/<layer>/<table>/batch-<mark>-<id>/    one folder per appended batch
+    <root>/<layer>/<table>/merged-<level>-<first mark>-<last mark>-<id>/    several batches in one
 
 A folder becomes visible only once Spark's job commit has written its
 ``_SUCCESS`` marker, so a failed or interrupted write never hides the previous
 version and never shows half a batch. Readers pick the newest committed
-version (full refresh) or all committed batches (append).
+version (full refresh) or all committed batches (append), a merged one in place of those it holds.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v-"
 BATCH_PREFIX = "batch-"
+MERGED_PREFIX = "merged-"
+# So many batches of one level are merged into one of the next.
+MERGED_BATCHES = 16
 
 
 def new_id() -> str:
@@ -154,36 +159,68 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- append batches -----------------------------------------------------
-    def append_batch(self, df: DataFrame, layer: str, name: str, mark: str) -> WriteResult:
+    def append_batch(self, df: DataFrame, layer: str, name: str, mark: str, partition_by: str | None = None) -> WriteResult:
         """Append one batch; ``mark`` is stored in the folder name with the rows.
 
-        The mark must sort correctly as text (fixed-width timestamps do).
+        The mark must sort correctly as text (fixed-width timestamps do) and hold no hyphen.
         """
         started = time.monotonic()
         target = f"{self.table_path(layer, name)}/{BATCH_PREFIX}{mark}-{uuid.uuid4().hex[:8]}"
         observation = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(observation, F.count(F.lit(1)).alias("rows")) \
-          .write.mode("errorifexists").parquet(target)
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
         rows = int(observation.get["rows"])
         return WriteResult(layer, name, target, rows, int(time.monotonic() - started))
 
-    def batches(self, layer: str, name: str) -> list[str]:
+    def _batches(self, layer: str, name: str) -> list[tuple[str, str, int, str]]:
+        """First and last mark, level and path of the batches in force, by mark."""
         base = self.table_path(layer, name)
-        return [f"{base}/{b}" for b in self._fs.committed_children(base, BATCH_PREFIX)]
+        found = []
+        for folder in self._fs.committed_children(base, MERGED_PREFIX):
+            level, first, last, _ = folder[len(MERGED_PREFIX):].split("-")
+            found.append((first, last, int(level), f"{base}/{folder}"))
+        for folder in self._fs.committed_children(base, BATCH_PREFIX):
+            mark = folder[len(BATCH_PREFIX):].rsplit("-", 1)[0]
+            found.append((mark, mark, 0, f"{base}/{folder}"))
+        live, end = [], ""
+        for batch in sorted(found, key=lambda b: (b[0], -b[2])):
+            if batch[2] == 0 and not (live and live[-1][2] and batch[1] <= end) or batch[2] and batch[1] > end:
+                live.append(batch)
+                end = max(end, batch[1])
+        return live
+
+    def batches(self, layer: str, name: str) -> list[str]:
+        return [path for *_, path in self._batches(layer, name)]
 
     def batch_marks(self, layer: str, name: str) -> list[str]:
-        base = self.table_path(layer, name)
-        names = self._fs.committed_children(base, BATCH_PREFIX)
-        return [n[len(BATCH_PREFIX):].rsplit("-", 1)[0] for n in names]
+        """Greatest mark of each batch in force."""
+        return [last for _, last, *_ in self._batches(layer, name)]
+
+    def merge_batches(self, layer: str, name: str, partition_by: str | None = None) -> None:
+        """Merge batches so that readers open few folders, however many were appended.
+
+        For tables whose marks only rise. A merged batch comes into force with its commit, in place of
+        those it holds; a run that stops before changes nothing. Each row is rewritten once a level.
+        """
+        while True:
+            levels: dict[int, list] = {}
+            for batch in self._batches(layer, name):
+                levels.setdefault(batch[2], []).append(batch)
+            full = [(level, batches) for level, batches in levels.items() if len(batches) >= MERGED_BATCHES]
+            if not full:
+                return
+            level, batches = min(full)
+            target = (f"{self.table_path(layer, name)}/{MERGED_PREFIX}{level + 1}-{batches[0][0]}-{batches[-1][1]}-{uuid.uuid4().hex[:8]}")
+            writer = self._read_paths([path for *_, path in batches]).write.mode("errorifexists")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+
+    def _read_paths(self, paths: list[str], schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
 
     def read_batches(self, layer: str, name: str, schema=None) -> DataFrame | None:
         paths = self.batches(layer, name)
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return self._read_paths(paths, schema) if paths else None
 
     # -- notes --------------------------------------------------------------
     def save_note(self, layer: str, name: str, note: dict) -> None:

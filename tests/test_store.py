@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,21 @@ def test_batches_and_marks(spark, scratch_dir):
     assert store.read_batches("silver", "log").count() == 5
 
 
+def test_many_batches_stay_in_few_folders(spark, scratch_dir, monkeypatch):
+    """A merge that stops before its commit changes nothing; the next one makes up for it."""
+    monkeypatch.setattr("starforge.sources.store.MERGED_BATCHES", 3)
+    store = TableStore(spark, scratch_dir)
+    for n in range(30):
+        store.append_batch(spark.range(n, n + 1), "silver", "log", f"{n:06d}")
+        if n == 8:
+            os.makedirs(f"{scratch_dir}/silver/log/merged-3-000000-000008-stopped")  # no _SUCCESS in it
+        if n != 12:
+            store.merge_batches("silver", "log")
+        assert sorted(r.id for r in store.read_batches("silver", "log").collect()) == list(range(n + 1))
+        assert max(store.batch_marks("silver", "log")) == f"{n:06d}"
+    assert len(store.batches("silver", "log")) <= 8
+
+
 def test_bronze_csv_load_counts_rows(spark, scratch_dir):
     path = f"{scratch_dir}/cat.csv"
     with open(path, "w", newline="") as fh:
@@ -93,8 +109,9 @@ def test_staged_lenient_load_reads_mixed_date_styles(spark, scratch_dir):
         # made-up customer extract with dates as text in two styles, one impossible
         fh.write("id,key,first,last,status,gender,created\n"
                  "1,CU1,Ann,Lee,M,F,2026-01-05\r\n2,CU2,Bo,Wu,S,M,2026.01.06\n"
-                 "3,CU3,Cy,Li,S,M,2026-02-30\n4,CU4,Di,Xu,S,M,\n")
-    df = loads.staged_lenient_load(spark, path, schemas.BRONZE["crm_cust_info"],
-                                   ["cst_create_date"])
+                 "3,CU3,Cy,Li,S,M,2026-02-30\n4,CU4,Di,Xu,S,M,\nfive,CU5,Ed,Yu,S,M,2026-01-05\n")
+    df, bad = loads.staged_lenient_load(spark, path, schemas.BRONZE["crm_cust_info"],
+                                        ["cst_create_date"])
     got = {r.cst_id: r.cst_create_date for r in df.collect()}
     assert got == {1: dt.datetime(2026, 1, 5), 2: dt.datetime(2026, 1, 6), 3: None, 4: None}
+    assert [r[loads.CORRUPT] for r in bad.collect()] == ["five,CU5,Ed,Yu,S,M,2026-01-05"]
