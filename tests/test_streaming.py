@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from starforge.plans import deltas
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_landing_lines
 from starforge.streaming import read_landing_stream, start_daily_revenue, start_sales_ingest
+from starforge.streaming.sales_stream import add_daily_revenue
 
 
 def _split_by_day(src: str, landing: str) -> list[str]:
@@ -67,3 +69,32 @@ def test_ingest_and_daily_revenue_survive_restart(spark, data_root, scratch_dir)
     assert set(daily) == set(want)
     for day, (lines, revenue) in want.items():
         assert daily[day] == (lines, revenue or 0)
+
+
+def test_repeated_triggers_and_deliveries_count_once(spark, scratch_dir, monkeypatch):
+    """Made-up lines: every trigger re-delivers old ones; some triggers stop after each of their steps and are repeated."""
+    monkeypatch.setattr("starforge.sources.store.MERGED_BATCHES", 3)
+    store = TableStore(spark, scratch_dir)
+    schema = "file_name string, line_no int, sls_order_dt date, sls_sales int"
+    line = lambda n: (f"crm/sales_delta_2026010{n % 3}_s00.csv", n, dt.date(2026, 1, 1 + n % 2), None if n == 4 else n)
+    for trigger in range(10):
+        batch = spark.createDataFrame([line(n) for n in range(max(0, trigger - 5), trigger + 2)] * 2, schema)
+        for step in ("write", "save_note", "merge_batches") if trigger in (0, 4, 7) else ():
+            with monkeypatch.context() as stopped:
+                stopped.setattr(store, step, lambda *a, **k: 1 / 0)
+                try:
+                    add_daily_revenue(store, "stream", "daily", batch, trigger)
+                except ZeroDivisionError:
+                    pass
+        add_daily_revenue(store, "stream", "daily", batch, trigger)
+        seen = [line(n) for n in range(trigger + 2)]
+        want = {day: (sum(r[2] == day for r in seen), sum(r[3] or 0 for r in seen if r[2] == day)) for day in {r[2] for r in seen}}
+        assert {r.order_date: (r.lines, r.revenue) for r in store.read("stream", "daily").collect()} == want
+    assert len(store.batches("stream", "daily_lines")) < 6
+
+
+def test_daily_revenue_keeps_no_state_in_memory(spark, data_root, scratch_dir):
+    lines = read_landing_stream(spark, f"{data_root}/sf0.001/landing_lines*.parquet")
+    query = start_daily_revenue(lines, TableStore(spark, f"{scratch_dir}/wh"), "stream", "daily", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
