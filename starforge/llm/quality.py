@@ -1,9 +1,10 @@
 """Text quality by the perplexity of a language model trained on trusted text.
 
 The model is an interpolated character n-gram model with modified Kneser-Ney
-smoothing. Its counts are Spark tables: the n-grams of the corpus meet them in
-joins, and each block of documents gets back the probabilities of its own
-n-grams only, so the model may be larger than any machine's memory.
+smoothing. Its counts are Spark tables, which the n-grams of the corpus meet in
+joins, so the model may be larger than any machine's memory. The most frequent
+n-grams go to all tasks in a table of bounded size; texts are never shuffled,
+only their rare n-grams are.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ ORDER = 4
 CHAR_BITS = 16
 FOLDS = 4
 KEPT_SHARE = 0.995
-BLOCK_BYTES = 1 << 22
+# So many n-grams, at most, are sent to every task.
+COMMON_GRAMS = 1 << 20
 
 _U64 = np.uint64
 _START, _OTHER = 2, 0xFFFF
-_SLOT_BITS = 20
+_SLOT_BITS = 22
 
 
 def grams(texts: pa.Array, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,31 +119,36 @@ def _fold(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(FOLDS))
 
 
-def perplexities(documents: DataFrame, counts: DataFrame) -> DataFrame:
+def perplexities(documents: DataFrame, counts: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """``doc_id``, ``lang`` and two perplexities per character of every document, null without text.
 
     ``counts`` has ``fold``, ``gram`` and ``n``. ``perplexity`` is by the model of all
-    counts, ``unseen`` by that of all folds but the document's own. Texts are scored in blocks of about
-    ``BLOCK_BYTES``, each text once however often it is repeated.
+    counts, ``unseen`` by that of all folds but the document's own. The ``common_grams`` most frequent n-grams
+    are looked up while a text is read; the others are joined, once for all copies of a text.
     """
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = FOLDS * (1 + total // (FOLDS * BLOCK_BYTES))
-    key = F.unhex(F.md5("text")).alias("key")
-    texts = documents.where("text <> ''").select(F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"), key, "text")
-    asked = stored(texts.select("block", "text").mapInArrow(_asked, "block long, gram long").distinct())
-    fold = F.pmod("block", F.lit(FOLDS))
-    everything = F.lit(FOLDS).cast("long")
-    models = stored(counts.withColumn("model", F.explode(F.sequence(F.lit(0).cast("long"), everything))).where("model <> fold")
-                    .groupBy("model", "gram").agg(F.sum("n").alias("n")))
-    wanted = asked.select(F.explode(F.array(everything, fold)).alias("model"), "gram").distinct()
+    seen = stored(documents.select("text").mapInArrow(_seen, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FOLDS).cast("long")))
+    models = stored(counts.withColumn("model", numbers).where("model <> fold").groupBy("model", "gram").agg(F.sum("n").alias("n")))
     by_model = [F.max(F.when(F.col("model") == i, F.col("log_p"))) for i in range(FOLDS + 1)]
-    logs = stored(probabilities(models, wanted).groupBy("gram").agg(F.array(*by_model).alias("logs")))
-    answers = asked.join(logs, "gram").select(
-        "block", "gram", F.col("logs")[FOLDS].alias("log_p"), F.get("logs", fold).alias("log_unseen"))
-    once = texts.mapInArrow(_first_of_each, "block long, key binary, text string")
-    scored = stored(once.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _perplexity, "key binary, perplexity double, unseen double"))
-    return documents.select("doc_id", "lang", key).join(scored.hint("merge"), "key", "left").drop("key")
+    logs = stored(probabilities(models, seen.select(numbers.alias("model"), "gram"))
+                  .groupBy("gram").agg(F.array(*by_model).alias("logs")).join(seen, "gram"))
+    rare_share = max(0.0, 1 - common_grams / max(1, logs.count()))
+    least = logs.agg(F.percentile_approx("n", rare_share, 10_000)).first()[0] if rare_share else 0
+    common = logs.where(F.col("n") > (least or 0)).orderBy("gram").select("gram", "logs").toArrow().combine_chunks()
+    table = documents.sparkSession.sparkContext.broadcast(
+        (common["gram"].to_numpy(), np.array(common["logs"].to_pylist(), np.float64).reshape(-1, FOLDS + 1)))
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    keyed = documents.select("doc_id", "lang", F.unhex(F.md5("text")).alias("key"), _fold(F.col("text")).alias("fold"), "text")
+    scored = stored(keyed.mapInArrow(lambda batches: _scored(batches, *table.value), (
+        f"doc_id {id_type}, lang string, key binary, fold long, chars long, log_p double, log_unseen double, "
+        "rare array<struct<gram: long, n: long>>")))
+    rare = scored.select("key", "fold", F.inline("rare")).groupBy("key", "fold", "gram").agg(F.max("n").alias("n"))
+    rest = stored(rare.join(logs.drop("n"), "gram").groupBy("key").agg(
+        F.sum(F.col("n") * F.col("logs")[FOLDS]).alias("rare_p"), F.sum(F.col("n") * F.get("logs", "fold")).alias("rare_unseen")))
+    per_char = lambda own, others: F.when(F.col("chars") > 0, F.exp(-(F.col(own) + F.coalesce(others, F.lit(0.0))) / F.col("chars")))
+    return scored.join(rest, "key", "left").select(
+        "doc_id", "lang", per_char("log_p", "rare_p").alias("perplexity"), per_char("log_unseen", "rare_unseen").alias("unseen"))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,44 +161,38 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["fold", "gram", "n"])
 
 
-def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for block in np.unique(blocks):
-            texts = batch["text"].filter(pa.array(blocks == block))
-            found = np.unique(np.concatenate([np.unique(grams(texts, *part)[0]) for part in text_slices(texts)]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64))], ["block", "gram"])
+        found, n = np.unique(np.concatenate([grams(batch["text"], *part)[0] for part in text_slices(batch["text"])]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
-def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop texts that the task has already passed on."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        keys = batch["key"].to_pylist()
-        new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
-        yield batch.take(pa.array(new, pa.int64()))
-
-
-def _perplexity(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    first = list({key: i for i, key in enumerate(texts["key"].to_pylist())}.values())
-    texts = texts.take(pa.array(first, pa.int64()))
-    grams_of = answers["gram"].to_numpy().view(_U64)
-    order = np.argsort(grams_of)
-    grams_of, logs = grams_of[order], [answers[c].to_numpy()[order] for c in ("log_p", "log_unseen")]
+def _scored(batches: Iterator[pa.RecordBatch], common: np.ndarray, logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of log probabilities over the common n-grams of each text, and its other n-grams with their number."""
+    common = common.view(_U64)
+    order = np.argsort(common)
+    common, logs = np.append(common[order], _U64(0)), np.append(logs[order], np.zeros((1, FOLDS + 1)), axis=0)
     slots = np.zeros(1 << _SLOT_BITS, np.int32)
-    slots[_slot(grams_of)] = np.arange(len(grams_of))
-    results, done = np.zeros((2, len(texts))), 0
-    for part in texts["text"].chunks:
-        for begin, end in text_slices(part):
-            codes, text = grams(part, begin, end)
+    slots[_slot(common[:-1])] = np.arange(len(order))
+    for batch in batches:
+        folds = batch["fold"].to_numpy()
+        for begin, end in text_slices(batch["text"]):
+            codes, text = grams(batch["text"], begin, end)
             at = slots[_slot(codes)]
-            missed = np.flatnonzero(grams_of[at] != codes)
-            at[missed] = np.searchsorted(grams_of, codes[missed])
-            n = np.bincount(text, minlength=end - begin)
-            for result, log in zip(results, logs):
-                result[done + begin:done + end] = np.exp(-np.bincount(text, log[at], minlength=end - begin) / n)
-        done += len(part)
-    return pa.table([texts["key"], *map(pa.array, results)], names=["key", "perplexity", "unseen"])
+            missed = np.flatnonzero(common[at] != codes)
+            at[missed] = np.searchsorted(common[:-1], codes[missed])
+            known = common[at] == codes
+            sums = [np.bincount(text[known], logs[at[known], model], minlength=end - begin)
+                    for model in (FOLDS, folds[begin:end][text[known]])]
+            rare = np.sort(np.rec.fromarrays([text[~known], codes[~known]], names="text,gram"))
+            new = np.flatnonzero(np.append(True, rare[1:] != rare[:-1])) if len(rare) else np.zeros(0, np.int64)
+            fields = [pa.array(rare.gram[new].view(np.int64)), pa.array(np.diff(np.append(new, len(rare))))]
+            offsets = np.searchsorted(rare.text[new], np.arange(end - begin + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                *(batch[c].slice(begin, end - begin) for c in ("doc_id", "lang", "key", "fold")),
+                pa.array(np.bincount(text, minlength=end - begin)), *map(pa.array, sums),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, ["gram", "n"]))],
+                ["doc_id", "lang", "key", "fold", "chars", "log_p", "log_unseen", "rare"])
 
 
 def _slot(codes: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm.quality import CHAR_BITS, ORDER, grams, judged_quality, probabilities
+from starforge.llm.quality import CHAR_BITS, ORDER, grams, judged_quality, perplexities, probabilities
 
 
 def plain_model(counts: dict[tuple, int]):
@@ -113,3 +113,22 @@ def test_long_texts_sparse_ids_and_copies(spark):
                            spark.createDataFrame(labels, "doc_id string, quality int")).collect()
     assert len(found) == len(rows) and all(r.perplexity for r in found)
     assert len({r.perplexity for r in found if r.doc_id is None}) == 1
+
+
+def test_perplexity_does_not_depend_on_what_counts_as_common(spark):
+    """Rare n-grams, which are joined, and common ones, which are looked up, add up to the plain model's answer."""
+    rng = random.Random(21)
+    texts = ["".join(rng.choices("aaabbc dé", k=rng.randint(0, 80))) for _ in range(60)] + ["zzz", "", None]
+    codes = [grams(pa.array([t or ""]), 0, 1)[0].tolist() for t in texts]
+    counts = Counter((i % 4, g) for i, c in enumerate(codes[:40]) for g in c)
+    p = plain_model({unpacked(g): n for g, n in sum((Counter({g: n}) for (_, g), n in counts.items()), Counter()).items()})
+    documents = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)] * 2, "doc_id long, lang string, text string").repartition(3)
+    table = spark.createDataFrame([(f, g, n) for (f, g), n in counts.items()], "fold long, gram long, n long")
+    for common in (1, 100, 1 << 20):
+        found = perplexities(documents, table, common).collect()
+        assert len(found) == 2 * len(texts)
+        for row in found:
+            own = codes[row.doc_id]
+            assert (row.perplexity is None) == (not own)
+            if own:
+                assert math.isclose(row.perplexity, math.exp(-sum(math.log(p(unpacked(g))) for g in own) / len(own)), rel_tol=1e-9)
