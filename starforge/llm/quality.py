@@ -151,19 +151,26 @@ def perplexities(documents: DataFrame, counts: DataFrame, common_grams: int = CO
         "doc_id", "lang", per_char("log_p", "rare_p").alias("perplexity"), per_char("log_unseen", "rare_unseen").alias("unseen"))
 
 
+def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Different n-grams of some texts and how often each occurs, counted slice by slice."""
+    parts = [np.unique(grams(texts, *part)[0], return_counts=True) for part in text_slices(texts)]
+    found, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return found, np.bincount(at, np.concatenate([n for _, n in parts]), minlength=len(found)).astype(np.int64)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
             texts = batch["text"].filter(pa.array(folds == fold))
-            found, n = np.unique(np.concatenate([grams(texts, *part)[0] for part in text_slices(texts)]), return_counts=True)
+            found, n = _gram_counts(texts)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), fold)), pa.array(found.view(np.int64)), pa.array(n)],
                                              ["fold", "gram", "n"])
 
 
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, n = np.unique(np.concatenate([grams(batch["text"], *part)[0] for part in text_slices(batch["text"])]), return_counts=True)
+        found, n = _gram_counts(batch["text"])
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
