@@ -25,6 +25,9 @@ INDEPENDENT_TRIGRAMS = 100
 SMOOTHING = 20.0
 DECLARED_SMOOTHING = 5.0
 LEAST_PROBABILITY = 0.5
+# A code is a language of its own if its texts' trigrams are on average likelier, by this much in
+# logarithms, in a model of their own than in that of any language found before.
+DISTINCT = 0.2
 # Share of texts expected to be in none of the languages, or in no language at all.
 UNKNOWN_SHARE = 0.001
 
@@ -37,8 +40,8 @@ def identify(texts: DataFrame) -> DataFrame:
     Reads ``text``, ``declared`` (a language tag), ``suffix`` and ``host``;
     all may be null, which is no evidence. Every other column is returned, with ``language``,
     ``probability`` and ``accepted`` in place of columns of those names.
-    The languages are the two-letter codes that the texts declare; with none declared,
-    no text is accepted. A text without letters or digits, or whose best language
+    The languages are the two-letter codes that the texts declare, but for codes whose texts read like
+    those of another language; with none declared, no text is accepted. A text without letters or digits, or whose best language
     stays below a probability of one half, is not accepted. One of the possibilities is an
     unknown language, in which all trigrams are equally frequent: it explains foreign and
     garbled texts better than a language whose texts hardly ever have their trigrams.
@@ -53,11 +56,8 @@ def identify(texts: DataFrame) -> DataFrame:
                          F.coalesce("text", F.lit("")).alias("text"), code.alias("declared"), "suffix", "host")
     counts = known.where("declared IS NOT NULL").select("text", "declared").mapInArrow(
         _count, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    names = sorted(set(counts["language"].to_pylist())) or ["und"]
-    weights = np.full((len(names), 1 << BUCKET_BITS), 0.5)
-    if len(counts):
-        weights[np.searchsorted(names, counts["language"].to_numpy()), counts["bucket"].to_numpy()] += counts["n"].to_numpy()
-    model = spark.sparkContext.broadcast(np.log(weights / weights.sum(1, keepdims=True)).astype(np.float32))
+    names, logs = _language_models(counts)
+    model = spark.sparkContext.broadcast(logs)
 
     fields = known.schema
     scored = stored(known.mapInArrow(lambda batches: _score(batches, model.value), (
@@ -71,11 +71,12 @@ def identify(texts: DataFrame) -> DataFrame:
     channel = {r.declared: np.array(r.n, float) for r in scored.where("declared IS NOT NULL")
                .groupBy("declared").agg(*shares).select("declared", each.alias("n")).collect()}
     declared_total = sum(channel.values(), np.zeros(len(names)))
-    tags = {tag: np.log((n + DECLARED_SMOOTHING / len(channel)) / (declared_total + DECLARED_SMOOTHING)).tolist()
-            for tag, n in channel.items()}
+    tags = spark.createDataFrame(
+        [(tag, np.log((n + DECLARED_SMOOTHING / len(channel)) / (declared_total + DECLARED_SMOOTHING)).tolist()) for tag, n in channel.items()],
+        "declared string, said array<double>")
     suffixes = scored.where("suffix IS NOT NULL").groupBy("suffix").agg(*shares).select("suffix", each.alias("suffix_n"))
     hosts = scored.where("host IS NOT NULL").groupBy("host").agg(*shares).select("host", each.alias("host_n"))
-    found = scored.join(stored(hosts), "host", "left").join(stored(suffixes), "suffix", "left")
+    found = scored.join(stored(hosts), "host", "left").join(stored(suffixes), "suffix", "left").join(F.broadcast(tags), "declared", "left")
 
     def towards(own, prior):
         """Shares of ``own`` counts, drawn to ``prior`` as if by so many more texts."""
@@ -84,13 +85,11 @@ def identify(texts: DataFrame) -> DataFrame:
             F.zip_with(own, prior, lambda x, p: (x + SMOOTHING * p) / (n + SMOOTHING)))
 
     prior = towards(F.col("host_n"), towards(F.col("suffix_n"), F.array(*map(F.lit, overall.tolist()))))
-    said = F.array(*[F.lit(0.0)] * len(names))
-    for tag, logs in tags.items():
-        said = F.when(F.col("declared") == tag, F.array(*map(F.lit, logs))).otherwise(said)
+    said = F.coalesce("said", F.array(*[F.lit(0.0)] * len(names)))
     evidence = F.zip_with(F.zip_with("scores", prior, lambda s, p: s + F.log(p)), said, lambda a, b: a + b)
     best = F.array_max("evidence")
     unknown = F.least("trigrams", F.lit(INDEPENDENT_TRIGRAMS)) * -float(np.log(1 << BUCKET_BITS)) + float(np.log(UNKNOWN_SHARE)) \
-        - F.when(F.col("declared").isNotNull(), float(np.log(max(1, len(tags))))).otherwise(0.0)
+        - F.when(F.col("declared").isNotNull(), float(np.log(max(1, len(channel))))).otherwise(0.0)
     probability = 1 / F.aggregate("evidence", F.exp(unknown - best), lambda a, x: a + F.exp(x - best))
     language = F.element_at(F.array(*map(F.lit, names)), F.array_position("evidence", best).cast("int"))
     return found.withColumn("evidence", evidence).select(
@@ -98,6 +97,27 @@ def identify(texts: DataFrame) -> DataFrame:
         ((F.col("trigrams") > 0) & (probability >= LEAST_PROBABILITY) & F.lit(bool(len(counts)))).alias("accepted"))
 
 
+def _language_models(counts: pa.Table) -> tuple[list[str], np.ndarray]:
+    """Names of the languages and log probabilities of trigram buckets in each, from counts by declared code.
+
+    Codes come in order of their size. There are at most as many as pairs of letters.
+    """
+    codes = counts["language"].combine_chunks().dictionary_encode()
+    which, bucket, n = codes.indices.to_numpy(), counts["bucket"].to_numpy(), counts["n"].to_numpy()
+    logs = lambda weights: np.log(weights / weights.sum()).astype(np.float32)
+    found: dict[str, np.ndarray] = {}
+    for code in np.argsort(-np.bincount(which, n), kind="stable"):
+        own = which == code
+        weights = np.full(1 << BUCKET_BITS, 0.5)
+        weights[bucket[own]] += n[own]
+        model = logs(weights)
+        gains = [np.average((model - other)[bucket[own]], weights=n[own]) for other in found.values()]
+        if min(gains, default=1.0) > DISTINCT:
+            found[codes.dictionary[int(code)].as_py()] = model
+    names = sorted(found) or ["und"]
+    return names, np.stack([found[name] for name in names] if found else [logs(np.ones(1 << BUCKET_BITS))])
+
+
 def _trigrams(texts: pa.Array, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the letter trigrams of some texts and the text of each."""
     data, offsets = plain_bytes(texts, begin, end)
@@ -156,9 +176,10 @@ def page_languages(pages: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose language was accepted; rows without an id are judged by id and stay."""
-    rejected = document_languages(documents).where("NOT accepted").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The documents whose language was accepted; rows equal in text, language and source share one verdict, whatever their id."""
+    evidence = F.md5(F.to_json(F.struct("lang", "source", F.md5("text").alias("text"))))
+    rejected = document_languages(documents.withColumn("doc_id", evidence)).where("NOT accepted").select("doc_id").distinct()
+    return documents.join(rejected.withColumnRenamed("doc_id", "_evidence"), evidence == F.col("_evidence"), "left_anti")
 
 
 def run_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
