@@ -3,7 +3,10 @@
 Vectors are projected to a few dimensions and ordered along several Hilbert
 curves, each with its own projection and shift. Near vectors are likely to
 come close on at least one curve, so a query is compared with the vectors in
-the key ranges around its own on every curve, on the original vectors.
+the key ranges around its own on every curve, on the original vectors. How far
+around is measured on a sample of queries. Vectors without any structure would need
+nearly the whole table on every curve; for them, one pass over the table is
+cheaper and exact.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from starforge.llm.tables import read_table
 NEIGHBOURS = 20
 QUERY_STEP = 20
 CURVES = 8
-RANGES = 20
-REACH = 2
+RANGES = 256
 DIMENSIONS = 4
 BITS = 12
 LEAST_RANGE = 50
+# Queries compared with the whole table to choose the windows, and the share of their neighbours to be in them.
+SAMPLE = 64
+RECALL = 0.95
 BLOCK_ROWS = 4096
 
 _POINT = "curve int, key long, vec_id long, vector array<double>, is_query boolean"
@@ -40,10 +45,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     take no part. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, ties to the smaller id. An empty table gives no rows.
 
-    Each curve is cut into ``RANGES`` key ranges of about equal size, and a
-    query reaches ``REACH`` ranges to both sides, so its windows are a fixed
-    share of the table: vectors without any structure need that for a recall
-    of 0.9. Ranges are dealt out in blocks of bounded size.
+    Each curve is cut into up to ``RANGES`` key ranges of about equal size, and a
+    query meets those around its own that ``windows`` finds to be enough. Ranges are dealt out in blocks of bounded size.
     """
     value = F.col("embedding").cast("array<double>")
     usable = vectors.select("vec_id", value.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")).where(
@@ -56,22 +59,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         size, longest = 1, 1.0
     usable = usable.where(F.size("vector") == size)
     points = usable.mapInArrow(lambda batches: _points(batches, size, longest), _POINT)
-
-    ranges = max(1, min(RANGES, rows // LEAST_RANGE))
-    cuts = points.where("NOT is_query").groupBy("curve").agg(
-        F.percentile_approx("key", [i / ranges for i in range(1, ranges)] or [0.5], 10_000).alias("cuts"))
-    bounds = {r.curve: r.cuts if ranges > 1 else [] for r in cuts.collect()}
-    of_curve = F.create_map(*[F.lit(x) for c, b in bounds.items() for x in (c, b)]) if ranges > 1 else None
-    own = F.size(F.filter(of_curve[F.col("curve")], lambda cut: cut < F.col("key"))) if ranges > 1 else F.lit(0)
-
+    bounds, reach = windows(usable, points, min(RANGES, rows // LEAST_RANGE), k)
+    placed = points.where(F.col("curve") < len(bounds))
+    if bounds[0]:
+        of_curve = F.create_map(*[F.lit(x) for curve, cuts in enumerate(bounds) for x in (curve, cuts)])
+        placed = placed.withColumn("range", range_of_key(F.col("key"), of_curve[F.col("curve")], len(bounds[0])))
+    else:
+        placed = placed.withColumn("range", F.lit(0))
+
+    ranges = len(bounds[0]) + 1
     parts = -(-rows // (ranges * BLOCK_ROWS)) or 1
-    query_parts = -(-queries * (2 * REACH + 1) // (ranges * BLOCK_ROWS)) or 1
-    placed = points.withColumn("range", own)
+    query_parts = -(-queries * (2 * reach + 1) // (ranges * BLOCK_ROWS)) or 1
     some = lambda n: F.pmod(F.hash("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = placed.where("NOT is_query").withColumn("part", some(parts)).withColumn("query_part", every(query_parts))
     asked = placed.where("is_query").withColumn("range", F.explode(F.sequence(
-        F.greatest(F.col("range") - REACH, F.lit(0)), F.least(F.col("range") + REACH, F.lit(ranges - 1))))) \
+        F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, F.lit(ranges - 1))))) \
         .withColumn("part", every(parts)).withColumn("query_part", some(query_parts))
     found = candidates.unionByName(asked).groupBy("curve", "range", "part", "query_part").applyInArrow(
         lambda table: _best(table, k), "query_id long, vec_id long, score double")
@@ -80,6 +83,48 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         .select("query_id", "rank", "vec_id", "score")
 
 
+def range_of_key(key: Column, cuts: Column, n: int) -> Column:
+    """How many of ``n`` sorted cuts are below a key, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.coalesce(F.get(cuts, at + step - 1) < key, F.lit(False)), at + step).otherwise(at))
+
+
+def windows(usable: DataFrame, points: DataFrame, ranges: int, k: int) -> tuple[list[list[int]], int]:
+    """Cuts between the key ranges of each curve, and how many ranges to both sides a query has to reach.
+
+    Up to ``SAMPLE`` queries are compared with the whole table. The reach is the least that holds
+    ``RECALL`` of their neighbours on some curve. If the windows of all curves would then be as large as the
+    table, or there are too few rows for ranges, the answer is a single curve without cuts: every query meets every row once.
+    """
+    everything: tuple[list[list[int]], int] = ([[]], 0)
+    if ranges < 2:
+        return everything
+    sample = usable.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow().combine_chunks()
+    if not len(sample):
+        return everything
+    asked = pa.table([sample["vec_id"], sample["vector"], pa.array([True] * len(sample))], names=["vec_id", "vector", "is_query"])
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = usable.mapInArrow(lambda batches: _best_of_each(batches, asked, k), "query_id long, vec_id long, score double") \
+        .distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "vec_id").toArrow().to_pylist()
+
+    cuts = points.where("NOT is_query").groupBy("curve").agg(
+        F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 10_000).alias("cuts"))
+    bounds = [r.cuts for r in cuts.orderBy("curve").collect()]
+    wanted = list({pair["vec_id"] for pair in near} | set(sample["vec_id"].to_pylist()))
+    keys = {(r.curve, r.is_query, r.vec_id): int(np.searchsorted(bounds[r.curve], r.key)) for r in
+            points.where(F.col("vec_id").isin(wanted)).select("curve", "is_query", "vec_id", "key").collect()}
+    apart = sorted(min(abs(keys[c, True, pair["query_id"]] - keys[c, False, pair["vec_id"]]) for c in range(CURVES)) for pair in near)
+    reach = apart[int(np.ceil(RECALL * len(apart))) - 1] if apart else 0
+    return (bounds, reach) if CURVES * (2 * reach + 1) < ranges else everything
+
+
+def _best_of_each(batches: Iterator[pa.RecordBatch], asked: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.table([batch["vec_id"], batch["vector"], pa.array([False] * len(batch))], names=asked.column_names)
+        yield from _best(pa.concat_tables([asked, rows]), k).to_batches()
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starforge.llm.hilbert import hilbert_keys
+from starforge.llm import neighbours
 from starforge.llm.neighbours import nearest, run_nearest
 
 
@@ -56,3 +57,28 @@ def test_small_table_is_exact_with_ties_and_unusable_vectors(spark):
     few = nearest(frame.where("vec_id < 3"), F.lit(True)).collect()
     assert len(few) == 6
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_clustered_vectors_meet_a_small_part_of_the_table(spark, monkeypatch):
+    """Made-up vectors in tight groups: the curves find them while each query meets under a tenth of the rows."""
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(400, 24))
+    vectors = np.repeat(centres / np.linalg.norm(centres, axis=1)[:, None], 40, axis=0) + rng.normal(size=(16_000, 24)) * 0.005
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(8).cache()
+    chosen = []
+    measure = neighbours.windows
+    monkeypatch.setattr(neighbours, "windows", lambda *args: chosen.append(measure(*args)) or chosen[-1])
+    found = {(r.query_id, r.vec_id) for r in nearest(frame, F.col("vec_id") % 20 == 0, 20).collect()}
+    (bounds, reach), = chosen
+    assert len(bounds) == neighbours.CURVES and neighbours.CURVES * (2 * reach + 1) / (len(bounds[0]) + 1) < 0.1
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(800), np.arange(0, 16_000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([(20 * q, v) in found for q, row in enumerate(best.tolist()) for v in row]) >= 0.9
+
+
+def test_vectors_without_structure_are_compared_once(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect()
+    expected = brute_force([r.vec_id for r in rows], np.array([r.embedding for r in rows], float), 20, 20)
+    found = run_nearest(spark, f"{data_root}/sf0.1").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, v) for q, near in sorted(expected.items()) for v, _ in near]
