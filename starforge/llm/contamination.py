@@ -155,7 +155,8 @@ def _compared(batches: Iterator[pa.RecordBatch], min_words: int, similarity: flo
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test passage, judged by their text, whatever their id."""
-    leaks = contaminated(documents.select(F.md5("text").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text")).distinct()
+    leaks = stored(contaminated(documents.select(F.md5("text").alias("doc_id"), "text"), benchmark)
+                   .select(F.col("doc_id").alias("_text")).distinct())
     return documents.join(leaks, F.md5("text") == F.col("_text"), "left_anti")
 
 

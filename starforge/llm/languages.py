@@ -178,8 +178,10 @@ def page_languages(pages: DataFrame) -> DataFrame:
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language was accepted; rows equal in text, language and source share one verdict, whatever their id."""
     evidence = F.md5(F.to_json(F.struct("lang", "source", F.md5("text").alias("text"))))
-    rejected = document_languages(documents.withColumn("doc_id", evidence)).where("NOT accepted").select("doc_id").distinct()
-    return documents.join(rejected.withColumnRenamed("doc_id", "_evidence"), evidence == F.col("_evidence"), "left_anti")
+    verdicts = document_languages(documents.withColumn("doc_id", evidence))
+    # Stored, so that Spark knows its size and shuffles no texts for a few rejected ones.
+    rejected = stored(verdicts.where("NOT accepted").select(F.col("doc_id").alias("_evidence")).distinct())
+    return documents.join(rejected, evidence == F.col("_evidence"), "left_anti")
 
 
 def run_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
