@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from starforge.functions import cleansing as C
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select, order and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for k in keys:
@@ -88,20 +83,3 @@ def null_future_dates(df: DataFrame, col: str, as_of: dt.datetime) -> DataFrame:
     """Dates after the as_of day become NULL; old dates are kept."""
     day = F.lit(as_of.strftime("%Y-%m-%d")).cast("date")
     return df.withColumn(col, F.when(F.col(col) <= day, F.col(col)))
-
-
-def prefer_source(df: DataFrame, out: str, primary: str, fallback: str,
-                  unknown: str = C.UNKNOWN) -> DataFrame:
-    """``primary`` unless it is unknown or NULL, then ``fallback``, then unknown."""
-    return df.withColumn(out, F.coalesce(F.nullif(F.col(primary), F.lit(unknown)),
-                                         F.col(fallback), F.lit(unknown)))
-
-
-def current_rows(df: DataFrame, end_col: str) -> DataFrame:
-    """Versions still open: the recomputed end date is NULL."""
-    return df.filter(F.col(end_col).isNull())
-
-
-def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending sort with NULL first (a range-partitioned global sort)."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
