@@ -68,17 +68,22 @@ def agg_products(flat: DataFrame) -> DataFrame:
 
 
 def agg_sales_monthly(flat: DataFrame) -> DataFrame:
-    """Monthly revenue, orders, customers and quantity with running total and change.
-
-    The running total and change are windows over the monthly rows, one row
-    per calendar month, so that window is tiny whatever the data size.
-    """
+    """Monthly revenue, orders, customers and quantity with running total and change."""
     monthly = (flat.filter(F.col("order_date").isNotNull())
                .groupBy(_month().alias("month"))
                .agg(_sum0("sales_amount").alias("revenue"),
                     _sum0("quantity").alias("quantity"),
                     F.count_distinct("order_number").cast("long").alias("order_count"),
                     F.count_distinct("customer_key").cast("long").alias("customer_count")))
+    return _with_trend(monthly)
+
+
+def _with_trend(monthly: DataFrame) -> DataFrame:
+    """Add the running total and the change on the month before.
+
+    Both are windows over the monthly rows, one row per calendar month, so
+    that window is tiny whatever the data size.
+    """
     w = Window.orderBy("month")
     return monthly.select(
         "month", "revenue", "quantity", "order_count", "customer_count",
@@ -87,6 +92,26 @@ def agg_sales_monthly(flat: DataFrame) -> DataFrame:
         (F.col("revenue") - F.lag("revenue").over(w)).cast("long").alias("revenue_change"))
 
 
+def monthly_totals(sales: DataFrame) -> DataFrame:
+    """Revenue, quantity and orders of clean sales lines by ``key_range`` and month; they add up over ranges of orders."""
+    return (sales.where("sls_order_dt IS NOT NULL").groupBy("key_range", _month("sls_order_dt").alias("month"))
+            .agg(_sum0("sls_sales").alias("revenue"), _sum0("sls_quantity").alias("quantity"),
+                 F.count_distinct("sls_ord_num").cast("long").alias("order_count")))
+
+
+def monthly_buyers(sales: DataFrame) -> DataFrame:
+    """Who bought in which month, by ``key_range``: customers of several ranges must be told apart when counted."""
+    return sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL").select(
+        "key_range", _month("sls_order_dt").alias("month"), "sls_cust_id").distinct()
+
+
+def sales_trend(totals: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The monthly trend from stored ``monthly_totals`` and ``monthly_buyers``."""
+    sums = totals.groupBy("month").agg(*[F.sum(c).alias(c) for c in ("revenue", "quantity", "order_count")])
+    customers = buyers.groupBy("month").agg(F.count_distinct("sls_cust_id").alias("customer_count"))
+    return _with_trend(sums.join(customers, "month", "left").fillna(0, ["customer_count"]))
+
+
 def customer_revenue(flat: DataFrame) -> DataFrame:
     """Revenue per customer; customers whose amounts are all NULL are left out."""
     return (flat.filter(F.col("customer_key").isNotNull())

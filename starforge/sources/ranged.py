@@ -95,6 +95,28 @@ class RangedTable:
     def _commit(self, state: dict) -> None:
         self.store.save_note(self.layer, f"{self.name}__state", state)
 
+    def summary(self, name: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A stored aggregate of every range, computed again only for ranges rewritten since the last call.
+
+        ``summarize`` gets rows with their ``key_range`` and keeps that column in its groups. All rows of one key
+        are in one range, so distinct keys counted by range add up. Change ``name`` along with the aggregate.
+        """
+        state, title = self._state(), f"{self.name}__{name}"
+        known = self.store.note(self.layer, f"{title}__state") or {"of": {}, "folders": {}}
+        stale = [r for r, folder in state["folders"].items() if known["of"].get(r) != folder]
+        if stale or known["of"].keys() != state["folders"].keys():
+            current = {r: f for r, f in known["folders"].items() if r in state["folders"] and r not in stale}
+            if stale:
+                rows = self._read(state, stale).withColumn("key_range", range_of(F.col(self.key), state["bounds"]))
+                target = f"{self.store.table_path(self.layer, title)}__ranges/{new_id()}"
+                parts = summarize(rows)
+                parts.repartition("key_range").write.partitionBy("key_range").parquet(target)
+                current |= {n.removeprefix(_PREFIX): f"{target}/{n}" for n in self.store.folders(target, _PREFIX)}
+                known["schema"] = parts.drop("key_range").schema.jsonValue()
+            known = {"schema": known["schema"], "of": state["folders"], "folders": current}
+            self.store.save_note(self.layer, f"{title}__state", known)
+        return self._read(known, known["folders"])
+
 
 def refreshed(table: RangedTable, extracts: list[str], deliveries: list[str], build: Callable[[], DataFrame],
               changes: Callable[[list[str] | None], DataFrame], merged: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:

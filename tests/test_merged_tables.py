@@ -57,6 +57,7 @@ def _fresh(spark, job, folder, scratch_dir, tag) -> list[str]:
 
 
 @pytest.mark.parametrize("job", [delta_jobs.run_upsert_sales_deltas, delta_jobs.run_merge_customer_changes, delta_jobs.run_reload_sales_extracts,
+                                 delta_jobs.run_sales_trend_current,
                                  delta_jobs.run_update_warehouse, delta_jobs.run_reload_warehouse], ids=lambda j: j.__name__)
 def test_later_runs_equal_a_first_run(spark, scratch_dir, source, job):
     folder, last_week_arrives = source
@@ -93,6 +94,36 @@ def test_merge_rewrites_only_ranges_with_changes(spark, scratch_dir):
     assert table.read().count() == 1001 and {r.v for r in table.read().where("k = 501").collect()} == {19}
 
 
+def test_summary_follows_only_rewritten_ranges(spark, scratch_dir):
+    table = RangedTable(TableStore(spark, scratch_dir), "silver", "t", "k")
+    table.replace(spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("k"), F.lit(1).alias("v")), {})
+    counts = lambda rows: rows.where("v > 0").groupBy("key_range").agg(F.count_distinct("k").alias("keys"), F.sum("v").alias("v"))
+    total = lambda: table.summary("counts", counts).agg(F.sum("keys"), F.sum("v")).first()
+    folders = lambda: table.store.note("silver", "t__counts__state")["folders"]
+    assert tuple(total()) == (900, 1000)
+    before = folders()
+    changes = spark.createDataFrame([(501, 5), (5000, 2)], "k long, v int")
+    newest = lambda rows, new: rows.join(new, "k", "left_anti").select("k", "v").unionByName(new)
+    table.merge(changes, newest, {})
+    assert tuple(total()) == (901, 1006)
+    after = folders()
+    assert sum(before[r] != after[r] for r in before) == 2
+    table.merge(changes.where("k = 501"), lambda rows, new: rows.withColumn("v", F.lit(0)), {})  # a range without anything to count
+    assert total()["sum(keys)"] < 901 and len(folders()) == len(before) - 1
+
+
+def test_trend_from_stored_parts_equals_one_over_all_lines(spark, data_root):
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        sales = delta_jobs.run_reload_sales_extracts(spark, folder).where("sls_order_dt IS NOT NULL")
+        whole = sales.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
+            F.coalesce(F.sum("sls_sales"), F.lit(0)), F.coalesce(F.sum("sls_quantity"), F.lit(0)),
+            F.count_distinct("sls_ord_num"), F.count_distinct("sls_cust_id"))
+        trend = delta_jobs.run_sales_trend_current(spark, folder)
+        rows = sorted(map(tuple, trend.collect()))
+        assert [r[:5] for r in rows] == sorted(map(tuple, whole.collect())) and len(rows) > 3
+        assert rows[-1][5] == sum(r[1] for r in rows) and rows[0][6] is None and rows[2][6] == rows[2][1] - rows[1][1]
+
+
 def test_range_of_counts_bounds(spark):
     for bounds in ([], ["b"], ["b", "d", "d", "f", "h"]):
         keys = spark.createDataFrame([(k,) for k in [None, "", "a", "b", "c", "d", "g", "h", "z"]], "k string")
