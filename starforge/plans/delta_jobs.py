@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
-from starforge.plans import deltas
+from starforge.plans import deltas, key_register, reports, restatements
 from starforge.plans.gold import FACT_SALES_SQL
 from starforge.plans.publication import STAR, publish_gold, published
 from starforge.plans.silver import silver_products
@@ -97,11 +97,15 @@ def _merged_customers(wh: Warehouse) -> DataFrame:
         lambda files: deltas.customer_deltas(wh.sources.landing_lines(files))[0].where("cst_id IS NOT NULL"), deltas.merge_customers)
 
 
+def _sales_table(wh: Warehouse) -> RangedTable:
+    return RangedTable(wh.store, "silver", "sales_reloaded", "sls_ord_num")
+
+
 def _reloaded_sales(wh: Warehouse) -> DataFrame:
     """The stored sales table from the first extract, later ones and all deliveries; only new deliveries are read."""
     extracts = read_table(wh.spark, wh.source_dir, "crm_sales_extracts")
     return refreshed(
-        RangedTable(wh.store, "silver", "sales_reloaded", "sls_ord_num"),
+        _sales_table(wh),
         [wh.sources.path("crm_sales_details"), wh.sources.path("crm_sales_extracts")], [wh.sources.path("landing_lines")],
         lambda: deltas.extracted_sales(wh.bronze("crm_sales_details"), extracts),
         lambda files: deltas.changes_after_extracts(deltas.keyed_sales_deltas(wh.sources.landing_lines(files)), extracts),
@@ -171,6 +175,38 @@ def run_reload_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame
     return _reloaded_sales(Warehouse(spark, source_dir)).drop(*deltas.CHANGE_PLACE)
 
 
+def run_sales_trend_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sales trend over everything delivered so far.
+
+    Its partial sums and buyers are stored by key range of the sales table, so a delivery
+    costs a count of the ranges it touched, not of all sales.
+    """
+    wh = Warehouse(spark, source_dir)
+    _reloaded_sales(wh)
+    table = _sales_table(wh)
+    return reports.sales_trend(table.summary("monthly_totals", reports.monthly_totals), table.summary("monthly_buyers", reports.monthly_buyers))
+
+
+def run_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each order month's revenue when, as later extracts and deliveries arrived."""
+    wh = Warehouse(spark, source_dir)
+    return restatements.revenue_restatements(
+        wh.bronze("crm_sales_details"), read_table(spark, source_dir, "crm_sales_extracts"), deltas.keyed_sales_deltas(wh.sources.landing_lines()))
+
+
+def run_durable_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored key registers of customers and products up to date with all loads."""
+    wh = Warehouse(spark, source_dir)
+    path = wh.sources.path
+    customers = key_register.register_keys(
+        wh.store, "customer_keys", key_register.customer_loads(wh.bronze("crm_cust_info"), deltas.customer_deltas(wh.sources.landing_lines())[0]),
+        ["customer_id"], [path("crm_cust_info"), path("landing_lines")])
+    products = key_register.register_keys(
+        wh.store, "product_keys", key_register.product_loads(read_table(spark, source_dir, "crm_prd_extracts")),
+        ["category_id", "product_number"], [path("crm_prd_extracts")])
+    return key_register.both_registers(customers, products)
+
+
 def run_customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return deltas.customer_history(Warehouse(spark, source_dir).bronze("crm_cust_info"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import deltas, order_reports, reports
+from starforge.plans import deltas, order_reports, period_reports, reports
 from starforge.plans.warehouse import Warehouse
 
 
@@ -98,3 +98,12 @@ def run_revenue_reconciliation_monthly(spark: SparkSession, source_dir: str) ->
 def run_recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return order_reports.recommend_products(wh.silver_sales, wh.silver_products, wh.silver_customers)
+
+
+def run_revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return period_reports.revenue_change_drivers(Warehouse(spark, source_dir).counted_sales)
+
+
+def run_customer_monthly_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return period_reports.customer_monthly_snapshots(wh.silver_sales, wh.silver_customers, wh.as_of)
