@@ -54,8 +54,7 @@ def customer_monthly_snapshots(sales: DataFrame, customers: DataFrame, as_of: dt
     customer and month; months without a change are filled in last.
     """
     last = F.trunc(F.date_sub(as_of_date(as_of), 1), "month")
-    lines = sales.where(F.col("sls_order_dt").between(F.lit(FIRST_DAY), F.last_day(last))).join(
-        customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi")
+    lines = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").between(F.lit(FIRST_DAY), F.last_day(last)))
     orders = lines.groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", F.trunc("sls_order_dt", "month").alias("month")).agg(
         F.coalesce(F.sum(F.col("sls_sales").cast("long")), F.lit(0)).alias("revenue"), F.max("sls_order_dt").alias("latest"))
     months = Window.partitionBy("customer_id", "sls_ord_num").orderBy("month")
@@ -74,6 +73,8 @@ def customer_monthly_snapshots(sales: DataFrame, customers: DataFrame, as_of: dt
         move(year_later, zero, zero, zero, -F.col("revenue"), no_day))).alias("m")).where(F.col("m.month") <= last)
     figures = ["orders", "revenue", "orders_12m", "revenue_12m"]
     steps = moves.groupBy("customer_id", "m.month").agg(*[F.sum(f"m.{c}").alias(c) for c in figures], F.max("m.latest").alias("latest"))
+    # an inner join stays above the sums, so a customer with very many lines has been cut to a row per month by now
+    steps = steps.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id")
     in_time = Window.partitionBy("customer_id").orderBy("month")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     running = steps.select(
