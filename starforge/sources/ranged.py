@@ -61,10 +61,14 @@ class RangedTable:
         spark = self.store.spark
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    def replace(self, df: DataFrame, sources: dict[str, list[str]]) -> None:
-        """Write the whole table, in as many ranges as there are shuffle partitions."""
+    def replace(self, df: DataFrame, sources: dict[str, list[str]], keys: DataFrame | None = None) -> None:
+        """Write the whole table, in as many ranges as there are shuffle partitions.
+
+        The ranges share out the keys of ``keys``, which may be rows that are cheaper to read than ``df`` and hold
+        most of its keys.
+        """
         parts = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
-        firsts = (df.select(self.key).where(F.col(self.key).isNotNull()).repartitionByRange(parts, self.key)
+        firsts = ((df if keys is None else keys).select(self.key).where(F.col(self.key).isNotNull()).repartitionByRange(parts, self.key)
                   .groupBy(F.spark_partition_id()).agg(F.min(self.key).alias("first")).collect())
         bounds = sorted(r["first"] for r in firsts)[1:]
         self._commit({"schema": df.schema.jsonValue(), "bounds": bounds, "folders": self._write(df, bounds), "sources": sources})
@@ -84,12 +88,11 @@ class RangedTable:
     def _write(self, df: DataFrame, bounds: list) -> dict[str, str]:
         """Write rows to new folders, one for each range, and return them by range.
 
-        Rows are dealt out by range and then by hash, so a range with very many rows is written by several tasks.
+        Rows are computed once and dealt out by range; adaptive execution gives a range with very many rows to several tasks.
         """
         target = f"{self.store.table_path(self.layer, self.name)}__ranges/{new_id()}"
         placed = df.withColumn("key_range", range_of(F.col(self.key), bounds))
-        (placed.withColumn("_spread", F.xxhash64(*df.columns)).repartitionByRange("key_range", "_spread").drop("_spread")
-         .write.partitionBy("key_range").parquet(target))
+        placed.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(target)
         return {name.removeprefix(_PREFIX): f"{target}/{name}" for name in self.store.folders(target, _PREFIX)}
 
     def _commit(self, state: dict) -> None:
@@ -130,7 +133,8 @@ def refreshed(table: RangedTable, extracts: list[str], deliveries: list[str], bu
     now = {"extracts": table.store.files(extracts), "deliveries": table.store.files(deliveries)}
     known = table.sources()
     if known is None or known["extracts"] != now["extracts"] or not set(known["deliveries"]) <= set(now["deliveries"]):
-        table.replace(merged(build(), changes(None)), now)
+        rows = build()
+        table.replace(merged(rows, changes(None)), now, rows)
     elif known != now:
         new = set(now["deliveries"]) - set(known["deliveries"])
         table.merge(changes([file.rsplit("|", 2)[0] for file in sorted(new)]), merged, now)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import delta_jobs, jobs
-from starforge.sources.ranged import RangedTable, range_of
+from starforge.sources.ranged import RangedTable, range_of, refreshed
 from starforge.sources.store import TableStore
 
 TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2",
@@ -94,6 +94,17 @@ def test_merge_rewrites_only_ranges_with_changes(spark, scratch_dir):
     assert table.read().count() == 1001 and {r.v for r in table.read().where("k = 501").collect()} == {19}
 
 
+def test_first_merge_computes_its_rows_once(spark, scratch_dir):
+    table, seen = RangedTable(TableStore(spark, scratch_dir), "silver", "t", "k"), spark.sparkContext.accumulator(0)
+
+    def counted(rows, _new):
+        return spark.createDataFrame(rows.rdd.map(lambda row: seen.add(1) or row), "k long")
+
+    found = refreshed(table, [], [], lambda: spark.range(1000).toDF("k"), lambda _files: spark.range(0), counted)
+    assert found.count() == 1000 and len(table._state()["folders"]) > 3
+    assert seen.value == 1000
+
+
 def test_summary_follows_only_rewritten_ranges(spark, scratch_dir):
     table = RangedTable(TableStore(spark, scratch_dir), "silver", "t", "k")
     table.replace(spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("k"), F.lit(1).alias("v")), {})
