@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starforge.operators.lookup import frequent_values, lookup
+from starforge.plans import gold
 
 
 def test_lookup_equals_left_join(spark):
@@ -31,3 +32,23 @@ def test_frequent_keys_spread_over_tasks(spark):
         for c, value in before.items():
             spark.conf.set(c, value)
     assert len(sizes) == 8 and sizes[-1] < 2 * sizes[4]
+
+
+def test_wide_sales_of_a_frequent_customer_spread_over_tasks(spark):
+    """One customer holds half of the lines; no task of a shuffled join gets twice the median."""
+    sales = spark.range(40_000).selectExpr(
+        "concat('O', id) AS sls_ord_num", "concat('P', id % 1000) AS sls_prd_key", "if(id % 2 = 0, 1, id) AS sls_cust_id",
+        *[f"DATE'2025-01-01' AS {c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[f"1 AS {c}" for c in ("sls_quantity", "sls_price", "sls_sales")])
+    customers = spark.range(40_000).select("id", *[F.col("id").alias(c) for c in ["customer_key", *gold.CUSTOMER_COLUMNS]]).drop("id")
+    products = spark.range(1000).select("id", *[F.concat(F.lit("P"), "id").alias(c) for c in ["product_key", *gold.PRODUCT_COLUMNS]]).drop("id")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        flat = gold.flat_sales(sales, customers, products)
+        sizes = sorted(r["count"] for r in flat.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    assert sum(sizes) == 40_000 and len(sizes) == 8 and sizes[-1] < 2 * sizes[4]
