@@ -9,7 +9,8 @@ import struct
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 1_000_000
+# Words in each of two generations, together some 60 MB in every worker.
+CACHED_WORDS = 200_000
 _TAIL = b"!#$%&*,./:;?|"
 _LAST_PLAIN = "\u00ff"  # up to here, letters have one lower-case form and need no composing
 
@@ -29,15 +30,23 @@ class WordIds(dict):
     For tokenizers that drop white space, ignore case and split off
     punctuation, so a text's ids are those of its words in turn. Plain words
     go straight to the vocabulary model, all others through the whole tokenizer.
+
+    Once ``CACHED_WORDS`` are known they become the older generation. Words used again
+    return from there and the others are forgotten with it, so frequent words stay.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.older.pop(word, None) or self._find(word)
+        return ids
+
+    def _find(self, word: bytes) -> bytes:
         core = word.rstrip(_TAIL)
         text = core.decode()
         if text.isalpha() and max(text) <= _LAST_PLAIN:
@@ -48,11 +57,11 @@ class WordIds(dict):
                 ids += self[word[len(core):]]
         else:
             ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-        self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode().split()))
 

@@ -22,6 +22,16 @@ def test_word_ids_equal_the_tokenizer():
         assert np.frombuffer(words.of_text(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_only_so_many_words_are_remembered_and_frequent_ones_stay():
+    words, looked_up = WordIds(read_tokenizer(TOKENIZER)), []
+    find = words._find
+    words._find = lambda word: looked_up.append(word) or find(word)
+    for start in range(0, 600_000, 1000):  # numbers that never repeat, made up for the test
+        words.of_text("common " + " ".join(map(str, range(start, start + 1000))))
+    assert len(words) + len(words.older) < 500_000
+    assert looked_up.count(b"common") == 1
+
+
 def test_every_id_lies_in_one_piece(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["alpha", "beta,", "Gamma.", "délta"], k=rng.choice([1, 30, 900, 5000])))
