@@ -68,17 +68,20 @@ def recommend_products(sales: DataFrame, products: DataFrame, customers: DataFra
 
     A product's neighbours are the ``neighbours`` products that share the most orders with it. A product
     is offered for being a neighbour of many different products that the customer bought; ties go to the product
-    with more buyers, then to the smaller number. Both lists are cut within tasks before rows travel.
+    with more buyers, then to the smaller number. Offers are cut within tasks before rows travel. Neighbours, at most the catalogue
+    for each product, are dealt out over all shuffle partitions first and sorted there. Only the product
+    numbers are sent to every task, so that no lines are sorted to find the known ones.
     """
     known = products.select(F.col("prd_key").alias("sls_prd_key")).distinct()
     lines = sales.where("sls_ord_num IS NOT NULL AND sls_cust_id IS NOT NULL").select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id").join(known, "sls_prd_key", "left_semi")
+        "sls_ord_num", "sls_prd_key", "sls_cust_id").join(F.broadcast(known), "sls_prd_key", "left_semi")
     pairs = product_pairs_in_orders(lines, min_orders=1)
     both_ways = pairs.select(F.explode(F.array(
         F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("near"), "order_count"),
         F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("near"), "order_count"))).alias("p")).select("p.*")
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     closest = Window.partitionBy("bought").orderBy(F.desc("order_count"), "near")
-    near = both_ways.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= neighbours).select("bought", "near")
+    near = both_ways.repartition(parts, "bought").withColumn("n", F.row_number().over(closest)).where(F.col("n") <= neighbours).select("bought", "near")
 
     bought = lines.select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_prd_key").alias("bought")).distinct()
     buyers = bought.groupBy(F.col("bought").alias("near")).agg(F.count("*").alias("buyers"))

@@ -19,3 +19,11 @@ def test_product_cost_changes(spark):
     found = reports.product_cost_changes(spark.createDataFrame(rows, schemas.BRONZE["crm_prd_info"])).collect()
     assert sorted((r.prd_id, r.cat_id, r.prd_key, r.previous_cost, r.cost, r.cost_change) for r in found) == [
         (2, "AB_CD", "X", 5, 0, -5), (3, "AB_CD", "X", 0, 7, 7), (4, "AB_CD", "X", 7, 7, 0), (7, None, None, 1, 2, 1)]
+
+
+def test_pairs_are_built_in_all_shuffle_partitions(spark):
+    """A few MB of orders make many pairs, so adaptive execution must not merge the tasks that build them."""
+    rows = [(f"SO{o}", f"P{p}") for o in range(4) for p in range(3)]
+    pairs = reports.product_pairs_in_orders(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string"))
+    assert sorted(map(tuple, pairs.collect())) == [("P0", "P1", 4), ("P0", "P2", 4), ("P1", "P2", 4)]
+    assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
