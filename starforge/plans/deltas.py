@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import cleansing as C
 from starforge.operators.history import change_feed, change_periods
+from starforge.operators.lookup import without_keys
 from starforge.plans.silver import CUSTOMER_ATTRS, clean_products, clean_sales
 from starforge.sources.landing import (
     CUSTOMER_TEXT,
@@ -124,7 +125,7 @@ def _merge_latest(target: DataFrame, changes: DataFrame, keys: list[str], column
                              F.col("file_name").alias("last_file_name"))
     known = arrived.unionByName(target.where(F.col(time).isNotNull()).select(*columns, *place))
     winners = latest_change_per_key(known, keys, place, columns + place)
-    untouched = target.where(F.col(time).isNull()).join(winners.select(*keys), keys, "left_anti")
+    untouched = without_keys(target.where(F.col(time).isNull()), known, keys)
     return untouched.select(*columns, *place).unionByName(winners)
 
 
@@ -152,7 +153,7 @@ def extracted_sales(base: DataFrame, extracts: DataFrame) -> DataFrame:
     them, so lines cancelled since then disappear. ``extracted_at`` tells which it was.
     """
     latest = latest_extracts(extracts)
-    first = base.join(latest, "sls_ord_num", "left_anti").withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    first = without_keys(base, latest, ["sls_ord_num"]).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
     taken = extracts.join(latest, ["sls_ord_num", "extracted_at"], "left_semi")
     columns = [*SALES_COLUMNS, "extracted_at"]
     return clean_sales(first.select(*columns).unionByName(taken.select(*columns)), lenient_dates=True).withColumns({

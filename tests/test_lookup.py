@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starforge.operators.lookup import frequent_values, lookup
-from starforge.plans import gold
+from starforge.operators.lookup import apart, frequent_values, lookup, without_keys
+from starforge.plans import deltas, gold
 
 
 def test_lookup_equals_left_join(spark):
@@ -52,3 +54,43 @@ def test_wide_sales_of_a_frequent_customer_spread_over_tasks(spark):
         for c, value in before.items():
             spark.conf.set(c, value)
     assert sum(sizes) == 40_000 and len(sizes) == 8 and sizes[-1] < 2 * sizes[4]
+
+
+def test_rows_without_keys_equal_an_anti_join(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 7 > 0, F.concat(F.lit("O"), F.col("id") % 500)).alias("k"), (F.col("id") % 3).alias("l"), "id")
+    keys = spark.createDataFrame([(f"O{i}", i % 3) for i in range(0, 600, 20)] + [("O20", 2), (None, 1)], "k string, l long")
+    for on in (["k"], ["k", "l"]):
+        found = without_keys(rows, keys, on)
+        assert found.columns == rows.columns
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows.join(keys, on, "left_anti").select(*rows.columns).collect()))
+        maybe, rest = apart(rows, keys, on)
+        assert maybe.count() < 200 and maybe.count() + rest.count() == 3000
+    assert without_keys(rows, keys.limit(0), ["k"]).count() == 3000
+
+
+def test_merge_shuffles_few_rows_that_did_not_change(spark):
+    """One line in fifty changes; the join with the changes gets little more than those lines."""
+    sales = spark.range(20_000).selectExpr(
+        "concat('O', id) AS sls_ord_num", "'P' AS sls_prd_key", "id AS sls_cust_id",
+        *[f"DATE'2025-01-01' AS {c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[f"1 AS {c}" for c in ("sls_sales", "sls_quantity", "sls_price")],
+        "CAST(NULL AS timestamp_ntz) AS last_delivered_at", "CAST(NULL AS int) AS last_line_no", "CAST(NULL AS string) AS last_file_name")
+    changes = sales.where("sls_cust_id % 50 = 0").select(
+        *deltas.SALES_COLUMNS, F.lit("f").alias("file_name"), F.lit("2026-01-01").cast("timestamp_ntz").alias("delivered_at"), F.lit(2).alias("line_no"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    joined = Observation()
+    plain_join = type(sales).join
+
+    def watched(left, right, on=None, how=None):
+        return plain_join(left.observe(joined, F.count(F.lit(1)).alias("rows")) if how == "left_anti" else left, right, on, how)
+
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(sales), "join", watched)
+            merged = deltas.upsert_sales(sales, changes)
+        rows = merged.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(rows) == 20_000 and sum(r.last_line_no == 2 for r in rows) == 400
+    assert joined.get["rows"] < 500
