@@ -21,6 +21,9 @@ from starforge.llm.substrings import with_unique_text
 from starforge.llm.tables import read_table, stored
 from starforge.llm.tokens import read_tokenizer
 
+# Packing comes when earlier stages have filled the executor's memory, so its workers remember fewer words.
+CACHED_WORDS = 50_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return in_known_language(docs)
@@ -39,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed_pieces(docs, read_tokenizer(TOKENIZER))
+    return packed_pieces(docs, read_tokenizer(TOKENIZER), CACHED_WORDS)
 
 
 STAGES = [

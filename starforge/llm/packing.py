@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import read_table
-from starforge.llm.tokens import read_tokenizer, word_ids
+from starforge.llm.tokens import CACHED_WORDS, read_tokenizer, word_ids
 
 WINDOW = 2048
 END_ID = 1
@@ -117,13 +117,15 @@ class Packer:
                 yield from self._put(level, part)
 
 
-def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID,
+         cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenize whole documents and pack them into windows of ``window`` tokens.
 
     Reads ``doc_id`` and ``text`` and ignores other columns; ``tokenizer`` is
     the definition that ``read_tokenizer`` returns. ``end_id`` closes each
     document; a null or empty text is that id alone, and repeated rows are
-    packed as often as they occur. Documents are cut where a window ends.
+    packed as often as they occur. Documents are cut where a window ends. Workers remember the ids of one to two
+    times ``cached_words`` words; fewer take less memory and more time.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document
     before the piece), ``length``, ``ids`` (little-endian 32-bit integers),
@@ -134,7 +136,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int
     hold the partition's number, so a task that is run again gives the same rows.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packer = word_ids(tokenizer), Packer(window)
+        ids, packer = word_ids(tokenizer, cached_words), Packer(window)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[list[Piece]] = []
@@ -170,9 +172,9 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int
         packed, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
+def packed_pieces(documents: DataFrame, tokenizer: str, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of packed documents with a checksum in place of their ids."""
-    return pack(documents, tokenizer).select(
+    return pack(documents, tokenizer, cached_words=cached_words).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

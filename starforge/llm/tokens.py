@@ -31,12 +31,13 @@ class WordIds(dict):
     punctuation, so a text's ids are those of its words in turn. Plain words
     go straight to the vocabulary model, all others through the whole tokenizer.
 
-    Once ``CACHED_WORDS`` are known they become the older generation. Words used again
+    Once ``most_words`` are known they become the older generation. Words used again
     return from there and the others are forgotten with it, so frequent words stay.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most_words: int = CACHED_WORDS) -> None:
         super().__init__()
+        self.most_words = most_words
         self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
@@ -60,7 +61,7 @@ class WordIds(dict):
         return ids
 
     def of_text(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) > self.most_words:
             self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode().split()))
@@ -71,5 +72,5 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+def word_ids(definition: str, most_words: int = CACHED_WORDS) -> WordIds:
+    return WordIds(definition, most_words)

@@ -32,6 +32,15 @@ def test_only_so_many_words_are_remembered_and_frequent_ones_stay():
     assert looked_up.count(b"common") == 1
 
 
+def test_a_smaller_memory_for_words_gives_the_same_ids():
+    definition = read_tokenizer(TOKENIZER)
+    few, many = WordIds(definition, 100), WordIds(definition)
+    for start in range(0, 5000, 50):  # numbers made up for the test
+        text = "common " + " ".join(map(str, range(start, start + 50)))
+        assert few.of_text(text) == many.of_text(text)
+    assert len(few) + len(few.older) < 500 < len(many)
+
+
 def test_every_id_lies_in_one_piece(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["alpha", "beta,", "Gamma.", "délta"], k=rng.choice([1, 30, 900, 5000])))
