@@ -27,3 +27,13 @@ def test_pairs_are_built_in_all_shuffle_partitions(spark):
     pairs = reports.product_pairs_in_orders(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string"))
     assert sorted(map(tuple, pairs.collect())) == [("P0", "P1", 4), ("P0", "P2", 4), ("P1", "P2", 4)]
     assert "REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_customer_revenue_is_summed_without_sorting_lines(spark, capsys):
+    lines = spark.createDataFrame([(1, "C1", "Peru", 5), (1, "C1", "Peru", 7), (2, "C2", None, None), (3, None, None, 4), (None, None, None, 9)],
+                                  "customer_key long, customer_number string, country string, sales_amount int")
+    found = reports.customer_revenue(lines)
+    assert sorted(map(tuple, found.collect())) == [(1, "C1", "Peru", 12), (3, None, None, 4)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
