@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.lookup import apart
 from starforge.plans.deltas import SALES_COLUMNS, latest_change_per_key
 from starforge.plans.silver import clean_sales
 
 
+def _totals() -> list[Column]:
+    return [F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.col("sls_sales").cast("long")), F.lit(0)).alias("revenue")]
+
+
 def _counted(lines: DataFrame, since: Column, kind: str) -> DataFrame:
     """Clean lines summed by order, product and month, so that frequent orders shrink before any join."""
     return lines.withColumn("since", since.cast("timestamp_ntz")).groupBy(
         "sls_ord_num", "sls_prd_key", "since", F.trunc("sls_order_dt", "month").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.col("sls_sales").cast("long")), F.lit(0)).alias("revenue")
-    ).withColumn("kind", F.lit(kind))
+        *_totals()).withColumn("kind", F.lit(kind))
 
 
 def _first_after(times: str, when: Column) -> Column:
@@ -28,14 +32,18 @@ def lines_with_lifetime(base: DataFrame, extracts: DataFrame, changes: DataFrame
     A line ends with the next extract that lists its order, or with the next change of its order and product.
     A change that an extract of the same moment or later already knows never comes into force. ``since`` is NULL for
     the first extract. An order has at most one arrival per extract and a product of it one per delivery, so the
-    lists of arrivals stay short however many lines an order has.
+    lists of arrivals stay short however many lines an order has. Lines of the first extract whose order never
+    arrives again, usually nearly all, are summed by month right away.
     """
     extracts = extracts.where("sls_ord_num IS NOT NULL")
     reloads = extracts.groupBy("sls_ord_num").agg(F.collect_set("extracted_at").alias("reloads"))
     winners = latest_change_per_key(changes, ["sls_ord_num", "sls_prd_key", "delivered_at"], ["line_no", "file_name"],
                                     [*SALES_COLUMNS, "delivered_at"])
     edits = changes.groupBy("sls_ord_num", "sls_prd_key").agg(F.collect_set("delivered_at").alias("edits"))
-    lines = (_counted(clean_sales(base, lenient_dates=True), F.lit(None), "extract")
+    arrived = extracts.select("sls_ord_num").unionByName(changes.select("sls_ord_num"))
+    maybe, rest = apart(base, arrived, ["sls_ord_num"])
+    settled = clean_sales(rest, lenient_dates=True).groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(*_totals())
+    lines = (_counted(clean_sales(maybe, lenient_dates=True), F.lit(None), "extract")
              .unionByName(_counted(clean_sales(extracts, lenient_dates=True), F.col("extracted_at"), "extract"))
              .unionByName(_counted(winners, F.col("delivered_at"), "change")))
     later = lambda at: F.col("since").isNull() | (at > F.col("since"))
@@ -43,7 +51,8 @@ def lines_with_lifetime(base: DataFrame, extracts: DataFrame, changes: DataFrame
     return (lines.join(reloads, "sls_ord_num", "left").join(edits, ["sls_ord_num", "sls_prd_key"], "left")
             .withColumn("until", F.least(reloaded, _first_after("edits", later)))
             .where("since IS NULL OR until IS NULL OR until > since")
-            .select("order_month", "since", "until", "lines", "revenue"))
+            .select("order_month", "since", "until", "lines", "revenue")
+            .unionByName(settled.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("since", "until")})))
 
 
 def revenue_restatements(base: DataFrame, extracts: DataFrame, changes: DataFrame) -> DataFrame:

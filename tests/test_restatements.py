@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starforge.plans import deltas
@@ -64,3 +65,20 @@ def test_extract_and_change_of_one_moment(spark):
     # two lines of A become one change, then the extract's line, then the later change; B and the nameless line stay
     assert found == [(early, MONTH, 4, 3, 14, 62), (late, MONTH, 3, 3, 62, 14), (after, MONTH, 3, 3, 14, 16)]
     assert revenue_restatements(base, extracts.limit(0), changes.limit(0)).count() == 0
+
+
+def test_only_orders_that_arrive_again_are_joined(spark, monkeypatch):
+    base = spark.range(20_000).selectExpr(
+        "concat('O', id) AS sls_ord_num", "'P' AS sls_prd_key", "id AS sls_cust_id", "20250101 AS sls_order_dt", "20250102 AS sls_ship_dt",
+        "20250103 AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity", "1 AS sls_price")
+    extracts = base.where("sls_cust_id % 100 = 0").selectExpr("TIMESTAMP_NTZ'2026-01-10 00:00:00' AS extracted_at", "*").withColumn("sls_sales", F.lit(3)) \
+        .withColumn("sls_price", F.lit(3))
+    changes = deltas.clean_sales(base.limit(0)).selectExpr("*", "'f' AS file_name", "TIMESTAMP_NTZ'2026-01-10 00:00:00' AS delivered_at", "2 AS line_no")
+    joined, plain_join = Observation(), type(base).join
+
+    def watched(left, right, on=None, how=None):
+        return plain_join(left.observe(joined, F.count(F.lit(1)).alias("rows")) if "reloads" in right.columns else left, right, on, how)
+
+    monkeypatch.setattr(type(base), "join", watched)
+    found = list(map(tuple, revenue_restatements(base, extracts, changes).collect()))
+    assert found == [(dt.datetime(2026, 1, 10), MONTH, 20_000, 20_000, 20_000, 20_400)] and joined.get["rows"] < 500
