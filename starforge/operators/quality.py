@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.cleansing import untrimmed
+from starforge.operators.lookup import with_presence
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], flag_null: bool = False,
@@ -56,15 +57,14 @@ def find_orphans(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, s
     """Fact rows that match no row in at least one lookup, with the lookup columns.
 
     Each lookup is ``(frame, fact_key, lookup_key, prefix)``; its columns are
-    renamed with ``prefix``. Unmatched lookups contribute NULL columns.
+    renamed with ``prefix``. Unmatched lookups contribute NULL columns. Keys are whole numbers without
+    large gaps. Rows that match everywhere are recognised by their keys alone, so only orphans are joined.
     """
-    out = fact
-    missing = []
+    checked, found = fact, [f"_found_{i}" for i in range(len(lookups))]
+    for name, (frame, fact_key, lookup_key, _) in zip(found, lookups):
+        checked = with_presence(checked, frame, fact_key, lookup_key, name)
+    out = checked.where(~F.least(*found, F.lit(True))).select(*fact.columns)
     for frame, fact_key, lookup_key, prefix in lookups:
         side = prefixed(frame, prefix)
         out = out.join(side, out[fact_key] == side[prefix + lookup_key], "left")
-        missing.append(F.col(prefix + lookup_key).isNull())
-    cond = missing[0]
-    for m in missing[1:]:
-        cond = cond | m
-    return out.filter(cond)
+    return out
