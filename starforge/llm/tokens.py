@@ -9,8 +9,8 @@ import struct
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Words in each of two generations, together some 60 MB in every worker.
-CACHED_WORDS = 200_000
+# Words in each of two generations, together some 150 MB in every worker. Much fewer double the time of large corpora.
+CACHED_WORDS = 500_000
 _TAIL = b"!#$%&*,./:;?|"
 _LAST_PLAIN = "\u00ff"  # up to here, letters have one lower-case form and need no composing
 
