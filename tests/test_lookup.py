@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starforge.operators.lookup import apart, frequent_values, lookup, without_keys
+from starforge.operators import lookup as lookups
+from starforge.operators.lookup import apart, frequent_values, lookup, lookup_few, without_keys
 from starforge.plans import deltas, gold
 
 
@@ -21,6 +22,34 @@ def test_lookup_equals_left_join(spark):
     assert frequent_values(facts, "k", 8) == [1]
 
 
+def test_lookup_in_few_rows_equals_left_join(spark, monkeypatch):
+    facts = spark.range(2000).select(F.when(F.col("id") % 10 > 3, F.col("id") % 97).alias("k"), "id")
+    table = spark.createDataFrame([(i, f"n{i}") for i in range(90)] + [(1, "twice"), (None, "none")], "key long, name string")
+    plain = sorted(map(str, facts.join(table, facts.k == table.key, "left").drop("key").collect()))
+    for most in (500, 10):  # sent whole, then shuffled
+        monkeypatch.setattr(lookups, "_FEW_ROWS", most)
+        found = lookup_few(facts, table, "k", "key")
+        assert found.columns == ["k", "id", "name"] and sorted(map(str, found.collect())) == plain
+
+
+def test_sales_are_not_shuffled_to_find_their_products(spark):
+    sales = spark.range(2000).selectExpr(
+        "concat('O', id) AS sls_ord_num", "concat('P', id % 50) AS sls_prd_key", "id AS sls_cust_id",
+        *[f"DATE'2025-01-01' AS {c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[f"1 AS {c}" for c in ("sls_quantity", "sls_price", "sls_sales")])
+    products = spark.range(40).selectExpr("concat('P', id) AS product_number", "id AS product_key").localCheckpoint()
+    customers = spark.range(2000).selectExpr("id AS customer_id", "id AS customer_key").localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+        fact = gold.fact_sales(sales, products, customers)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert fact.where("product_key IS NOT NULL AND customer_key IS NOT NULL").count() == 1600
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(sls_cust_id" in plan and "hashpartitioning(sls_prd_key" not in plan
+
+
 def test_frequent_keys_spread_over_tasks(spark):
     """One key holds 30 % of the rows and a fifth has none; no task of a shuffled join gets twice the median."""
     facts = spark.range(80_000).select(F.when(F.col("id") % 10 < 3, 1).when(F.col("id") % 10 < 5, None).otherwise(F.col("id")).alias("k"), "id")
