@@ -25,6 +25,8 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 OPEN_WINDOWS = 512
 ID_BYTES = 4
+# Where packing has the workers' memory to itself, they remember more words; the default number doubles its time on large corpora.
+MANY_WORDS = 500_000
 
 PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -180,4 +182,4 @@ def packed_pieces(documents: DataFrame, tokenizer: str, cached_words: int = CACH
 
 def run_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack the whole documents table with the tokenizer in ``TOKENIZER_DIR``."""
-    return packed_pieces(read_table(spark, source_dir, "documents"), read_tokenizer(TOKENIZER))
+    return packed_pieces(read_table(spark, source_dir, "documents"), read_tokenizer(TOKENIZER), MANY_WORDS)
